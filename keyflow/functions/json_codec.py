@@ -39,11 +39,15 @@ def _as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_document(text: Column | str) -> Column:
-    """Parse text holding exactly one JSON document into a VARIANT, else null."""
-    wrapped = F.try_parse_json(
+def wrap_document(text: Column | str) -> Column:
+    """First step of parsing: the text inside a two-element JSON array with a sentinel."""
+    return F.try_parse_json(
         F.concat(F.lit("["), _as_column(text), F.lit(f',"{_SENTINEL_JSON}"]'))
     )
+
+
+def unwrap_document(wrapped: Column) -> Column:
+    """Second step: the document, when the array holds exactly it and the sentinel."""
     whole = (
         (F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2)
         & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL))
@@ -51,6 +55,16 @@ def parse_document(text: Column | str) -> Column:
     return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+def parse_document(text: Column | str) -> Column:
+    """Parse text holding exactly one JSON document into a VARIANT, else null.
+
+    Spark's parser stops after the first document and ignores what follows;
+    wrapping the text as ``[text,"<sentinel>"]`` makes trailing text either a
+    parse error or a third element, both rejected.
+    """
+    return unwrap_document(wrap_document(text))
+
+
 def variant_type(v: Column) -> Column:
     """The JSON type name of a variant (STRING, BIGINT, DECIMAL(p,s), OBJECT<...>, VOID...)."""
     return F.schema_of_variant(v)
@@ -63,9 +77,8 @@ def _is_number_type(t: Column) -> Column:
     return cond
 
 
-def _double_value(v: Column) -> tuple[Column, Column]:
+def _double_value(v: Column, t: Column) -> tuple[Column, Column]:
     """(ok, value) for a double field: number, numeric string, or null -> NaN."""
-    t = variant_type(v)
     s = F.try_variant_get(v, "$", "string")
     is_num = _is_number_type(t)
     is_numeric_string = (t == "STRING") & s.rlike(JSON_NUMBER)
@@ -79,9 +92,8 @@ def _double_value(v: Column) -> tuple[Column, Column]:
     return ok, value
 
 
-def _int_value(v: Column) -> tuple[Column, Column]:
+def _int_value(v: Column, t: Column) -> tuple[Column, Column]:
     """(ok, value) for an int field: a whole number in 32-bit range, number or string."""
-    t = variant_type(v)
     s = F.try_variant_get(v, "$", "string")
     is_num = _is_number_type(t)
     is_numeric_string = (t == "STRING") & s.rlike(JSON_NUMBER)
@@ -93,13 +105,12 @@ def _int_value(v: Column) -> tuple[Column, Column]:
     return ok, F.when(ok, d.cast("int"))
 
 
-def _string_value(v: Column) -> tuple[Column, Column]:
-    ok = F.coalesce(variant_type(v) == "STRING", F.lit(False))
+def _string_value(v: Column, t: Column) -> tuple[Column, Column]:
+    ok = F.coalesce(t == "STRING", F.lit(False))
     return ok, F.when(ok, F.try_variant_get(v, "$", "string"))
 
 
-def _string_array_value(v: Column) -> tuple[Column, Column]:
-    t = variant_type(v)
+def _string_array_value(v: Column, t: Column) -> tuple[Column, Column]:
     arr = F.try_variant_get(v, "$", "array<string>")
     ok = F.coalesce(
         ((t == "ARRAY<STRING>") & F.forall(arr, lambda x: x.isNotNull()))
@@ -117,32 +128,50 @@ _FIELD_READERS = {
 }
 
 
-def decode_record(text: Column | str, fields: Sequence[tuple[str, str]]) -> Column:
-    """Decode a JSON object into a struct of ``fields`` ((name, type) pairs), or null.
+def field_variant(doc: Column, name: str) -> Column:
+    """The variant of field ``name`` of a parsed object (null when absent)."""
+    return F.try_variant_get(doc, f"$.{name}", "variant")
+
 
-    The struct is null unless every field is present with a valid value.
+def record_from_fields(
+    doc_type: Column, parts: Sequence[tuple[Column, Column]], fields: Sequence[tuple[str, str]]
+) -> Column:
+    """A struct of ``fields`` from the document's type and each field's (variant, type).
+
+    The struct is null unless the document is an object holding every field
+    with a valid value.
     """
-    doc = parse_document(text)
-    is_object = F.coalesce(variant_type(doc).startswith("OBJECT"), F.lit(False))
-    oks = []
+    valid = F.coalesce(doc_type.startswith("OBJECT"), F.lit(False))
     values = []
-    for name, kind in fields:
-        reader = _FIELD_READERS[kind]
-        # '$["name"]' addresses the field even when the name holds dots.
-        sub = F.try_variant_get(doc, f'$["{name}"]', "variant")
-        ok, value = reader(sub)
-        oks.append(F.coalesce(sub.isNotNull(), F.lit(False)) & ok)
+    for (name, kind), (sub, t) in zip(fields, parts):
+        ok, value = _FIELD_READERS[kind](sub, t)
+        valid = valid & F.coalesce(sub.isNotNull(), F.lit(False)) & ok
         values.append(value.alias(name))
-    valid = is_object
-    for ok in oks:
-        valid = valid & ok
     return F.when(valid, F.struct(*values))
 
 
+def record_from_document(doc: Column, fields: Sequence[tuple[str, str]]) -> Column:
+    """A struct of ``fields`` ((name, type) pairs) read from a parsed document, or null."""
+    parts = []
+    for name, _ in fields:
+        sub = field_variant(doc, name)
+        parts.append((sub, variant_type(sub)))
+    return record_from_fields(variant_type(doc), parts, fields)
+
+
+def string_from_document(doc: Column) -> Column:
+    """The content of a parsed document that is a JSON string, else null."""
+    return F.when(variant_type(doc) == "STRING", F.try_variant_get(doc, "$", "string"))
+
+
+def decode_record(text: Column | str, fields: Sequence[tuple[str, str]]) -> Column:
+    """Decode text holding one JSON object into a struct of ``fields``, or null."""
+    return record_from_document(parse_document(text), fields)
+
+
 def decode_json_string(text: Column | str) -> Column:
     """The content of a value that is one JSON string document, else null."""
-    doc = parse_document(text)
-    return F.when(variant_type(doc) == "STRING", F.try_variant_get(doc, "$", "string"))
+    return string_from_document(parse_document(text))
 
 
 def encode_record(fields: Sequence[tuple[str, Column]]) -> Column:

@@ -20,7 +20,7 @@ def int32_text(text: Column) -> Column:
     m = F.regexp_extract(text, r"^([+-]?)0*([0-9]+)$", 2)
     sign = F.regexp_extract(text, r"^([+-]?)", 1)
     well_formed = text.rlike(r"^[+-]?[0-9]+$")
-    magnitude = F.when(F.length(m) <= 10, m.cast("long"))
+    magnitude = F.when((F.length(m) > 0) & (F.length(m) <= 10), m.try_cast("long"))
     value = F.when(sign == "-", -magnitude).otherwise(magnitude)
     in_range = (value >= F.lit(-_TWO_31)) & (value <= F.lit(_TWO_31 - 1))
     return F.when(well_formed & in_range, value.cast("int"))

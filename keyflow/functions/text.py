@@ -16,7 +16,7 @@ def tokenize(text: Column) -> Column:
     """
     lowered = F.lower(text)
     # rtrim with an explicit set removes trailing U+0020 only.
-    trimmed = F.rtrim(lowered, " ")
+    trimmed = F.rtrim(lowered, F.lit(" "))
     return (
         F.when(text.isNull(), F.lit(None))
         .when(F.length(text) == 0, F.array(F.lit("")))

@@ -9,16 +9,22 @@ carry. No task ever holds more than one bucket of one key.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyflow.functions.numeric import wrapped_multiply
 
+# The pandas functions below run in Python workers; shipping them by value
+# means the workers need NumPy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def running_count(
     df: DataFrame,

@@ -220,3 +220,296 @@ WITH {_PAYMENTS}
 SELECT status, count(*) AS payments, count(DISTINCT key_text) AS orders
 FROM payments WHERE decoded GROUP BY status
 """
+
+# -- words ---------------------------------------------------------------------
+
+_TOKENS = f"""lines AS (SELECT "partition", "offset", ts, text FROM ({decoded('text_lines')}) WHERE decoded),
+tok AS (
+  SELECT *, CASE WHEN text = '' THEN ['']
+                 WHEN rtrim(lower(text), ' ') = '' THEN []::VARCHAR[]
+                 ELSE string_split(rtrim(lower(text), ' '), ' ') END AS toks
+  FROM lines),
+occ AS (
+  SELECT "partition", "offset", ts, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS position,
+         unnest(toks) AS word
+  FROM tok)"""
+
+WORD_COUNT_SQL = f"""
+WITH {_TOKENS}
+SELECT word, count(*) AS count FROM occ GROUP BY word
+"""
+
+WORD_TOKENS_SQL = f"""
+WITH {_TOKENS}
+SELECT "partition", "offset", position, word AS token FROM occ
+"""
+
+WORD_COUNT_UPDATES_SQL = f"""
+WITH {_TOKENS}
+SELECT word, row_number() OVER (PARTITION BY word ORDER BY ts, "partition", "offset", position) AS count, ts
+FROM occ
+"""
+
+WORD_LAST_SEEN_SQL = f"""
+WITH {_TOKENS}
+SELECT word, count(*) AS count, max(ts) AS last_ts FROM occ GROUP BY word
+"""
+
+TOP_WORDS_SQL = f"""
+WITH {_TOKENS}, counts AS (SELECT word, count(*) AS count FROM occ GROUP BY word)
+SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word, count
+FROM counts ORDER BY count DESC, word LIMIT 100
+"""
+
+# -- order stream ----------------------------------------------------------------
+
+DECODE_USER_ORDERS_SQL = f"""
+WITH {_ORDERS}
+SELECT "partition", "offset", key_text AS user_key, "orderId" AS order_id, "userId" AS user_id,
+       products, amount, decoded, ts FROM orders
+"""
+
+DEDUP_USER_ORDERS_SQL = "SELECT DISTINCT * FROM user_orders"
+
+EXPENSIVE_ORDERS_SQL = f"""
+WITH {_ORDERS}
+SELECT key_text AS user_key, "orderId" AS order_id, amount, "partition", "offset"
+FROM orders WHERE decoded AND amount > 1000 AND NOT isnan(amount)
+"""
+
+ORDER_PRODUCT_LISTS_SQL = f"""
+WITH {_ORDERS}
+SELECT key_text AS user_key, products, "partition", "offset" FROM orders WHERE decoded
+"""
+
+ORDER_PRODUCTS_SQL = f"""
+WITH {_ORDERS}
+SELECT key_text AS user_key, unnest(products) AS product,
+       CAST(generate_subscripts(products, 1) - 1 AS INTEGER) AS position, "partition", "offset"
+FROM orders WHERE decoded
+"""
+
+ORDERS_BY_ORDER_ID_SQL = f"""
+WITH {_ORDERS}
+SELECT "orderId" AS order_key, key_text AS user_key, amount, ts, "partition", "offset"
+FROM orders WHERE decoded
+"""
+
+PRODUCT_COUNTS_SQL = f"""
+WITH {_ORDERS}, items AS (SELECT "partition", "offset", unnest(products) AS product FROM orders WHERE decoded)
+SELECT product, count(*) AS occurrences, count(DISTINCT ("partition", "offset")) AS orders
+FROM items GROUP BY product
+"""
+
+USER_ORDER_COUNTS_SQL = f"""
+WITH {_ORDERS}
+SELECT key_text AS user_key, count(*) AS orders FROM orders
+WHERE decoded AND key_text IS NOT NULL GROUP BY key_text
+"""
+
+RUNNING_ORDER_COUNTS_SQL = f"""
+WITH {_ORDERS}
+SELECT key_text AS user_key, "partition", "offset",
+       row_number() OVER (PARTITION BY key_text ORDER BY "offset", "partition") AS orders_so_far
+FROM orders WHERE decoded AND key_text IS NOT NULL
+"""
+
+# -- changelogs ------------------------------------------------------------------
+
+
+def _latest(table: str, fields: str) -> str:
+    return f"""
+WITH v AS ({decoded(table, distinct=False)}),
+w AS (SELECT *, row_number() OVER (PARTITION BY key_text ORDER BY "offset" DESC) AS rn
+      FROM v WHERE key_text IS NOT NULL)
+SELECT {fields} FROM w WHERE rn = 1 AND decoded
+"""
+
+
+LATEST_PROFILES_SQL = _latest("profile_changes", 'key_text AS user_key, text AS profile, "offset", ts')
+LATEST_MEMBERS_SQL = _latest(
+    "member_changes", 'key_text AS user_key, "userId" AS user_id, name, age, "offset", ts'
+)
+LATEST_PERSONS_SQL = _latest("person_changes", 'key_text AS user_key, id, name, age, "offset", ts')
+
+MEMBERS_AS_OF_SQL = f"""
+WITH v AS ({decoded('member_changes', distinct=False)}),
+w AS (SELECT *, row_number() OVER (PARTITION BY key_text ORDER BY "offset" DESC) AS rn
+      FROM v WHERE key_text IS NOT NULL AND ts <= TIMESTAMPTZ '2026-03-05 00:00:00+00')
+SELECT key_text AS user_key, "userId" AS user_id, name, age, "offset" FROM w WHERE rn = 1 AND decoded
+"""
+
+
+def _compacted(table: str) -> str:
+    return f"""
+SELECT key, value, topic, "partition", "offset", "timestamp" FROM (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY "offset" DESC) AS rn
+  FROM {table} WHERE key IS NOT NULL) WHERE rn = 1
+"""
+
+
+COMPACT_PROFILE_CHANGELOG_SQL = _compacted("profile_changes")
+COMPACT_MEMBER_CHANGELOG_SQL = _compacted("member_changes")
+
+DECODE_MEMBER_CHANGES_SQL = f"""
+SELECT "partition", "offset", key_text AS user_key, tombstone, decoded, "userId" AS user_id, name, age
+FROM ({decoded('member_changes')})
+"""
+
+PROFILE_CHURN_SQL = f"""
+WITH v AS ({decoded('profile_changes')})
+SELECT key_text AS user_key, count(text) AS changes, count(*) FILTER (WHERE text IS NULL) AS deletes,
+       count(DISTINCT text) AS distinct_profiles, arg_max(text IS NOT NULL, "offset") AS live
+FROM v WHERE key_text IS NOT NULL GROUP BY key_text
+"""
+
+# -- notes and events ------------------------------------------------------------
+
+_NOTES = f"notes AS ({decoded('order_notes')})"
+_PAID_NOTES = f"paidn AS ({decoded('paid_notes')})"
+_MEMBERS = f"members AS ({decoded('member_changes', distinct=False)})"
+
+ORDER_DESCRIPTIONS_SQL = f"""
+WITH {_NOTES}, {_MEMBERS},
+a AS (
+  SELECT n.*, (SELECT m FROM members m WHERE m.key_text = n.key_text AND m.ts <= n.ts
+               ORDER BY m."offset" DESC LIMIT 1) AS m
+  FROM notes n WHERE n.decoded AND n.key_text IS NOT NULL)
+SELECT key_text AS user_key,
+       'UserId: ''' || m."userId" || '''. OrderId: ''' || "orderId" || '''. Ordered ''' || "text" ||
+       '''. user name: ''' || m.name || ''', age: ''' || CAST(m.age AS VARCHAR) || '''' AS line,
+       ts, "partition", "offset"
+FROM a WHERE m.decoded
+"""
+
+ORDER_PAYMENT_PAIRS_SQL = f"""
+WITH {_NOTES}, {_PAID_NOTES}
+SELECT n.key_text AS user_key, n."orderId" || ' : ' || p."paidId" AS line, greatest(n.ts, p.ts) AS ts,
+       n."partition" AS order_partition, n."offset" AS order_offset,
+       p."partition" AS paid_partition, p."offset" AS paid_offset
+FROM notes n JOIN paidn p ON n.decoded AND p.decoded AND n.key_text = p.key_text
+ AND abs(epoch_ms(p.ts) - epoch_ms(n.ts)) <= 10000
+"""
+
+UNPAIRED_ORDER_NOTES_SQL = f"""
+WITH {_NOTES}, {_PAID_NOTES}
+SELECT key_text AS user_key, "orderId" AS order_id, ts, "partition", "offset" FROM notes n
+WHERE decoded AND key_text IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM paidn p WHERE p.decoded AND p.key_text = n.key_text
+   AND abs(epoch_ms(p.ts) - epoch_ms(n.ts)) <= 10000)
+"""
+
+_EVENTS_AS_OF = f"""
+WITH ev AS ({decoded('activity_events')}), persons AS ({decoded('person_changes', distinct=False)}),
+a AS (
+  SELECT e.*, (SELECT p FROM persons p WHERE p.key_text = e.key_text AND p.ts <= e.ts
+               ORDER BY p."offset" DESC LIMIT 1) AS p
+  FROM ev e WHERE e.decoded AND e.key_text IS NOT NULL)
+"""
+
+ENRICH_EVENTS_SQL = _EVENTS_AS_OF + """
+SELECT key_text AS user_key, p.id AS user_id, "text" AS event_text, p.name, p.age, ts, "partition", "offset"
+FROM a WHERE p.decoded
+"""
+
+EVENTS_WITHOUT_PERSON_SQL = _EVENTS_AS_OF + """
+SELECT key_text AS user_key, CASE WHEN p IS NULL THEN 'none' ELSE 'deleted' END AS reason,
+       ts, "partition", "offset"
+FROM a WHERE p IS NULL OR NOT p.decoded
+"""
+
+ENRICHED_EVENTS_PER_USER_SQL = _EVENTS_AS_OF + """,
+e AS (SELECT key_text AS user_key, p.name AS name, p.age AS age, ts, "partition", "offset" FROM a WHERE p.decoded)
+SELECT user_key, count(*) AS events, max(ts) AS last_ts,
+       arg_max(name, (ts, "partition", "offset")) AS name, arg_max(age, (ts, "partition", "offset")) AS age
+FROM e GROUP BY user_key
+"""
+
+# -- factors and lines -----------------------------------------------------------
+
+_FACTORS = f"""f AS (
+  SELECT *, CASE WHEN regexp_full_match(text, '[+-]?[0-9]+')
+                  AND TRY_CAST(text AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+             THEN CAST(TRY_CAST(text AS HUGEINT) AS INTEGER) END AS value
+  FROM ({decoded('factor_inputs')}))"""
+
+PARSE_FACTOR_VALUES_SQL = f"""
+WITH {_FACTORS}
+SELECT key_text AS account, "partition", "offset", text, value FROM f WHERE text IS NOT NULL
+"""
+
+FACTOR_QUARANTINE_SQL = f"""
+WITH {_FACTORS}, r AS (SELECT DISTINCT * FROM factor_inputs)
+SELECT f.key_text AS account, f."partition", f."offset", decode(r.value) AS raw,
+       CASE WHEN f.text IS NULL THEN 'undecodable' ELSE 'invalid_integer' END AS reason
+FROM f JOIN r ON f."partition" = r."partition" AND f."offset" = r."offset"
+WHERE f.key_text IS NOT NULL AND NOT f.tombstone AND f.value IS NULL
+"""
+
+RUNNING_PRODUCT_SQL = f"""
+WITH {_FACTORS},
+v AS (SELECT key_text AS account, "partition", "offset", value FROM f
+      WHERE key_text IS NOT NULL AND value IS NOT NULL),
+l AS (SELECT *, list(value) OVER (PARTITION BY account ORDER BY "offset", "partition"
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS vals FROM v)
+SELECT account, "partition", "offset",
+       CAST(list_reduce(list_transform(vals, lambda x: CAST(x AS BIGINT)),
+            lambda a, x: ((a * x + 2147483648) % 4294967296 + 4294967296) % 4294967296 - 2147483648)
+            AS INTEGER) AS product
+FROM l
+"""
+
+RUNNING_PRODUCT_STATE_SQL = f"""
+WITH {_FACTORS},
+v AS (SELECT key_text AS account, value FROM f WHERE key_text IS NOT NULL AND value IS NOT NULL)
+SELECT account,
+       CAST(list_reduce(list_transform(list(value), lambda x: CAST(x AS BIGINT)),
+            lambda a, x: ((a * x + 2147483648) % 4294967296 + 4294967296) % 4294967296 - 2147483648)
+            AS INTEGER) AS product,
+       count(*) AS inputs
+FROM v GROUP BY account
+"""
+
+INGEST_KEYED_LINES_SQL = """
+SELECT source_file, line_no, substr(line, 1, strpos(line, ',') - 1) AS key,
+       substr(line, strpos(line, ',') + 1) AS value
+FROM order_lines WHERE strpos(line, ',') > 0
+"""
+
+# -- archive health ----------------------------------------------------------------
+
+
+def _health(table: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS rows, count(*) AS records,
+       (SELECT count(*) FROM {table}) - count(*) AS copies,
+       count(*) FILTER (WHERE key_text IS NULL) AS null_keys,
+       count(*) FILTER (WHERE tombstone) AS tombstones,
+       count(*) FILTER (WHERE NOT tombstone AND NOT decoded) AS undecodable
+FROM ({decoded(table)})"""
+
+
+TOPIC_HEALTH_SQL = " UNION ALL ".join(_health(t) for t in TOPICS)
+
+
+def _lateness(table: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, count(*) AS records, count(*) FILTER (WHERE late > 0) AS late,
+       coalesce(max(late) FILTER (WHERE late > 0), 0) AS max_lateness_ms
+FROM (SELECT max(epoch_ms("timestamp")) OVER (PARTITION BY "partition" ORDER BY "offset"
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - epoch_ms("timestamp") AS late
+      FROM (SELECT DISTINCT * FROM {table}))"""
+
+
+LATE_RECORD_REPORT_SQL = " UNION ALL ".join(
+    _lateness(t)
+    for t in [
+        "user_orders",
+        "payment_events",
+        "text_lines",
+        "order_notes",
+        "paid_notes",
+        "activity_events",
+        "profile_changes",
+    ]
+)

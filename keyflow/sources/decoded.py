@@ -1,39 +1,77 @@
-"""Typed views of topic archives: key text, decoded value, record id, time."""
+"""Typed views of topic archives: key text, decoded value, record id, time.
+
+Decoding is staged over several projections (wrap and parse, unwrap, pick
+fields, check types) so that each parse and each field lookup is computed once
+per row; Spark keeps a projection separate when merging it would repeat an
+expensive expression.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.functions.json_codec import decode_json_string, decode_record
+from keyflow.functions.json_codec import (
+    field_variant,
+    record_from_fields,
+    string_from_document,
+    unwrap_document,
+    variant_type,
+    wrap_document,
+)
 from keyflow.schemas import TOPICS
-from keyflow.sources.topics import key_text, value_text
-
-
-def decoded_value(table: str):
-    """Column holding the decoded value of ``table``'s records (null if undecodable)."""
-    _, layout = TOPICS[table]
-    if layout == "raw":
-        return value_text()
-    if layout == "json-string":
-        return decode_json_string(value_text())
-    return decode_record(value_text(), layout)
 
 
-def decode_topic(raw: DataFrame, table: str) -> DataFrame:
+def decode_topic(
+    raw: DataFrame, table: str, raw_text: bool = False, keep: list[str] | None = None
+) -> DataFrame:
     """Raw archive rows as ``key_text, partition, offset, ts, tombstone, value, decoded``.
 
     ``value`` is the decoded record (a struct, or a string for string-valued
     topics) and null for tombstones and undecodable values; ``decoded`` tells
-    the two apart from a real value. Copies are not removed here.
+    the two apart from a real value. Copies are not removed here. With
+    ``raw_text`` the value bytes as UTF-8 text are kept as ``raw_text``; columns
+    named in ``keep`` pass through unchanged.
     """
-    fmt, _ = TOPICS[table]
-    v = decoded_value(table)
-    return raw.select(
-        key_text(fmt).alias("key_text"),
+    key_fmt, layout = TOPICS[table]
+    extra = list(keep or [])
+    base = ["partition", "offset", "ts", "tombstone"] + (["raw_text"] if raw_text else []) + extra
+    df = raw.select(
+        F.col("key").cast("string").alias("_key"),
+        F.col("value").cast("string").alias("_val"),
         "partition",
         "offset",
         F.col("timestamp").alias("ts"),
         F.col("value").isNull().alias("tombstone"),
-        v.alias("value"),
-    ).withColumn("decoded", F.col("value").isNotNull())
+        *([F.col("value").cast("string").alias("raw_text")] if raw_text else []),
+        *extra,
+    )
+    if key_fmt == "json":
+        df = df.withColumn("_kw", wrap_document(F.col("_key")))
+        df = df.select(*base, "_val", string_from_document(unwrap_document(F.col("_kw"))).alias("key_text"))
+    else:
+        df = df.select(*base, "_val", F.col("_key").alias("key_text"))
+    cols = ["key_text", *base]
+
+    if layout == "raw":
+        out = df.select(*cols, F.col("_val").alias("value"))
+    else:
+        df = df.select(*cols, wrap_document(F.col("_val")).alias("_vw"))
+        df = df.select(*cols, unwrap_document(F.col("_vw")).alias("_doc"))
+        if layout == "json-string":
+            out = df.select(*cols, string_from_document(F.col("_doc")).alias("value"))
+        else:
+            df = df.select(
+                *cols,
+                variant_type(F.col("_doc")).alias("_dt"),
+                *[field_variant(F.col("_doc"), n).alias(f"_f{i}") for i, (n, _) in enumerate(layout)],
+            )
+            df = df.select(
+                *cols,
+                "_dt",
+                *[F.col(f"_f{i}") for i in range(len(layout))],
+                *[variant_type(F.col(f"_f{i}")).alias(f"_t{i}") for i in range(len(layout))],
+            )
+            parts = [(F.col(f"_f{i}"), F.col(f"_t{i}")) for i in range(len(layout))]
+            out = df.select(*cols, record_from_fields(F.col("_dt"), parts, layout).alias("value"))
+    return out.withColumn("decoded", F.col("value").isNotNull())
