@@ -48,10 +48,10 @@ def wrap_document(text: Column | str) -> Column:
 
 def unwrap_document(wrapped: Column) -> Column:
     """Second step: the document, when the array holds exactly it and the sentinel."""
-    whole = (
-        (F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2)
-        & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL))
-    )
+    # Reading single elements avoids copying the whole array out of the variant.
+    whole = (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL)) & F.try_variant_get(
+        wrapped, "$[2]", "variant"
+    ).isNull()
     return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
@@ -112,8 +112,10 @@ def _string_value(v: Column, t: Column) -> tuple[Column, Column]:
 
 def _string_array_value(v: Column, t: Column) -> tuple[Column, Column]:
     arr = F.try_variant_get(v, "$", "array<string>")
+    # No null elements: ascending sort puts nulls first. (Built-ins only, so the
+    # check stays inside generated code; lambdas would not.)
     ok = F.coalesce(
-        ((t == "ARRAY<STRING>") & F.forall(arr, lambda x: x.isNotNull()))
+        ((t == "ARRAY<STRING>") & F.get(F.sort_array(arr), 0).isNotNull())
         | ((t == "ARRAY<VOID>") & (F.array_size(arr) == 0)),
         F.lit(False),
     )
@@ -133,15 +135,30 @@ def field_variant(doc: Column, name: str) -> Column:
     return F.try_variant_get(doc, f"$.{name}", "variant")
 
 
+def field_check(sub: Column, t: Column, kind: str) -> tuple[Column, Column]:
+    """(ok, value) of one field from its variant ``sub`` and JSON type name ``t``."""
+    ok, value = _FIELD_READERS[kind](sub, t)
+    return F.coalesce(sub.isNotNull(), F.lit(False)) & ok, value
+
+
+def record_from_checks(oks: Sequence[Column], values: Sequence[Column], fields: Sequence[tuple[str, str]]) -> Column:
+    """The struct of ``values`` when every field check in ``oks`` passed, else null."""
+    valid = F.lit(True)
+    for ok in oks:
+        valid = valid & ok
+    return F.when(valid, F.struct(*[v.alias(n) for v, (n, _) in zip(values, fields)]))
+
+
 def record_from_fields(
-    doc_type: Column, parts: Sequence[tuple[Column, Column]], fields: Sequence[tuple[str, str]]
+    doc_type: Column | None, parts: Sequence[tuple[Column, Column]], fields: Sequence[tuple[str, str]]
 ) -> Column:
     """A struct of ``fields`` from the document's type and each field's (variant, type).
 
     The struct is null unless the document is an object holding every field
-    with a valid value.
+    with a valid value. ``doc_type`` may be null: a field lookup on anything
+    but an object finds nothing, so the field checks alone reject non-objects.
     """
-    valid = F.coalesce(doc_type.startswith("OBJECT"), F.lit(False))
+    valid = F.lit(True) if doc_type is None else F.coalesce(doc_type.startswith("OBJECT"), F.lit(False))
     values = []
     for (name, kind), (sub, t) in zip(fields, parts):
         ok, value = _FIELD_READERS[kind](sub, t)
@@ -156,7 +173,7 @@ def record_from_document(doc: Column, fields: Sequence[tuple[str, str]]) -> Colu
     for name, _ in fields:
         sub = field_variant(doc, name)
         parts.append((sub, variant_type(sub)))
-    return record_from_fields(variant_type(doc), parts, fields)
+    return record_from_fields(None, parts, fields)
 
 
 def string_from_document(doc: Column) -> Column:

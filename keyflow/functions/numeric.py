@@ -17,13 +17,9 @@ def int32_text(text: Column) -> Column:
     ``"-0"`` is 0, ``"+5"`` is 5; ``" 2"``, ``"2.0"``, ``""`` and
     ``"2147483648"`` are null.
     """
-    m = F.regexp_extract(text, r"^([+-]?)0*([0-9]+)$", 2)
-    sign = F.regexp_extract(text, r"^([+-]?)", 1)
-    well_formed = text.rlike(r"^[+-]?[0-9]+$")
-    magnitude = F.when((F.length(m) > 0) & (F.length(m) <= 10), m.try_cast("long"))
-    value = F.when(sign == "-", -magnitude).otherwise(magnitude)
-    in_range = (value >= F.lit(-_TWO_31)) & (value <= F.lit(_TWO_31 - 1))
-    return F.when(well_formed & in_range, value.cast("int"))
+    # The pattern admits only a sign and ASCII digits (no spaces, points or
+    # exponents); the cast then rejects anything outside 32-bit range.
+    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))
 
 
 def wrap_int32(value: Column) -> Column:

@@ -10,14 +10,13 @@ carry. No task ever holds more than one bucket of one key.
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from keyflow.functions.numeric import wrapped_multiply
 
@@ -82,32 +81,71 @@ def _wrapped_product_of_list(values: Column) -> Column:
     return F.aggregate(values, F.lit(1).cast("int"), lambda acc, x: wrapped_multiply(acc, x))
 
 
-def _exclusive_prefix_products(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Per key, the wrapped product of all earlier buckets' totals."""
-    pdf = pdf.sort_values("_b")
-    totals = pdf["_total"].to_numpy(dtype=np.int32)
-    with np.errstate(over="ignore"):
-        inclusive = np.cumprod(totals, dtype=np.int32)
-    carry = np.empty_like(inclusive)
-    if len(carry):
-        carry[0] = 1
-        carry[1:] = inclusive[:-1]
-    return pd.DataFrame(
-        {"_k": pdf["_k"].to_numpy(), "_b": pdf["_b"].to_numpy(), "_carry": carry.astype(np.int32)}
-    )
+def _segment_starts(keys: list[np.ndarray]) -> np.ndarray:
+    """Positions where any of the (sorted) key arrays changes value, 0 included."""
+    n = len(keys[0])
+    change = np.zeros(n, dtype=bool)
+    if n:
+        change[0] = True
+    for k in keys:
+        if n > 1:
+            change[1:] |= k[1:] != k[:-1]
+    return np.flatnonzero(change)
 
 
-def _bucket_running_products(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Running wrapped products of one (key, bucket), starting from its carry."""
-    pdf = pdf.sort_values(["_o", "_p"], kind="stable")
-    values = pdf["_v"].to_numpy(dtype=np.int32)
-    carry = np.int32(pdf["_carry"].iloc[0]) if len(pdf) else np.int32(1)
-    with np.errstate(over="ignore"):
-        local = np.cumprod(values, dtype=np.int32)
-        product = (local * carry).astype(np.int32)
-    return pd.DataFrame(
-        {"_k": pdf["_k"].to_numpy(), "_p": pdf["_p"].to_numpy(), "_o": pdf["_o"].to_numpy(), "product": product}
-    )
+def _exclusive_prefix_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per key, the wrapped product of all earlier buckets' totals.
+
+    Rows arrive sorted by (key, bucket) within the partition, a key's rows
+    possibly split over several batches; the running product of the key in
+    progress is carried from one batch to the next.
+    """
+    last_key = None
+    running = np.int32(1)
+    for pdf in batches:
+        keys = pdf["_k"].to_numpy(dtype=object)
+        totals = pdf["_total"].to_numpy(dtype=np.int32)
+        carry = np.empty(len(pdf), dtype=np.int32)
+        starts = _segment_starts([keys])
+        ends = np.append(starts[1:], len(pdf))
+        with np.errstate(over="ignore"):
+            for s, e in zip(starts, ends):
+                start = running if keys[s] == last_key else np.int32(1)
+                inclusive = np.cumprod(totals[s:e], dtype=np.int32) * start
+                carry[s] = start
+                carry[s + 1 : e] = inclusive[:-1]
+                running = np.int32(inclusive[-1])
+                last_key = keys[s]
+        yield pd.DataFrame({"_k": keys, "_b": pdf["_b"].to_numpy(), "_carry": carry})
+
+
+def _bucket_running_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Running wrapped products of each (key, bucket), starting from its carry.
+
+    Rows arrive sorted by (key, bucket, offset, partition) within the
+    partition; a group split over batches continues from the product reached
+    at the end of the previous batch.
+    """
+    last = None
+    running = np.int32(1)
+    for pdf in batches:
+        keys = pdf["_k"].to_numpy(dtype=object)
+        buckets = pdf["_b"].to_numpy()
+        values = pdf["_v"].to_numpy(dtype=np.int32)
+        carries = pdf["_carry"].to_numpy(dtype=np.int32)
+        product = np.empty(len(pdf), dtype=np.int32)
+        starts = _segment_starts([keys, buckets])
+        ends = np.append(starts[1:], len(pdf))
+        with np.errstate(over="ignore"):
+            for s, e in zip(starts, ends):
+                group = (keys[s], buckets[s])
+                start = running if group == last else carries[s]
+                product[s:e] = np.cumprod(values[s:e], dtype=np.int32) * start
+                running = np.int32(product[e - 1])
+                last = group
+        yield pd.DataFrame(
+            {"_k": keys, "_p": pdf["_p"].to_numpy(dtype=np.int32), "_o": pdf["_o"].to_numpy(dtype=np.int64), "product": product}
+        )
 
 
 def running_product(
@@ -124,16 +162,17 @@ def running_product(
     ``key, partition, offset, product``: one row per input row, where product is
     the wrapped product of the key's values up to and including this one.
 
-    Buckets are ranges of ``bucket_size`` offsets; offsets of one topic
-    partition are unique, so a bucket of one key never holds more than
-    ``bucket_size`` rows. Bucket totals are folded on the JVM; the ordered
-    running product inside a bucket runs on Arrow batches in NumPy, whose
-    int32 arithmetic wraps exactly as the JVM's does.
+    Buckets are ranges of ``bucket_size`` offsets. Rows are hash-partitioned
+    by (key, bucket) once; bucket totals are folded on the JVM from that same
+    partitioning; the exclusive prefix of totals per key gives each bucket its
+    carry; then each partition, sorted by (key, bucket, offset), is folded on
+    Arrow batches in NumPy, whose int32 arithmetic wraps exactly as the JVM's
+    does. A hot key is spread over as many tasks as it has buckets.
     """
     rows = (
         df.filter(F.col(key).isNotNull() & F.col(value).isNotNull())
         .select(
-            F.col(key).alias("_k"),
+            F.col(key).cast("string").alias("_k"),
             F.col(partition).alias("_p"),
             F.col(offset).alias("_o"),
             F.col(value).cast("int").alias("_v"),
@@ -142,25 +181,24 @@ def running_product(
         .repartition("_k", "_b")
     )
     # Multiplication mod 2^32 is commutative, so a bucket's total needs no order.
+    # Reading every column here keeps this branch's shuffle identical to the one
+    # below, so Spark writes it once and reuses it.
     totals = rows.groupBy("_k", "_b").agg(
-        _wrapped_product_of_list(F.collect_list("_v")).alias("_total")
-    )
-    carry = totals.groupBy("_k").applyInPandas(
-        _exclusive_prefix_products, schema="_k string, _b long, _carry int"
-    )
-    out_schema = T.StructType(
-        [
-            T.StructField("_k", df.schema[key].dataType),
-            T.StructField("_p", T.IntegerType()),
-            T.StructField("_o", T.LongType()),
-            T.StructField("product", T.IntegerType()),
-        ]
-    )
+        _wrapped_product_of_list(F.collect_list("_v")).alias("_total"),
+        F.max("_o").alias("_last"),
+        F.max("_p").alias("_lp"),
+    ).select("_k", "_b", "_total")
+    carry = (
+        totals.repartition("_k")
+        .sortWithinPartitions("_k", "_b")
+        .mapInPandas(_exclusive_prefix_products, schema="_k string, _b long, _carry int")
+    )
+    out_schema = "_k string, _p int, _o long, product int"
     products = (
         rows.join(carry, ["_k", "_b"], "left")
         .fillna({"_carry": 1})
-        .groupBy("_k", "_b")
-        .applyInPandas(_bucket_running_products, schema=out_schema)
+        .sortWithinPartitions("_k", "_b", "_o", "_p")
+        .mapInPandas(_bucket_running_products, schema=out_schema)
     )
     return products.select(
         F.col("_k").alias(key),

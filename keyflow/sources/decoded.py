@@ -3,7 +3,8 @@
 Decoding is staged over several projections (wrap and parse, unwrap, pick
 fields, check types) so that each parse and each field lookup is computed once
 per row; Spark keeps a projection separate when merging it would repeat an
-expensive expression.
+expensive expression. The result passes through a one-row generator, which
+filters are never pushed below.
 """
 
 from __future__ import annotations
@@ -12,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.functions.json_codec import (
+    field_check,
     field_variant,
-    record_from_fields,
+    record_from_checks,
     string_from_document,
     unwrap_document,
     variant_type,
@@ -63,15 +65,28 @@ def decode_topic(
         else:
             df = df.select(
                 *cols,
-                variant_type(F.col("_doc")).alias("_dt"),
                 *[field_variant(F.col("_doc"), n).alias(f"_f{i}") for i, (n, _) in enumerate(layout)],
             )
             df = df.select(
                 *cols,
-                "_dt",
                 *[F.col(f"_f{i}") for i in range(len(layout))],
                 *[variant_type(F.col(f"_f{i}")).alias(f"_t{i}") for i in range(len(layout))],
             )
-            parts = [(F.col(f"_f{i}"), F.col(f"_t{i}")) for i in range(len(layout))]
-            out = df.select(*cols, record_from_fields(F.col("_dt"), parts, layout).alias("value"))
-    return out.withColumn("decoded", F.col("value").isNotNull())
+            checks = [field_check(F.col(f"_f{i}"), F.col(f"_t{i}"), k) for i, (_, k) in enumerate(layout)]
+            df = df.select(
+                *cols,
+                *[ok.alias(f"_ok{i}") for i, (ok, _) in enumerate(checks)],
+                *[v.alias(f"_v{i}") for i, (_, v) in enumerate(checks)],
+            )
+            n = len(layout)
+            out = df.select(
+                *cols,
+                record_from_checks(
+                    [F.col(f"_ok{i}") for i in range(n)], [F.col(f"_v{i}") for i in range(n)], layout
+                ).alias("value"),
+            )
+    # Ending with a one-row generator keeps later filters on key_text or value
+    # from being pushed below it, where they would repeat the whole decoding.
+    rest = [c for c in out.columns if c not in ("key_text", "value")]
+    fenced = out.select(*rest, F.inline(F.array(F.struct("key_text", "value"))))
+    return fenced.select("key_text", *rest, "value", F.col("value").isNotNull().alias("decoded"))

@@ -62,8 +62,16 @@ def read_kafka(spark: SparkSession, servers: str, topic: str, streaming: bool =
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """Each record (partition, offset) once; copies are identical in every column."""
-    return df.dropDuplicates(RECORD_ID)
+    """Each record (partition, offset) once.
+
+    Copies of a record are identical in every column, so a plain ``distinct``
+    keeps exactly one row per (partition, offset). It runs as a hash
+    aggregation keyed on the whole row (partial aggregation first, so copies
+    that meet on one task never cross the network), where a ``dropDuplicates``
+    on the record id would have to keep the binary key and value in an
+    aggregation buffer and sort the whole archive instead.
+    """
+    return df.distinct()
 
 
 def raw_key(key: Column | None = None) -> Column:
