@@ -42,6 +42,7 @@ def as_of_join(
     table_state: str = "state",
     record_id: tuple[str, str] = ("partition", "offset"),
     bucket_ms: int = DEFAULT_BUCKET_MS,
+    key_times: DataFrame | None = None,
 ) -> DataFrame:
     """Attach to each distinct stream record its as-of table record.
 
@@ -49,6 +50,11 @@ def as_of_join(
     ``table``: columns ``key``, ``ts``, ``offset`` and ``table_state`` (null for a
     delete). Copies of a stream record are emitted once.
 
+    ``key_times`` optionally gives a cheaper DataFrame with columns ``key`` and
+    ``ts`` covering at least every stream record (for example the undecoded
+    archive); it is used only to list the (key, bucket) pairs that need a
+    carry row, and extra pairs cost one small row each.
+
     Returns the stream's columns plus ``match``: a struct ``(offset, ts, state)``
     of the winning table record, or null when no table record precedes the
     stream record. A winner whose ``state`` is null is a delete.
@@ -77,7 +83,14 @@ def as_of_join(
     # Best table record of each (key, bucket), then for every (key, bucket) that
     # holds stream rows the best record of all earlier buckets.
     t_best = t.groupBy("_k", "_b").agg(F.max_by("_v", F.col("_v.offset")).alias("_v"))
-    s_buckets = s.select("_k", "_b").distinct()
+    if key_times is None:
+        s_buckets = s.select("_k", "_b").distinct()
+    else:
+        s_buckets = (
+            key_times.filter(F.col(key).isNotNull())
+            .select(F.col(key).alias("_k"), b.alias("_b"))
+            .distinct()
+        )
     w_carry = (
         Window.partitionBy("_k")
         .orderBy("_b", "_side")

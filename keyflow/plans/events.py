@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.json_codec import encode_record
 from keyflow.operators.joins import as_of_join
 from keyflow.sources.decoded import decode_topic
-from keyflow.sources.topics import read_topic
+from keyflow.sources.topics import json_key, read_topic
 
 
 def event_rows(raw: DataFrame) -> DataFrame:
@@ -36,8 +36,11 @@ def person_versions(raw: DataFrame) -> DataFrame:
     return d.select(F.col("key_text").alias("user_key"), "ts", "offset", F.col("value").alias("state"))
 
 
-def events_as_of_person(events: DataFrame, persons: DataFrame) -> DataFrame:
-    return as_of_join(events.filter(F.col("user_key").isNotNull()), persons, "user_key", "ts", "state")
+def events_as_of_person(events: DataFrame, persons: DataFrame, key_times: DataFrame | None = None) -> DataFrame:
+    """Distinct keyed events, each with ``match``: its as-of person record or null."""
+    return as_of_join(
+        events.filter(F.col("user_key").isNotNull()), persons, "user_key", "ts", "state", key_times=key_times
+    )
 
 
 def enrich(as_of: DataFrame) -> DataFrame:
@@ -55,9 +58,10 @@ def enrich(as_of: DataFrame) -> DataFrame:
 
 
 def _as_of(spark: SparkSession, base: str) -> DataFrame:
-    events = event_rows(read_topic(spark, base, "activity_events"))
+    raw = read_topic(spark, base, "activity_events")
     persons = person_versions(read_topic(spark, base, "person_changes"))
-    return events_as_of_person(events, persons)
+    key_times = raw.select(json_key().alias("user_key"), F.col("timestamp").alias("ts"))
+    return events_as_of_person(event_rows(raw), persons, key_times)
 
 
 def enrich_events_query(spark: SparkSession, base: str) -> DataFrame:

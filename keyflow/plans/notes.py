@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from keyflow.operators.joins import as_of_join, interval_anti_join, interval_join
 from keyflow.sources.decoded import decode_topic
-from keyflow.sources.topics import distinct_records, read_topic
+from keyflow.sources.topics import distinct_records, json_key, read_topic
 
 PAIR_WINDOW_MS = 10_000
 
@@ -47,9 +47,11 @@ def member_versions(raw: DataFrame) -> DataFrame:
     return d.select(F.col("key_text").alias("user_key"), "ts", "offset", F.col("value").alias("state"))
 
 
-def describe_orders(notes: DataFrame, members: DataFrame) -> DataFrame:
+def describe_orders(notes: DataFrame, members: DataFrame, key_times: DataFrame | None = None) -> DataFrame:
     """One description line per keyed order note whose user had a live member record."""
-    joined = as_of_join(notes.filter(F.col("user_key").isNotNull()), members, "user_key", "ts", "state")
+    joined = as_of_join(
+        notes.filter(F.col("user_key").isNotNull()), members, "user_key", "ts", "state", key_times=key_times
+    )
     m = F.col("match.state")
     line = F.format_string(
         "UserId: '%s'. OrderId: '%s'. Ordered '%s'. user name: '%s', age: '%s'",
@@ -64,9 +66,10 @@ def describe_orders(notes: DataFrame, members: DataFrame) -> DataFrame:
 
 def order_descriptions_query(spark: SparkSession, base: str) -> DataFrame:
     """Each order note described with its user's id, name and age as known at order time."""
-    notes = order_note_rows(read_topic(spark, base, "order_notes"))
+    raw = read_topic(spark, base, "order_notes")
     members = member_versions(read_topic(spark, base, "member_changes"))
-    return describe_orders(notes, members)
+    key_times = raw.select(json_key().alias("user_key"), F.col("timestamp").alias("ts"))
+    return describe_orders(order_note_rows(raw), members, key_times)
 
 
 def pair_notes(notes: DataFrame, paid: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from keyflow.operators.joins import as_of_join, broadcast_if_small, interval_anti_join, interval_join
 from keyflow.operators.tables import live_latest
 from keyflow.sources.decoded import decode_topic
-from keyflow.sources.topics import distinct_records, read_topic
+from keyflow.sources.topics import distinct_records, raw_key, read_topic
 
 PAYMENT_WINDOW_MS = 300_000
 PAID = "PAID"
@@ -80,7 +80,12 @@ def payment_rows(raw_payments: DataFrame) -> DataFrame:
 
 # -- pipeline stages --------------------------------------------------------
 
-def orders_as_of_profile(orders: DataFrame, profiles: DataFrame) -> DataFrame:
+def order_key_times(raw_orders: DataFrame) -> DataFrame:
+    """User key and time of every archived order, without decoding values."""
+    return raw_orders.select(raw_key().alias("user_key"), F.col("timestamp").alias("ts"))
+
+
+def orders_as_of_profile(orders: DataFrame, profiles: DataFrame, key_times: DataFrame | None = None) -> DataFrame:
     """Distinct keyed orders, each with ``match``: its as-of profile record or null."""
     return as_of_join(
         orders.filter(F.col("user_key").isNotNull()),
@@ -88,6 +93,7 @@ def orders_as_of_profile(orders: DataFrame, profiles: DataFrame) -> DataFrame:
         key="user_key",
         ts="ts",
         table_state="state",
+        key_times=key_times,
     )
 
 
@@ -159,7 +165,9 @@ def paid_orders_pipeline(
     raw_orders: DataFrame, raw_profiles: DataFrame, raw_discounts: DataFrame, raw_payments: DataFrame
 ) -> DataFrame:
     """The full paid-orders job over raw topic DataFrames (keeps ``profile`` for reports)."""
-    as_of = orders_as_of_profile(order_rows(raw_orders), profile_versions(raw_profiles))
+    as_of = orders_as_of_profile(
+        order_rows(raw_orders), profile_versions(raw_profiles), order_key_times(raw_orders)
+    )
     discounted = apply_discount(with_profile(as_of), discount_table(raw_discounts))
     return match_paid(discounted, payment_rows(raw_payments))
 
@@ -211,20 +219,20 @@ def paid_orders_query(spark: SparkSession, base: str) -> DataFrame:
 def orders_with_profile_query(spark: SparkSession, base: str) -> DataFrame:
     """Each keyed order with the user's profile text as it stood at the order's time."""
     o, p = _read(spark, base, "user_orders", "profile_changes")
-    owp = with_profile(orders_as_of_profile(order_rows(o), profile_versions(p)))
+    owp = with_profile(orders_as_of_profile(order_rows(o), profile_versions(p), order_key_times(o)))
     return owp.select("order_id", "user_key", "profile", "ts", "partition", "offset")
 
 
 def orders_without_profile_query(spark: SparkSession, base: str) -> DataFrame:
     """Keyed orders that no live profile covered at order time, and why."""
     o, p = _read(spark, base, "user_orders", "profile_changes")
-    return without_profile(orders_as_of_profile(order_rows(o), profile_versions(p)))
+    return without_profile(orders_as_of_profile(order_rows(o), profile_versions(p), order_key_times(o)))
 
 
 def discounted_orders_query(spark: SparkSession, base: str) -> DataFrame:
     """Orders with an as-of profile, their discount and the discounted amount."""
     o, p, d = _read(spark, base, "user_orders", "profile_changes", "discount_changes")
-    owp = with_profile(orders_as_of_profile(order_rows(o), profile_versions(p)))
+    owp = with_profile(orders_as_of_profile(order_rows(o), profile_versions(p), order_key_times(o)))
     return apply_discount(owp, discount_table(d)).select(
         "order_id", "user_key", "profile", "discount", "amount", "partition", "offset"
     )
@@ -233,7 +241,7 @@ def discounted_orders_query(spark: SparkSession, base: str) -> DataFrame:
 def orders_without_discount_query(spark: SparkSession, base: str) -> DataFrame:
     """Orders with a profile but no live discount for its exact text."""
     o, p, d = _read(spark, base, "user_orders", "profile_changes", "discount_changes")
-    owp = with_profile(orders_as_of_profile(order_rows(o), profile_versions(p)))
+    owp = with_profile(orders_as_of_profile(order_rows(o), profile_versions(p), order_key_times(o)))
     return missing_discount(owp, discount_table(d)).select(
         "order_id", "user_key", "profile", "partition", "offset"
     )
