@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from keyflow.schemas import TOPICS
 from keyflow.sources.decoded import decode_topic
-from keyflow.sources.topics import distinct_records, read_topic
+from keyflow.sources.topics import RAW_COLUMNS, distinct_records, read_topic
 
 TOPIC_TABLES = list(TOPICS)
 LATENESS_TABLES = [
@@ -65,7 +65,7 @@ def topic_health_query(spark: SparkSession, base: str) -> DataFrame:
 
 def undecodable_records(raw: DataFrame, table: str) -> DataFrame:
     """Raw archive rows (one per record) whose non-null value fails to decode."""
-    records = distinct_records(raw)
+    records = distinct_records(raw, RAW_COLUMNS)
     dec = decode_topic(records, table).filter(~F.col("tombstone") & ~F.col("decoded"))
     return records.join(dec.select("partition", "offset"), ["partition", "offset"], "left_semi")
 
@@ -87,7 +87,7 @@ def lateness(raw: DataFrame, table: str) -> DataFrame:
     buckets, from a small per-bucket aggregate), so one topic partition is
     spread over many tasks.
     """
-    rec = distinct_records(raw).select(
+    rec = distinct_records(raw, ["partition", "offset", "timestamp"]).select(
         "partition", "offset", F.unix_millis("timestamp").alias("ms")
     ).withColumn("_b", F.floor(F.col("offset") / F.lit(OFFSET_BUCKET)).cast("long"))
     per_bucket = rec.groupBy("partition", "_b").agg(F.max("ms").alias("_bmax"))

@@ -1,9 +1,10 @@
 """Record-level jobs over the orders topic (``user_orders``): decode, clean, reshape, count.
 
 Orders are keyed by user id (raw text keys). Each job counts a record once;
-re-delivered copies are removed by a shuffle on the record id, which spreads
-evenly whatever the key skew. Counts per key are then partial aggregations, so
-a user owning a large share of all orders is pre-counted on every task.
+re-delivered copies are identical, so they are removed by a hash aggregation
+on the whole record, which spreads evenly whatever the key skew. Counts per
+key are then partial aggregations, so a user owning a large share of all
+orders is pre-counted on every task.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from keyflow.operators.running import running_count
 from keyflow.plans.orders import order_rows
 from keyflow.plans.words import heavy_hitters
 from keyflow.sources.decoded import decode_topic
-from keyflow.sources.topics import distinct_records, read_topic
+from keyflow.sources.topics import RAW_COLUMNS, distinct_records, read_topic
 
 OFFSET_BUCKET = 1 << 16
 # Rank error of the quantile sketch is 1 / accuracy of the row count.
@@ -52,7 +53,7 @@ def decode_user_orders_query(spark: SparkSession, base: str) -> DataFrame:
 
 def dedup_user_orders_query(spark: SparkSession, base: str) -> DataFrame:
     """The orders archive with re-delivered copies removed, columns as stored."""
-    return distinct_records(_orders(spark, base))
+    return distinct_records(_orders(spark, base), RAW_COLUMNS)
 
 
 def write_deduplicated(df: DataFrame, path: str) -> None:

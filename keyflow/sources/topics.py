@@ -61,17 +61,22 @@ def read_kafka(spark: SparkSession, servers: str, topic: str, streaming: bool =
     )
 
 
-def distinct_records(df: DataFrame) -> DataFrame:
-    """Each record (partition, offset) once.
+DECODE_COLUMNS = ["key", "value", "partition", "offset", "timestamp"]
+
+
+def distinct_records(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Each record (partition, offset) once, keeping ``columns`` (default: all but ``topic``).
 
     Copies of a record are identical in every column, so a plain ``distinct``
     keeps exactly one row per (partition, offset). It runs as a hash
     aggregation keyed on the whole row (partial aggregation first, so copies
     that meet on one task never cross the network), where a ``dropDuplicates``
     on the record id would have to keep the binary key and value in an
-    aggregation buffer and sort the whole archive instead.
+    aggregation buffer and sort the whole archive instead. A distinct reads
+    every column it is given, so callers name only the columns they use.
     """
-    return df.distinct()
+    cols = columns if columns is not None else [c for c in df.columns if c != "topic"]
+    return df.select(*cols).distinct()
 
 
 def raw_key(key: Column | None = None) -> Column:

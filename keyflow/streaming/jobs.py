@@ -117,8 +117,8 @@ def user_order_counts_stream_query(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dedup_topic_job(raw: DataFrame, checkpoint: str, path: str) -> StreamingQuery:
-    """Pass each record of an archive stream through once, to a Parquet folder."""
-    return start(_distinct(raw), checkpoint, "append", path=path)
+    """Pass each record of an archive stream through once, all columns unchanged, to a Parquet folder."""
+    return start(raw.dropDuplicates(RECORD_ID), checkpoint, "append", path=path)
 
 
 def dedup_topic_stream_query(spark: SparkSession, base: str) -> DataFrame:
