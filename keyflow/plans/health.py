@@ -110,3 +110,14 @@ def late_record_report_query(spark: SparkSession, base: str) -> DataFrame:
     """Producer lateness per topic: late records and the largest lateness in milliseconds."""
     parts = [lateness(read_topic(spark, base, t), t) for t in LATENESS_TABLES]
     return reduce(DataFrame.unionByName, parts)
+
+
+def watermark_delay(report: DataFrame, margin: float = 1.25, floor_ms: int = 1_000) -> str:
+    """A watermark delay covering the worst producer lateness in a lateness report.
+
+    Takes the report's largest ``max_lateness_ms`` (one small aggregate), adds a
+    safety ``margin`` and returns it as an interval string for ``withWatermark``.
+    """
+    worst = report.agg(F.max("max_lateness_ms")).first()[0] or 0
+    ms = max(floor_ms, int(worst * margin))
+    return f"{(ms + 999) // 1000} seconds"

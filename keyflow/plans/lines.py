@@ -69,3 +69,27 @@ def log_lines(messages: DataFrame) -> DataFrame:
 def order_log_query(spark: SparkSession, base: str) -> DataFrame:
     """The order log over all loaded lines."""
     return log_lines(keyed_messages(read_lines(spark, base)))
+
+
+ORDER_LINES_SCHEMA = "source_file string, line_no bigint, line string"
+
+
+def order_log_job(spark: SparkSession, lines_path: str, checkpoint: str, out_path: str, max_files_per_trigger: int | None = None):
+    """Log order lines continuously: new line files are loaded as messages and their
+    description lines appended to the text folder ``out_path``.
+
+    The file sink records each committed batch in its log, and the checkpoint
+    records which input files were processed, so after a stop a restart reads
+    only new files and writes no line twice.
+    """
+    reader = spark.readStream.schema(ORDER_LINES_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    logged = log_lines(keyed_messages(reader.parquet(lines_path)))
+    return (
+        logged.select(F.col("out").alias("value"))
+        .writeStream.format("text")
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start(out_path)
+    )

@@ -175,7 +175,7 @@ def _fold_products(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iter
     )
 
 
-def running_product_job(raw_factors: DataFrame, checkpoint: str, path: str, quarantine_path: str | None = None) -> StreamingQuery:
+def running_product_job(raw_factors: DataFrame, checkpoint: str, path: str) -> StreamingQuery:
     """Per-account running products with the product kept as state between micro-batches."""
     d = decode_topic(_distinct(raw_factors), "factor_inputs")
     valid = d.select(
@@ -191,6 +191,31 @@ def running_product_job(raw_factors: DataFrame, checkpoint: str, path: str, quar
     return start(out, checkpoint, "append", path=path)
 
 
+def factor_quarantine_job(raw_factors: DataFrame, checkpoint: str, path: str) -> StreamingQuery:
+    """Write the factor records the running product rejects, with the reason, as they arrive."""
+    d = decode_topic(_distinct(raw_factors), "factor_inputs", raw_text=True)
+    bad = d.filter(
+        F.col("key_text").isNotNull()
+        & ~F.col("tombstone")
+        & (F.col("value").isNull() | int32_text(F.col("value")).isNull())
+    ).select(
+        F.col("key_text").alias("account"),
+        "partition",
+        "offset",
+        F.col("raw_text").alias("raw"),
+        F.when(F.col("value").isNull(), F.lit("undecodable")).otherwise(F.lit("invalid_integer")).alias("reason"),
+    )
+    return start(bad, checkpoint, "append", path=path)
+
+
+def running_product_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The running-product job's per-account state: account, product, inputs."""
+    st = state_table(spark, checkpoint, "applyInPandasWithState")
+    # The per-key state of applyInPandasWithState is stored as value.groupState.
+    g = state_fields(st, ["account"], ["g"])
+    return g.select("account", F.col("g.product").alias("product"), F.col("g.inputs").alias("inputs"))
+
+
 def running_product_stream_query(spark: SparkSession, base: str) -> DataFrame:
     """Running products emitted by the streaming job, read from its output folder."""
     root = fresh_location(spark, "running-product")

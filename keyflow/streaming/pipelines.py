@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keyflow.plans.events import event_rows, person_versions
+from keyflow.plans.events import enriched_messages, event_rows, person_versions
 from keyflow.plans.notes import member_versions, order_note_rows
 from keyflow.plans.orders import PAID, discount_table, order_rows, profile_versions
 from keyflow.operators.joins import broadcast_if_small
@@ -38,8 +38,17 @@ def _distinct(raw: DataFrame) -> DataFrame:
 
 # -- enrichment ------------------------------------------------------------------
 
-def enrich_events_job(raw_events: DataFrame, raw_persons: DataFrame, checkpoint: str, path: str) -> StreamingQuery:
-    """Enrich events as they arrive and write them to ``path`` (a topic other than the input)."""
+ENRICHED_COLUMNS = ["user_key", "user_id", "event_text", "name", "age", "ts", "partition", "offset"]
+
+
+def enrich_events_job(
+    raw_events: DataFrame, raw_persons: DataFrame, checkpoint: str, path: str, topic_path: str | None = None
+) -> StreamingQuery:
+    """Enrich events as they arrive; rows go to ``path`` and, with ``topic_path``, the
+    republished JSON messages {userId, eventText, name, age} keyed by user go to that
+    topic folder (never the input topic). Each micro-batch writes its own folders,
+    overwritten if the batch is replayed, so nothing is written twice.
+    """
     events = event_rows(_distinct(raw_events))
     joined = stream_table_join(events, person_versions(raw_persons), "user_key", "ts", "state")
     m = F.col("match")
@@ -53,7 +62,14 @@ def enrich_events_job(raw_events: DataFrame, raw_persons: DataFrame, checkpoint:
         "partition",
         "offset",
     )
-    return start(out, checkpoint, "append", path=path)
+    if topic_path is None:
+        return start(out, checkpoint, "append", path=path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
+        enriched_messages(batch).write.mode("overwrite").parquet(f"{topic_path.rstrip('/')}/batch={batch_id}")
+
+    return start(out, checkpoint, "append", sink=write)
 
 
 def enrich_events_stream_query(spark: SparkSession, base: str) -> DataFrame:
@@ -62,10 +78,10 @@ def enrich_events_stream_query(spark: SparkSession, base: str) -> DataFrame:
     run_available(
         enrich_events_job(
             topic_stream(spark, base, "activity_events"), topic_stream(spark, base, "person_changes"),
-            f"{root}/checkpoint", f"{root}/out",
+            f"{root}/checkpoint", f"{root}/out", f"{root}/enriched-topic",
         )
     )
-    return spark.read.parquet(f"{root}/out")
+    return spark.read.parquet(f"{root}/out").select(*ENRICHED_COLUMNS)
 
 
 # -- order descriptions ----------------------------------------------------------

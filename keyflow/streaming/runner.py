@@ -80,6 +80,12 @@ def state_operator_id(spark: SparkSession, checkpoint: str, operator_name: str)
     return int(row[0])
 
 
+def state_operator_name(spark: SparkSession, checkpoint: str) -> str:
+    """The name of the first stateful operator recorded in a job's checkpoint."""
+    meta = spark.read.format("state-metadata").load(checkpoint)
+    return meta.orderBy("operatorId").select("operatorName").first()[0]
+
+
 def state_table(spark: SparkSession, checkpoint: str, operator_name: str) -> DataFrame:
     """The current keyed state of one operator of a job, read as a table (key, value)."""
     op = state_operator_id(spark, checkpoint, operator_name)

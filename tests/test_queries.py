@@ -162,3 +162,23 @@ def test_order_log_matches_python_model(spark):
         if doc is not None:
             want[(source, no)] = f"MessageId: {key}, Order(ID:{doc['orderId']}, Text:{doc['text']})"
     assert got == want
+
+
+def test_enriched_messages_fed_back_add_no_rows(spark, tmp_path):
+    # Appending the enrichment output, as JSON messages, to the event topic adds nothing.
+    from keyflow.plans.events import enriched_messages, enrich_events_query
+    from keyflow.sources.topics import read_topic
+
+    base = scale_dir("sf0.01")
+    enriched = enrich_events_query(spark, base)
+    raw = read_topic(spark, base, "activity_events")
+    fed = enriched_messages(enriched).select(
+        "key", "value", F.lit("activity_events").alias("topic"), F.lit(0).alias("partition"),
+        (F.monotonically_increasing_id() + F.lit(10**12)).alias("offset"), "timestamp",
+    )
+    folder = tmp_path / "topics"
+    raw.unionByName(fed).write.parquet(str(folder / "activity_events.parquet"))
+    for t in ("person_changes",):
+        read_topic(spark, base, t).write.parquet(str(folder / f"{t}.parquet"))
+    again = enrich_events_query(spark, str(folder))
+    assert again.count() == enriched.count()

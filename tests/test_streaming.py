@@ -17,8 +17,8 @@ from keyflow.streaming.runner import run_available, topic_stream
 SOURCE = "sf0.01"
 
 
-def _split(table: str, dest: str, parts: int, copies_last: int = 0) -> list[str]:
-    """Write ``table`` sorted by offset as ``parts`` files; returns the file names in order.
+def _split(table: str, parts: int, copies_last: int = 0) -> list[pa.Table]:
+    """``table`` sorted by offset, cut into ``parts`` consecutive chunks.
 
     The last ``copies_last`` rows of the first part are repeated in the last
     part, as a re-delivered batch would be.
@@ -29,8 +29,7 @@ def _split(table: str, dest: str, parts: int, copies_last: int = 0) -> list[str]
     chunks = [t.slice(bounds[i], bounds[i + 1] - bounds[i]) for i in range(parts)]
     if copies_last:
         chunks[-1] = pa.concat_tables([chunks[-1], chunks[0].slice(max(0, chunks[0].num_rows - copies_last))])
-    os.makedirs(dest, exist_ok=True)
-    return [c for c in chunks]
+    return chunks
 
 
 def _write(chunks, folder, start, stop):
@@ -48,7 +47,7 @@ def _two_runs(spark, work, table, parts, start_job, copies_last=0):
     """Run a job over the first half of the files, stop, add the rest, run again."""
     base = str(work / "topics")
     folder = os.path.join(base, f"{table}.parquet")
-    chunks = _split(table, folder, parts, copies_last)
+    chunks = _split(table, parts, copies_last)
     _write(chunks, folder, 0, parts // 2)
     run_available(start_job(topic_stream(spark, base, table, max_files_per_trigger=1)))
     _write(chunks, folder, parts // 2, parts)
@@ -122,7 +121,7 @@ def test_enrichment_stream_equals_batch_for_in_order_input(spark, work):
     assert not problem, problem
 
 
-def _notes_topics(spark, base, order_rows, paid_rows, batch):
+def _notes_topics(spark, base, order_rows, paid_rows):
     for name, rows in (("order_notes", order_rows), ("paid_notes", paid_rows)):
         folder = os.path.join(base, f"{name}.parquet")
         topic(spark, rows).coalesce(1).write.mode("append").parquet(folder)
@@ -136,7 +135,7 @@ def test_note_pairs_drop_records_later_than_the_grace(spark, work):
     ck, out = str(work / "ck"), str(work / "out")
     batches = [0, 1_000_000, 2_000_000, 1_000]
     for i, ms in enumerate(batches):
-        _notes_topics(spark, base, [('"u"', order % i, 0, i, ms)], [('"u"', paid % i, 0, i, ms + 500)], i)
+        _notes_topics(spark, base, [('"u"', order % i, 0, i, ms)], [('"u"', paid % i, 0, i, ms + 500)])
         run_available(
             jobs.order_payment_pairs_job(
                 topic_stream(spark, base, "order_notes"), topic_stream(spark, base, "paid_notes"), ck, out, grace="60 seconds"
@@ -144,3 +143,31 @@ def test_note_pairs_drop_records_later_than_the_grace(spark, work):
         )
     lines = sorted(r["line"] for r in spark.read.parquet(out).collect())
     assert lines == ["o0 : p0", "o1 : p1", "o2 : p2"]
+
+
+def test_running_product_state_and_quarantine_stream(spark, work):
+    base = scale_dir(SOURCE)
+    ck, out = str(work / "ck"), str(work / "out")
+    run_available(jobs.running_product_job(topic_stream(spark, base, "factor_inputs"), ck, out))
+    problem = diff(jobs.running_product_state(spark, ck), base, oracle_sql.RUNNING_PRODUCT_STATE_SQL)
+    assert not problem, problem
+    qck, qout = str(work / "qck"), str(work / "quarantine")
+    run_available(jobs.factor_quarantine_job(topic_stream(spark, base, "factor_inputs"), qck, qout))
+    problem = diff(spark.read.parquet(qout), base, oracle_sql.FACTOR_QUARANTINE_SQL)
+    assert not problem, problem
+
+
+def test_order_log_stream_writes_each_line_once_across_restarts(spark, work):
+    from keyflow.plans.lines import order_log_job, order_log_query
+
+    src = pq.read_table(os.path.join(scale_dir(SOURCE), "order_lines.parquet"))
+    folder, ck, out = str(work / "lines"), str(work / "ck"), str(work / "log")
+    half = src.num_rows // 2
+    _write([src.slice(0, half), src.slice(half)], folder, 0, 1)
+    run_available(order_log_job(spark, folder, ck, out, max_files_per_trigger=1))
+    run_available(order_log_job(spark, folder, ck, out, max_files_per_trigger=1))
+    _write([src.slice(0, half), src.slice(half)], folder, 1, 2)
+    run_available(order_log_job(spark, folder, ck, out, max_files_per_trigger=1))
+    written = sorted(r[0] for r in spark.read.text(out).collect())
+    expected = sorted(r["out"] for r in order_log_query(spark, scale_dir(SOURCE)).collect())
+    assert written == expected
