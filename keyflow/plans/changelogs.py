@@ -106,3 +106,16 @@ def profile_churn_query(spark: SparkSession, base: str) -> DataFrame:
         F.count_distinct("value").alias("distinct_profiles"),
         F.max_by(F.col("value").isNotNull(), "offset").alias("live"),
     )
+
+
+def profile_changes_per_day_query(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC day: profile changes, deletions and users touched, from the profile changelog."""
+    d = _versions(distinct_records(read_topic(spark, base, "profile_changes")), "profile_changes")
+    d = d.filter(F.col("user_key").isNotNull())
+    # UTC day number since the epoch, independent of the session time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_millis("ts") / F.lit(86_400_000)).cast("int"))
+    return d.groupBy(day.alias("day")).agg(
+        F.count("value").alias("changes"),
+        F.count(F.when(F.col("value").isNull(), F.lit(1))).alias("deletes"),
+        F.count_distinct("user_key").alias("users"),
+    )

@@ -513,3 +513,18 @@ LATE_RECORD_REPORT_SQL = " UNION ALL ".join(
         "profile_changes",
     ]
 )
+
+
+HOURLY_PAID_REVENUE_SQL = _PAID_ROWS + """
+SELECT date_trunc('hour', ts) AS hour, count(*) AS paid_rows,
+       count(DISTINCT (order_partition, order_offset)) AS orders,
+       sum(CASE WHEN NOT isnan(amount) THEN amount END) AS revenue
+FROM paid GROUP BY 1
+"""
+
+PROFILE_CHANGES_PER_DAY_SQL = f"""
+WITH v AS ({decoded('profile_changes')})
+SELECT CAST(ts AS DATE) AS day, count(text) AS changes, count(*) FILTER (WHERE text IS NULL) AS deletes,
+       count(DISTINCT key_text) AS users
+FROM v WHERE key_text IS NOT NULL GROUP BY 1
+"""

@@ -380,3 +380,19 @@ def payment_status_counts_query(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("payments"),
         F.count_distinct("order_key").alias("orders"),
     )
+
+
+def hourly_paid_revenue_query(spark: SparkSession, base: str) -> DataFrame:
+    """Paid-order emissions, distinct paid orders and non-NaN revenue per UTC hour of emission.
+
+    The hour is that of each emitted row's timestamp (the later of order and
+    payment), so the series follows the output topic as it is written.
+    """
+    paid = _paid_full(spark, base)
+    # Whole hours since the epoch, so the buckets do not depend on the session time zone.
+    hour = F.timestamp_millis(F.floor(F.unix_millis("ts") / F.lit(3_600_000)) * F.lit(3_600_000))
+    return paid.groupBy(hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("paid_rows"),
+        F.count_distinct("order_partition", "order_offset").alias("orders"),
+        F.sum(F.when(~F.isnan("amount"), F.col("amount"))).alias("revenue"),
+    )
