@@ -93,3 +93,19 @@ def order_log_job(spark: SparkSession, lines_path: str, checkpoint: str, out_pat
         .trigger(availableNow=True)
         .start(out_path)
     )
+
+
+def order_log_stream_query(spark: SparkSession, base: str) -> DataFrame:
+    """Run the streaming order log over the line files, then once more from the same
+    checkpoint (a restart with no new input), and return the logged lines.
+
+    Every line appears once: the restart finds nothing new to write.
+    """
+    from keyflow.session import fresh_location
+
+    root = fresh_location(spark, "order-log")
+    lines_path = f"{base.rstrip('/')}/order_lines.parque[t]"
+    for _ in range(2):
+        q = order_log_job(spark, lines_path, f"{root}/checkpoint", f"{root}/log")
+        q.awaitTermination()
+    return spark.read.text(f"{root}/log").select(F.col("value").alias("out"))

@@ -396,3 +396,13 @@ def hourly_paid_revenue_query(spark: SparkSession, base: str) -> DataFrame:
         F.count_distinct("order_partition", "order_offset").alias("orders"),
         F.sum(F.when(~F.isnan("amount"), F.col("amount"))).alias("revenue"),
     )
+
+
+def paid_order_topic_query(spark: SparkSession, base: str) -> DataFrame:
+    """Publish paid orders as JSON messages keyed by order id to a new topic folder, and read it back."""
+    from keyflow.session import fresh_location
+    from keyflow.sources.sinks import write_messages
+
+    path = fresh_location(spark, "paid-orders-topic")
+    write_messages(paid_order_messages(paid_orders_query(spark, base)), path)
+    return spark.read.parquet(path)

@@ -182,3 +182,18 @@ def test_enriched_messages_fed_back_add_no_rows(spark, tmp_path):
         read_topic(spark, base, t).write.parquet(str(folder / f"{t}.parquet"))
     again = enrich_events_query(spark, str(folder))
     assert again.count() == enriched.count()
+
+
+def test_paid_order_topic_round_trips(spark):
+    base = scale_dir("sf0.01")
+    topic_rows = orders.paid_order_topic_query(spark, base)
+    decoded = topic_rows.select(F.col("key").cast("string").alias("k"), decode_record(F.col("value").cast("string"), ORDER).alias("r"))
+    assert decoded.filter(F.col("r").isNull() | (F.col("k") != F.col("r.orderId"))).count() == 0
+    assert topic_rows.count() == orders.paid_orders_query(spark, base).count()
+
+
+def test_order_log_stream_equals_batch(spark):
+    base = scale_dir("sf0.01")
+    got = sorted(r[0] for r in lines.order_log_stream_query(spark, base).collect())
+    want = sorted(r[0] for r in lines.order_log_query(spark, base).select("out").collect())
+    assert got == want
