@@ -171,3 +171,43 @@ def test_order_log_stream_writes_each_line_once_across_restarts(spark, work):
     written = sorted(r[0] for r in spark.read.text(out).collect())
     expected = sorted(r["out"] for r in order_log_query(spark, scale_dir(SOURCE)).collect())
     assert written == expected
+
+
+def test_paid_orders_stream_resumes_without_lost_or_repeated_rows(spark, work):
+    import pyarrow.compute as pc
+
+    from keyflow.streaming.runner import folder_stream
+
+    base = str(work / "topics")
+    tables = ["user_orders", "profile_changes", "discount_changes", "payment_events"]
+    src = {t: pq.read_table(os.path.join(scale_dir(SOURCE), f"{t}.parquet")) for t in tables}
+    cut = pc.min_max(src["user_orders"]["timestamp"])
+    middle = cut["min"].value + (cut["max"].value - cut["min"].value) // 2
+    mid = pa.scalar(middle, type=src["user_orders"]["timestamp"].type)
+    halves = {
+        t: [tab.filter(pc.less(tab["timestamp"], mid)), tab.filter(pc.greater_equal(tab["timestamp"], mid))]
+        for t, tab in src.items()
+    }
+    ck1, ck2 = str(work / "ck1"), str(work / "ck2")
+    inter, out = str(work / "discounted"), str(work / "paid")
+    for half in (0, 1):
+        for t in tables:
+            if t == "discount_changes":
+                if half == 0:
+                    _write([src[t]], os.path.join(base, f"{t}.parquet"), 0, 1)
+                continue
+            _write(halves[t], os.path.join(base, f"{t}.parquet"), half, half + 1)
+        run_available(
+            pipelines.discounted_orders_job(
+                spark, topic_stream(spark, base, "user_orders"), topic_stream(spark, base, "profile_changes"),
+                base, ck1, inter,
+            )
+        )
+        run_available(
+            pipelines.paid_orders_job(
+                folder_stream(spark, inter, pipelines.DISCOUNTED_SCHEMA), topic_stream(spark, base, "payment_events"),
+                ck2, out, grace="24 hours",
+            )
+        )
+    problem = diff(spark.read.parquet(out), scale_dir(SOURCE), oracle_sql.PAID_ORDERS_SQL)
+    assert not problem, problem
