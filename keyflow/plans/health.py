@@ -33,12 +33,9 @@ OFFSET_BUCKET = 1 << 16
 
 def topic_health(raw: DataFrame, table: str) -> DataFrame:
     """rows, records, copies, null_keys, tombstones, undecodable for one archive."""
-    counted = raw.groupBy("partition", "offset").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.first("key").alias("key"),
-        F.first("value").alias("value"),
-        F.first("timestamp").alias("timestamp"),
-    )
+    # Copies are identical, so grouping on the whole record is grouping on its id;
+    # with only a count to keep, this stays a hash aggregation.
+    counted = raw.groupBy("key", "value", "partition", "offset", "timestamp").agg(F.count(F.lit(1)).alias("_n"))
     dec = decode_topic(counted, table, keep=["_n"])
     return dec.agg(
         F.sum("_n").alias("rows"),

@@ -25,7 +25,11 @@ from keyflow.schemas import TOPICS
 
 
 def decode_topic(
-    raw: DataFrame, table: str, raw_text: bool = False, keep: list[str] | None = None
+    raw: DataFrame,
+    table: str,
+    raw_text: bool = False,
+    keep: list[str] | None = None,
+    on_error: str = "null",
 ) -> DataFrame:
     """Raw archive rows as ``key_text, partition, offset, ts, tombstone, value, decoded``.
 
@@ -33,8 +37,12 @@ def decode_topic(
     topics) and null for tombstones and undecodable values; ``decoded`` tells
     the two apart from a real value. Copies are not removed here. With
     ``raw_text`` the value bytes as UTF-8 text are kept as ``raw_text``; columns
-    named in ``keep`` pass through unchanged.
+    named in ``keep`` pass through unchanged. With ``on_error="fail"`` the
+    job stops at the first non-null value that does not decode, naming its
+    record, instead of carrying a null value.
     """
+    if on_error not in ("null", "fail"):
+        raise ValueError(f"on_error must be 'null' or 'fail', not {on_error!r}")
     key_fmt, layout = TOPICS[table]
     extra = list(keep or [])
     base = ["partition", "offset", "ts", "tombstone"] + (["raw_text"] if raw_text else []) + extra
@@ -89,4 +97,9 @@ def decode_topic(
     # from being pushed below it, where they would repeat the whole decoding.
     rest = [c for c in out.columns if c not in ("key_text", "value")]
     fenced = out.select(*rest, F.inline(F.array(F.struct("key_text", "value"))))
-    return fenced.select("key_text", *rest, "value", F.col("value").isNotNull().alias("decoded"))
+    decoded = F.col("value").isNotNull()
+    if on_error == "fail":
+        bad = ~F.col("tombstone") & ~decoded
+        message = F.format_string("undecodable value in %s at partition %s offset %s", F.lit(table), "partition", "offset")
+        decoded = F.when(bad, F.raise_error(message)).otherwise(decoded)
+    return fenced.select("key_text", *rest, "value", decoded.alias("decoded"))

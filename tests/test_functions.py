@@ -131,3 +131,26 @@ def test_wrapped_multiply_matches_int32_arithmetic(spark):
     got = [r[0] for r in df.select(wrapped_multiply(F.col("a"), F.col("b"))).collect()]
     want = [((a * b + 2**31) % 2**32) - 2**31 for a, b in pairs]
     assert got == want
+
+
+def test_decode_can_fail_fast_on_bad_values(spark):
+    from conftest import topic
+    from keyflow.sources.decoded import decode_topic
+
+    good = topic(spark, [('"u"', '{"text":"hi"}', 0, 1, 0), ('"u"', None, 0, 2, 0)])
+    assert decode_topic(good, "activity_events", on_error="fail").filter("decoded").count() == 1
+    # Made-up broken value for the test.
+    bad = topic(spark, [('"u"', '{"text":', 0, 3, 0)])
+    with pytest.raises(Exception, match="undecodable value in activity_events at partition 0 offset 3"):
+        decode_topic(bad, "activity_events", on_error="fail").collect()
+
+
+def test_command_line_lists_and_runs_jobs(tmp_path, capsys):
+    import os
+
+    from keyflow.__main__ import find_job, main
+
+    assert main(["--list"]) == 0
+    assert "paid_orders" in capsys.readouterr().out.split()
+    assert find_job("paid_orders") is not None and find_job("no_such_job") is None
+    assert os.environ["TEST_DATA_DIR"]
