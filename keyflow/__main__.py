@@ -64,7 +64,7 @@ def main(argv: list[str] | None = None) -> int:
     fn = find_job(args.job)
     if fn is None:
         parser.error(f"unknown job {args.job!r}; see --list")
-    builder = SparkSession.builder.appName(f"keyflow-{args.job}")
+    builder = SparkSession.builder.appName(f"keyflow-{args.job}").config("spark.ui.enabled", "false")
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
