@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.json_codec import encode_record, nan_as_null
 from keyflow.operators.running import running_count
 from keyflow.plans.orders import order_rows
-from keyflow.plans.words import heavy_hitters
+from keyflow.operators.sketches import heavy_hitters
 from keyflow.sources.decoded import decode_topic
 from keyflow.sources.topics import RAW_COLUMNS, distinct_records, read_topic
 
@@ -24,6 +24,7 @@ OFFSET_BUCKET = 1 << 16
 QUANTILE_ACCURACY = 10_000
 DISTINCT_RSD = 0.005
 HEAVY_SHARE = 0.001
+HEAVY_ERROR = 0.0001
 
 
 def _orders(spark: SparkSession, base: str) -> DataFrame:
@@ -166,7 +167,8 @@ def approx_amount_quantiles_query(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_top_products_query(spark: SparkSession, base: str) -> DataFrame:
-    """Products making up at least a tenth of a percent of all list elements."""
+    """Products making up at least a tenth of a percent of all list elements, with
+    counts from mergeable Misra-Gries summaries (no per-product shuffle)."""
     o = _distinct_orders(spark, base)
     items = o.select(F.explode("products").alias("product"))
-    return heavy_hitters(items, "product", HEAVY_SHARE, "est_occurrences")
+    return heavy_hitters(items, "product", HEAVY_SHARE, HEAVY_ERROR, "est_occurrences")

@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.text import tokenize
 from keyflow.operators.running import running_count
+from keyflow.operators.sketches import heavy_hitters
 from keyflow.sources.decoded import decode_topic
 from keyflow.sources.topics import distinct_records, read_topic
 
 HOUR_MS = 3_600_000
 # Relative standard error of the distinct-word sketch: 2% is four of them.
 DISTINCT_RSD = 0.005
+# Heavy hitters: at least this share of all tokens, counted to within this share.
 HEAVY_SHARE = 0.001
+HEAVY_ERROR = 0.0001
 
 
 def chat_lines(raw_lines: DataFrame) -> DataFrame:
@@ -107,19 +110,9 @@ def approx_distinct_words_query(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def heavy_hitters(items: DataFrame, item: str, share: float, out: str) -> DataFrame:
-    """Items making up at least ``share`` of all rows of ``items``, with their counts.
-
-    Counts are partial-aggregated on every task before the shuffle; the total
-    is a scalar subquery, so no row of the data passes through the driver.
-    """
-    counts = items.groupBy(item).agg(F.count(F.lit(1)).alias(out))
-    total = items.select(F.count(F.lit(1))).scalar()
-    return counts.filter(F.col(out) >= total * F.lit(share))
-
-
 def approx_heavy_words_query(spark: SparkSession, base: str) -> DataFrame:
-    """Words making up at least a tenth of a percent of all tokens, with their counts."""
+    """Words making up at least a tenth of a percent of all tokens, with counts within
+    a hundredth of a percent of all tokens, from mergeable Misra-Gries summaries."""
     lines = _lines(spark, base)
     words = lines.select(F.explode(tokenize(F.col("text"))).alias("word"))
-    return heavy_hitters(words, "word", HEAVY_SHARE, "est_count")
+    return heavy_hitters(words, "word", HEAVY_SHARE, HEAVY_ERROR, "est_count")

@@ -160,3 +160,27 @@ def test_running_product_matches_brute_force_over_buckets_and_batches(spark):
     for k, *_ in rows:
         counts[k] += 1
     assert state == {k: (final[k], counts[k]) for k in final}
+
+
+def test_frequent_items_bounds_match_brute_force(spark):
+    from collections import Counter
+
+    from keyflow.operators.sketches import frequent_items
+
+    rnd = random.Random(2)
+    items = [("hot",)] * 3000 + [("warm",)] * 700 + [(f"w{rnd.randrange(4000)}",) for _ in range(20_000)]
+    rnd.shuffle(items)
+    df = spark.createDataFrame(items, "w string").repartition(7)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    try:
+        k = 50
+        got = {r["item"]: r["counter"] for r in frequent_items(df, "w", k).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    exact = Counter(w for (w,) in items)
+    n = len(items)
+    bound = n / (k + 1)
+    for w, c in exact.items():
+        est = got.get(w, 0)
+        assert est <= c and c - est <= bound
+    assert "hot" in got and "warm" in got
