@@ -33,9 +33,17 @@ def _split(table: str, parts: int, copies_last: int = 0) -> list[pa.Table]:
 
 
 def _write(chunks, folder, start, stop):
+    """Write chunks as files whose modification times rise with their number.
+
+    The file source takes new files oldest first; distinct times make that the
+    order the chunks were cut in.
+    """
     os.makedirs(folder, exist_ok=True)
     for i in range(start, stop):
-        pq.write_table(chunks[i], os.path.join(folder, f"part-{i:03d}.parquet"))
+        path = os.path.join(folder, f"part-{i:03d}.parquet")
+        pq.write_table(chunks[i], path)
+        stamp = 1_700_000_000 + i
+        os.utime(path, (stamp, stamp))
 
 
 @pytest.fixture
