@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from keyflow.operators.joins import as_of_join, broadcast_if_small, interval_anti_join, interval_join
 from keyflow.operators.tables import live_latest
+from keyflow.session import cut_lineage
 from keyflow.sources.decoded import decode_topic
 from keyflow.sources.topics import distinct_records, raw_key, read_topic
 
@@ -162,13 +163,24 @@ def match_paid(discounted: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def paid_orders_pipeline(
-    raw_orders: DataFrame, raw_profiles: DataFrame, raw_discounts: DataFrame, raw_payments: DataFrame
+    raw_orders: DataFrame,
+    raw_profiles: DataFrame,
+    raw_discounts: DataFrame,
+    raw_payments: DataFrame,
+    materialise_discounted: bool = False,
 ) -> DataFrame:
-    """The full paid-orders job over raw topic DataFrames (keeps ``profile`` for reports)."""
+    """The full paid-orders job over raw topic DataFrames (keeps ``profile`` for reports).
+
+    With ``materialise_discounted`` the discounted orders are saved under the
+    shared checkpoint folder before the payment join, so a lost executor in the
+    last stage does not recompute the decoding and as-of join.
+    """
     as_of = orders_as_of_profile(
         order_rows(raw_orders), profile_versions(raw_profiles), order_key_times(raw_orders)
     )
     discounted = apply_discount(with_profile(as_of), discount_table(raw_discounts))
+    if materialise_discounted:
+        discounted = cut_lineage(discounted)
     return match_paid(discounted, payment_rows(raw_payments))
 
 

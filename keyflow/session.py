@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for; callers building their own session apply them.
 RECOMMENDED_CONF = {
@@ -44,3 +44,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint root for one run of a job."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` under the shared checkpoint folder and return it with a short lineage.
+
+    Later stages then restart from the saved files instead of recomputing every
+    earlier shuffle when executors are lost.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

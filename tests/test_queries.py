@@ -197,3 +197,13 @@ def test_order_log_stream_equals_batch(spark):
     got = sorted(r[0] for r in lines.order_log_stream_query(spark, base).collect())
     want = sorted(r[0] for r in lines.order_log_query(spark, base).select("out").collect())
     assert got == want
+
+
+def test_materialised_pipeline_gives_the_same_rows(spark):
+    from keyflow.sources.topics import read_topic
+
+    base = scale_dir("sf0.01")
+    raw = [read_topic(spark, base, t) for t in ("user_orders", "profile_changes", "discount_changes", "payment_events")]
+    plain = orders.paid_orders_pipeline(*raw)
+    cut = orders.paid_orders_pipeline(*raw, materialise_discounted=True)
+    assert cut.exceptAll(plain).count() == 0 and plain.exceptAll(cut).count() == 0
