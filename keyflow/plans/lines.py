@@ -9,10 +9,11 @@ message.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions.json_codec import decode_record
+from keyflow.session import fresh_location
 from keyflow.schemas import ORDER_NOTE
 
 
@@ -22,16 +23,28 @@ def read_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """Plain text files as source_file, line_no, line (line numbers from 1 per file)."""
-    from pyspark.sql import Window
+    """Plain text files as source_file, line_no, line (line numbers from 1 per file).
 
+    A large file is read as several splits, possibly out of order. Each split
+    is numbered on its own (row order within a split is file order), and gets
+    as a carry the number of lines in the earlier splits of its file, from a
+    small per-split count; no file is ever numbered by a single task.
+    """
     lines = spark.read.text(path).select(
         F.input_file_name().alias("source_file"),
+        F.input_file_block_start().alias("_split"),
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("line"),
     )
-    w = Window.partitionBy("source_file").orderBy("_pos")
-    return lines.select("source_file", F.row_number().over(w).cast("long").alias("line_no"), "line")
+    per_split = lines.groupBy("source_file", "_split").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("source_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_split.select("source_file", "_split", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_carry"))
+    in_split = Window.partitionBy("source_file", "_split").orderBy("_pos")
+    return lines.join(carry, ["source_file", "_split"]).select(
+        "source_file",
+        (F.col("_carry") + F.row_number().over(in_split)).cast("long").alias("line_no"),
+        "line",
+    )
 
 
 def keyed_messages(lines: DataFrame) -> DataFrame:
@@ -101,8 +114,6 @@ def order_log_stream_query(spark: SparkSession, base: str) -> DataFrame:
 
     Every line appears once: the restart finds nothing new to write.
     """
-    from keyflow.session import fresh_location
-
     root = fresh_location(spark, "order-log")
     lines_path = f"{base.rstrip('/')}/order_lines.parque[t]"
     for _ in range(2):

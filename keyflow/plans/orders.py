@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 from keyflow.operators.joins import as_of_join, broadcast_if_small, interval_anti_join, interval_join
 from keyflow.operators.tables import live_latest
-from keyflow.session import cut_lineage
+from keyflow.functions.json_codec import encode_record, nan_as_null
+from keyflow.session import cut_lineage, fresh_location
 from keyflow.sources.decoded import decode_topic
+from keyflow.sources.sinks import write_messages
 from keyflow.sources.topics import distinct_records, raw_key, read_topic
 
 PAYMENT_WINDOW_MS = 300_000
@@ -199,8 +201,6 @@ PAID_ORDER_COLUMNS = [
 
 def paid_order_messages(paid: DataFrame) -> DataFrame:
     """Paid orders as topic messages: key = order id, value = compact JSON order."""
-    from keyflow.functions.json_codec import encode_record, nan_as_null
-
     value = encode_record(
         [
             ("orderId", F.col("order_id")),
@@ -412,9 +412,6 @@ def hourly_paid_revenue_query(spark: SparkSession, base: str) -> DataFrame:
 
 def paid_order_topic_query(spark: SparkSession, base: str) -> DataFrame:
     """Publish paid orders as JSON messages keyed by order id to a new topic folder, and read it back."""
-    from keyflow.session import fresh_location
-    from keyflow.sources.sinks import write_messages
-
     path = fresh_location(spark, "paid-orders-topic")
     write_messages(paid_order_messages(paid_orders_query(spark, base)), path)
     return spark.read.parquet(path)
