@@ -20,6 +20,7 @@ def _decode(spark, texts, layout):
 
 
 def test_member_records_decode_by_field_rules(spark):
+    # Made-up member values for the test, the last ten broken on purpose.
     texts = [
         '{"userId":"1","name":"alex","age":25}',
         '{"userId":"1","name":"alex","age":25.0,"extra":true}',
@@ -42,6 +43,7 @@ def test_member_records_decode_by_field_rules(spark):
 
 
 def test_order_amount_and_products_rules(spark):
+    # Made-up order values for the test; from the fourth on they are broken on purpose.
     texts = [
         '{"orderId":"o","userId":"u","products":[],"amount":10}',
         '{"orderId":"o","userId":"u","products":["x","x"],"amount":"12.5"}',
@@ -62,6 +64,7 @@ def test_order_amount_and_products_rules(spark):
 
 
 def test_json_string_values(spark):
+    # Made-up values for the test.
     df = spark.createDataFrame(
         [(0, '"hello"'), (1, ' "a\\u00e9b" '), (2, "hello"), (3, "123"), (4, '"a" b'), (5, None), (6, '""')],
         "i int, s string",
@@ -71,6 +74,7 @@ def test_json_string_values(spark):
 
 
 def test_encode_round_trips_through_decode(spark):
+    # Made-up orders for the test.
     df = spark.createDataFrame(
         [("o1", "u1", ["a", 'q"uote', "a"], 12.5), ("o2", "u2", [], float("nan")), ("oé", "u", ["ü"], -1e300)],
         "orderId string, userId string, products array<string>, amount double",

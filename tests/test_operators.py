@@ -18,6 +18,7 @@ def _wrap(x: int) -> int:
 
 
 def test_latest_value_wins_by_offset_and_tombstones_delete(spark):
+    # Made-up changelog for the test.
     rows = [("a", "1", 0, 1, 50), ("a", "2", 0, 2, 10), ("b", "1", 0, 3, 0), ("b", None, 0, 4, 0), (None, "x", 0, 5, 0)]
     df = topic(spark, rows).select(F.col("key").cast("string").alias("k"), "offset", F.col("value").cast("string").alias("v"))
     got = {r["k"]: r["v"] for r in live_latest(df, "k", "v").collect()}
