@@ -46,13 +46,19 @@ def wrap_document(text: Column | str) -> Column:
     )
 
 
+def is_whole_document(wrapped: Column) -> Column:
+    """Whether the wrapping array holds exactly the document and the sentinel."""
+    # Reading single elements avoids copying the whole array out of the variant.
+    return F.coalesce(
+        (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL))
+        & F.try_variant_get(wrapped, "$[2]", "variant").isNull(),
+        F.lit(False),
+    )
+
+
 def unwrap_document(wrapped: Column) -> Column:
     """Second step: the document, when the array holds exactly it and the sentinel."""
-    # Reading single elements avoids copying the whole array out of the variant.
-    whole = (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL)) & F.try_variant_get(
-        wrapped, "$[2]", "variant"
-    ).isNull()
-    return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
+    return F.when(is_whole_document(wrapped), F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def parse_document(text: Column | str) -> Column:
@@ -130,9 +136,13 @@ _FIELD_READERS = {
 }
 
 
-def field_variant(doc: Column, name: str) -> Column:
-    """The variant of field ``name`` of a parsed object (null when absent)."""
-    return F.try_variant_get(doc, f"$.{name}", "variant")
+def field_variant(doc: Column, name: str, prefix: str = "$") -> Column:
+    """The variant of field ``name`` of a parsed object (null when absent).
+
+    ``prefix`` is the path of the object inside ``doc``; ``"$[0]"`` reads a field
+    of the document inside a wrapping array without copying the document out.
+    """
+    return F.try_variant_get(doc, f"{prefix}.{name}", "variant")
 
 
 def field_check(sub: Column, t: Column, kind: str) -> tuple[Column, Column]:

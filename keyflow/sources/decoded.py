@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.json_codec import (
     field_check,
     field_variant,
+    is_whole_document,
     record_from_checks,
     string_from_document,
     unwrap_document,
@@ -67,22 +68,27 @@ def decode_topic(
         out = df.select(*cols, F.col("_val").alias("value"))
     else:
         df = df.select(*cols, wrap_document(F.col("_val")).alias("_vw"))
-        df = df.select(*cols, unwrap_document(F.col("_vw")).alias("_doc"))
         if layout == "json-string":
+            df = df.select(*cols, unwrap_document(F.col("_vw")).alias("_doc"))
             out = df.select(*cols, string_from_document(F.col("_doc")).alias("value"))
         else:
+            # Fields are read from the document inside the wrapping array, so the
+            # document itself is never copied out.
             df = df.select(
                 *cols,
-                *[field_variant(F.col("_doc"), n).alias(f"_f{i}") for i, (n, _) in enumerate(layout)],
+                is_whole_document(F.col("_vw")).alias("_whole"),
+                *[field_variant(F.col("_vw"), n, "$[0]").alias(f"_f{i}") for i, (n, _) in enumerate(layout)],
             )
             df = df.select(
                 *cols,
+                "_whole",
                 *[F.col(f"_f{i}") for i in range(len(layout))],
                 *[variant_type(F.col(f"_f{i}")).alias(f"_t{i}") for i in range(len(layout))],
             )
             checks = [field_check(F.col(f"_f{i}"), F.col(f"_t{i}"), k) for i, (_, k) in enumerate(layout)]
             df = df.select(
                 *cols,
+                "_whole",
                 *[ok.alias(f"_ok{i}") for i, (ok, _) in enumerate(checks)],
                 *[v.alias(f"_v{i}") for i, (_, v) in enumerate(checks)],
             )
@@ -90,7 +96,9 @@ def decode_topic(
             out = df.select(
                 *cols,
                 record_from_checks(
-                    [F.col(f"_ok{i}") for i in range(n)], [F.col(f"_v{i}") for i in range(n)], layout
+                    [F.col("_whole")] + [F.col(f"_ok{i}") for i in range(n)],
+                    [F.col(f"_v{i}") for i in range(n)],
+                    layout,
                 ).alias("value"),
             )
     # Ending with a one-row generator keeps later filters on key_text or value
