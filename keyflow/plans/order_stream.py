@@ -62,13 +62,19 @@ def write_deduplicated(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def _distinct_orders(spark: SparkSession, base: str) -> DataFrame:
-    return order_rows(distinct_records(_orders(spark, base)))
+def _distinct_orders(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """Decodable orders once per record, with only ``columns`` plus the record id.
+
+    Copies decode identically, so they are removed after decoding and
+    projecting: the shuffle carries just the columns the job reads.
+    """
+    cols = list(columns) or ["user_key", "order_id", "user_id", "products", "amount", "ts"]
+    return order_rows(_orders(spark, base)).select(*cols, "partition", "offset").distinct()
 
 
 def expensive_orders_query(spark: SparkSession, base: str) -> DataFrame:
     """Orders with amount strictly above 1000 (1000 itself and NaN excluded)."""
-    o = _distinct_orders(spark, base)
+    o = _distinct_orders(spark, base, "user_key", "order_id", "amount")
     return o.filter((F.col("amount") > 1000) & ~F.isnan("amount")).select(
         "user_key", "order_id", "amount", "partition", "offset"
     )
@@ -76,12 +82,12 @@ def expensive_orders_query(spark: SparkSession, base: str) -> DataFrame:
 
 def order_product_lists_query(spark: SparkSession, base: str) -> DataFrame:
     """Each order replaced by its product list, under the user key."""
-    return _distinct_orders(spark, base).select("user_key", "products", "partition", "offset")
+    return _distinct_orders(spark, base, "user_key", "products").select("user_key", "products", "partition", "offset")
 
 
 def order_products_query(spark: SparkSession, base: str) -> DataFrame:
     """One row per product of each order, repeats kept, with its position."""
-    o = _distinct_orders(spark, base)
+    o = _distinct_orders(spark, base, "user_key", "products")
     return o.select(
         "user_key", "partition", "offset", F.posexplode("products").alias("position", "product")
     ).select("user_key", "product", F.col("position").cast("int").alias("position"), "partition", "offset")
@@ -89,7 +95,7 @@ def order_products_query(spark: SparkSession, base: str) -> DataFrame:
 
 def orders_by_order_id_query(spark: SparkSession, base: str) -> DataFrame:
     """The order stream re-keyed by the order id inside each order."""
-    o = _distinct_orders(spark, base)
+    o = _distinct_orders(spark, base, "order_id", "user_key", "amount", "ts")
     return o.select(
         F.col("order_id").alias("order_key"), "user_key", "amount", "ts", "partition", "offset"
     )
@@ -101,7 +107,7 @@ def product_counts_query(spark: SparkSession, base: str) -> DataFrame:
     Two-level aggregation: per (order, product) first, then per product, each
     with map-side partial aggregation.
     """
-    o = _distinct_orders(spark, base)
+    o = _distinct_orders(spark, base, "products")
     per_order = (
         o.select("partition", "offset", F.explode("products").alias("product"))
         .groupBy("partition", "offset", "product")
@@ -114,13 +120,13 @@ def product_counts_query(spark: SparkSession, base: str) -> DataFrame:
 
 def user_order_counts_query(spark: SparkSession, base: str) -> DataFrame:
     """Decodable order records per non-null user key."""
-    o = _distinct_orders(spark, base).filter(F.col("user_key").isNotNull())
+    o = _distinct_orders(spark, base, "user_key").filter(F.col("user_key").isNotNull())
     return o.groupBy("user_key").agg(F.count(F.lit(1)).alias("orders"))
 
 
 def running_order_counts_query(spark: SparkSession, base: str) -> DataFrame:
     """For every keyed order, its user's order count so far in offset order."""
-    o = _distinct_orders(spark, base).filter(F.col("user_key").isNotNull())
+    o = _distinct_orders(spark, base, "user_key").filter(F.col("user_key").isNotNull())
     bucket = F.floor(F.col("offset") / F.lit(OFFSET_BUCKET)).cast("long")
     counted = running_count(
         o.select("user_key", "partition", "offset"),
@@ -161,7 +167,7 @@ def approx_distinct_buyers_query(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_amount_quantiles_query(spark: SparkSession, base: str) -> DataFrame:
     """Median and 99th percentile of order amounts (NaN excluded) from a mergeable sketch."""
-    o = _distinct_orders(spark, base).filter(~F.isnan("amount"))
+    o = _distinct_orders(spark, base, "amount").filter(~F.isnan("amount"))
     q = F.percentile_approx("amount", [0.5, 0.99], QUANTILE_ACCURACY)
     return o.agg(q.alias("_q")).select(F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p99"))
 
@@ -169,6 +175,6 @@ def approx_amount_quantiles_query(spark: SparkSession, base: str) -> DataFrame:
 def approx_top_products_query(spark: SparkSession, base: str) -> DataFrame:
     """Products making up at least a tenth of a percent of all list elements, with
     counts from mergeable Misra-Gries summaries (no per-product shuffle)."""
-    o = _distinct_orders(spark, base)
+    o = _distinct_orders(spark, base, "products")
     items = o.select(F.explode("products").alias("product"))
     return heavy_hitters(items, "product", HEAVY_SHARE, HEAVY_ERROR, "est_occurrences")

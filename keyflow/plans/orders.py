@@ -25,7 +25,7 @@ from keyflow.functions.json_codec import encode_record, nan_as_null
 from keyflow.session import cut_lineage, fresh_location
 from keyflow.sources.decoded import decode_topic
 from keyflow.sources.sinks import write_messages
-from keyflow.sources.topics import distinct_records, raw_key, read_topic
+from keyflow.sources.topics import raw_key, read_topic
 
 PAYMENT_WINDOW_MS = 300_000
 PAID = "PAID"
@@ -70,15 +70,20 @@ def discount_table(raw_discounts: DataFrame) -> DataFrame:
 
 
 def payment_rows(raw_payments: DataFrame) -> DataFrame:
-    """Distinct decodable payments: order_key (key text, null kept), status, ts, record id."""
-    d = decode_topic(distinct_records(raw_payments), "payment_events").filter("decoded")
+    """Distinct decodable payments: order_key (key text, null kept), status, ts, record id.
+
+    Copies decode identically, so they are removed after decoding, on these five
+    small columns; filters on them (such as the PAID test) are applied before
+    that shuffle.
+    """
+    d = decode_topic(raw_payments, "payment_events").filter("decoded")
     return d.select(
         F.col("key_text").alias("order_key"),
         F.col("value.status").alias("status"),
         "ts",
         "partition",
         "offset",
-    )
+    ).distinct()
 
 
 # -- pipeline stages --------------------------------------------------------
@@ -315,7 +320,7 @@ def negative_amount_orders_query(spark: SparkSession, base: str) -> DataFrame:
 def order_payment_matches_query(spark: SparkSession, base: str) -> DataFrame:
     """Every order-payment pair within five minutes either side, whatever the status."""
     o, pay = _read(spark, base, "user_orders", "payment_events")
-    orders = distinct_records(o)
+    orders = order_rows(o).select("order_id", "ts", "partition", "offset").distinct()
     payments = payment_rows(pay).filter(F.col("order_key").isNotNull()).select(
         "order_key",
         "status",
@@ -323,7 +328,7 @@ def order_payment_matches_query(spark: SparkSession, base: str) -> DataFrame:
         F.col("partition").alias("payment_partition"),
         F.col("offset").alias("payment_offset"),
     )
-    pairs = interval_join(order_rows(orders), payments, "order_id", "order_key", "ts", "payment_ts", PAYMENT_WINDOW_MS)
+    pairs = interval_join(orders, payments, "order_id", "order_key", "ts", "payment_ts", PAYMENT_WINDOW_MS)
     return pairs.select(
         "order_id",
         "status",
@@ -339,7 +344,7 @@ def order_payment_matches_query(spark: SparkSession, base: str) -> DataFrame:
 def unpaid_orders_query(spark: SparkSession, base: str) -> DataFrame:
     """Orders with no PAID payment within five minutes either side."""
     o, pay = _read(spark, base, "user_orders", "payment_events")
-    orders = order_rows(distinct_records(o))
+    orders = order_rows(o).select("order_id", "user_key", "amount", "ts", "partition", "offset").distinct()
     paid = payment_rows(pay).filter(F.col("status") == PAID).select("order_key", F.col("ts").alias("payment_ts"))
     # Orders with a null order id can never be paid; the anti join drops null keys.
     keyed = interval_anti_join(orders, paid, "order_id", "order_key", "ts", "payment_ts", PAYMENT_WINDOW_MS)
@@ -350,7 +355,7 @@ def unpaid_orders_query(spark: SparkSession, base: str) -> DataFrame:
 def order_payment_latency_query(spark: SparkSession, base: str) -> DataFrame:
     """For each order paid in the window: earliest PAID payment, its gap and the count."""
     o, pay = _read(spark, base, "user_orders", "payment_events")
-    orders = order_rows(distinct_records(o))
+    orders = order_rows(o).select("order_id", "ts", "partition", "offset").distinct()
     paid = payment_rows(pay).filter(F.col("status") == PAID).select(
         "order_key", F.col("ts").alias("payment_ts")
     )
