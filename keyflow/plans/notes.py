@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from keyflow.operators.joins import as_of_join, interval_anti_join, interval_join
 from keyflow.sources.decoded import decode_topic
-from keyflow.sources.topics import distinct_records, json_key, read_topic
+from keyflow.sources.topics import json_key, read_topic
 
 PAIR_WINDOW_MS = 10_000
 
@@ -87,15 +87,18 @@ def pair_notes(notes: DataFrame, paid: DataFrame) -> DataFrame:
 
 
 def order_payment_pairs_query(spark: SparkSession, base: str) -> DataFrame:
-    """Order and paid notes of the same user within ten seconds of each other."""
-    notes = order_note_rows(distinct_records(read_topic(spark, base, "order_notes")))
-    paid = paid_note_rows(distinct_records(read_topic(spark, base, "paid_notes")))
+    """Order and paid notes of the same user within ten seconds of each other.
+
+    Copies are removed after decoding, on the few columns the pairing reads.
+    """
+    notes = order_note_rows(read_topic(spark, base, "order_notes")).drop("text").distinct()
+    paid = paid_note_rows(read_topic(spark, base, "paid_notes")).distinct()
     return pair_notes(notes, paid)
 
 
 def unpaired_order_notes_query(spark: SparkSession, base: str) -> DataFrame:
     """Keyed order notes with no paid note of the same user within ten seconds."""
-    notes = order_note_rows(distinct_records(read_topic(spark, base, "order_notes")))
+    notes = order_note_rows(read_topic(spark, base, "order_notes")).drop("text").distinct()
     paid = paid_note_rows(read_topic(spark, base, "paid_notes"))
     lonely = interval_anti_join(notes, paid, "user_key", "paid_key", "ts", "paid_ts", PAIR_WINDOW_MS)
     return lonely.select("user_key", "order_id", "ts", "partition", "offset")
