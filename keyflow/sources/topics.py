@@ -30,9 +30,21 @@ def topic_path(base_dir: str, table: str) -> str:
     return f"{base_dir.rstrip('/')}/{table}.parquet"
 
 
-def read_topic(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
-    """A topic archive as a batch DataFrame with the raw topic schema."""
-    return spark.read.schema(RAW_SCHEMA).parquet(topic_path(base_dir, table))
+def read_topic(spark: SparkSession, base_dir: str, table: str, min_partitions: int | None = None) -> DataFrame:
+    """A topic archive as a batch DataFrame with the raw topic schema.
+
+    Decoding is CPU-heavy and runs in the scan's tasks. When the archive yields
+    fewer scan partitions than ``min_partitions`` (default: the session's
+    parallelism), for example one large file written as a single row group, its
+    rows are spread by record id first. Copies of a record stay together, so a
+    later de-duplication needs no shuffle of its own. Archives of many files are
+    read as they are.
+    """
+    df = spark.read.schema(RAW_SCHEMA).parquet(topic_path(base_dir, table))
+    target = min_partitions if min_partitions is not None else spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        df = df.repartition(target, *RECORD_ID)
+    return df
 
 
 def read_topic_stream(
