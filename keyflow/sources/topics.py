@@ -41,8 +41,13 @@ def read_topic(spark: SparkSession, base_dir: str, table: str, min_partitions: i
     read as they are.
     """
     df = spark.read.schema(RAW_SCHEMA).parquet(topic_path(base_dir, table))
-    target = min_partitions if min_partitions is not None else spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = min_partitions if min_partitions is not None else spark.sparkContext.defaultParallelism
+        scan_partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) read the archive as it is.
+        return df
+    if scan_partitions < target:
         df = df.repartition(target, *RECORD_ID)
     return df
 
