@@ -58,13 +58,25 @@ def _words(raw_lines: DataFrame) -> DataFrame:
 
 def update_lines(updates: DataFrame) -> DataFrame:
     """One printable line per count update: K: '<word>'. V: '<count>'."""
-    return updates.select(F.format_string("K: '%s'. V: '%s'", F.col("word"), F.col("count")).alias("line"))
+    return updates.select(F.format_string("K: '%s'. V: '%s'", F.col("word"), F.col("count")).alias("value"))
 
 
-def word_count_job(raw_lines: DataFrame, checkpoint: str, updates_path: str) -> StreamingQuery:
-    """Count words continuously; each micro-batch's changed counts go to ``updates_path``."""
+def word_count_job(
+    raw_lines: DataFrame, checkpoint: str, updates_path: str, lines_path: str | None = None
+) -> StreamingQuery:
+    """Count words continuously; each micro-batch's changed counts go to ``updates_path``
+    and, with ``lines_path``, one printable line per changed count to that text folder.
+    """
     counts = _words(raw_lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    return start(counts, checkpoint, "update", sink=append_batches(updates_path))
+    if lines_path is None:
+        return start(counts, checkpoint, "update", sink=append_batches(updates_path))
+    write_rows = append_batches(updates_path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_rows(batch, batch_id)
+        update_lines(batch).write.mode("overwrite").text(f"{lines_path.rstrip('/')}/batch={batch_id}")
+
+    return start(counts, checkpoint, "update", sink=write)
 
 
 def word_counts_state(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -75,7 +87,11 @@ def word_counts_state(spark: SparkSession, checkpoint: str) -> DataFrame:
 def word_count_stream_query(spark: SparkSession, base: str) -> DataFrame:
     """Word counts kept as streaming state, read back as a table after the input is drained."""
     root = fresh_location(spark, "word-count")
-    run_available(word_count_job(topic_stream(spark, base, "text_lines"), f"{root}/checkpoint", f"{root}/updates"))
+    run_available(
+        word_count_job(
+            topic_stream(spark, base, "text_lines"), f"{root}/checkpoint", f"{root}/updates", f"{root}/lines"
+        )
+    )
     return word_counts_state(spark, f"{root}/checkpoint")
 
 

@@ -219,3 +219,17 @@ def test_paid_orders_stream_resumes_without_lost_or_repeated_rows(spark, work):
         )
     problem = diff(spark.read.parquet(out), scale_dir(SOURCE), oracle_sql.PAID_ORDERS_SQL)
     assert not problem, problem
+
+
+def test_word_count_stream_prints_one_line_per_update(spark, work):
+    ck, upd, lines = str(work / "ck"), str(work / "updates"), str(work / "lines")
+    _two_runs(spark, work, "text_lines", 2, lambda s: jobs.word_count_job(s, ck, upd, lines))
+    import re
+
+    updates = spark.read.parquet(upd)
+    printed = spark.read.text(lines)
+    # Words keep newlines inside them, so one printed update can span several text lines.
+    physical = sum(len(re.split(r"\r\n|\r|\n", f"K: '{r['word']}'. V: '{r['count']}'")) for r in updates.collect())
+    assert printed.count() == physical
+    sample = updates.filter(~updates.word.rlike("[\r\n]")).first()
+    assert printed.filter(printed.value == f"K: '{sample['word']}'. V: '{sample['count']}'").count() >= 1
