@@ -132,14 +132,16 @@ def _state_type(table: DataFrame, state: str) -> str:
     return table.schema[state].dataType.simpleString()
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged.
+def broadcast_if_small(df: DataFrame, max_rows: int, max_bytes: int = 64 << 20) -> tuple[DataFrame, bool]:
+    """``broadcast(df)`` when it holds at most ``max_rows`` rows and about ``max_bytes``
+    bytes (measured as its rows' JSON text), else ``df`` unchanged.
 
-    The count runs one small job over ``df``; ``limit`` keeps it from counting
-    past the bound.
+    The check runs one small job over ``df``; ``limit`` keeps it from reading
+    past the row bound.
     """
-    n = df.limit(max_rows + 1).count()
-    if n <= max_rows:
+    row_text = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
+    n, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(row_text)).first()
+    if n <= max_rows and (size or 0) <= max_bytes:
         return F.broadcast(df), True
     return df, False
 

@@ -185,3 +185,12 @@ def test_frequent_items_bounds_match_brute_force(spark):
         est = got.get(w, 0)
         assert est <= c and c - est <= bound
     assert "hot" in got and "warm" in got
+
+
+def test_broadcast_only_below_both_bounds(spark):
+    from keyflow.operators.joins import broadcast_if_small
+
+    df = spark.createDataFrame([(str(i), float(i)) for i in range(50)], "k string, v double")
+    assert broadcast_if_small(df, 100)[1]
+    assert not broadcast_if_small(df, 10)[1]
+    assert not broadcast_if_small(df, 100, max_bytes=100)[1]
