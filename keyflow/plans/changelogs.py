@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.operators.tables import compact, latest_by_key
+from keyflow.operators.tables import compact, latest_by_key, snapshot_as_of
 from keyflow.sources.decoded import decode_topic
 from keyflow.sources.topics import distinct_records, read_topic
 
@@ -61,8 +61,7 @@ def latest_persons_query(spark: SparkSession, base: str) -> DataFrame:
 def members_as_of_query(spark: SparkSession, base: str, at: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The member table as it stood at time ``at``: changes after it are ignored."""
     v = _versions(read_topic(spark, base, "member_changes"), "member_changes")
-    v = v.filter(F.col("ts") <= F.lit(at))
-    m = _latest_records(v, ["userId", "name", "age"])
+    m = _latest_records(snapshot_as_of(v, "ts", F.lit(at)), ["userId", "name", "age"])
     return m.select("user_key", F.col("userId").alias("user_id"), "name", "age", "offset")
 
 

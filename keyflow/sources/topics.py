@@ -52,19 +52,6 @@ def read_topic(spark: SparkSession, base_dir: str, table: str, min_partitions: i
     return df
 
 
-def read_topic_stream(
-    spark: SparkSession,
-    base_dir: str,
-    table: str,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """A topic archive folder read as a stream of new files."""
-    reader = spark.readStream.schema(RAW_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(topic_path(base_dir, table))
-
-
 def read_kafka(spark: SparkSession, servers: str, topic: str, streaming: bool = True) -> DataFrame:
     """A broker topic with the same raw columns (needs the Kafka connector)."""
     reader = spark.readStream if streaming else spark.read
