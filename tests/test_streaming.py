@@ -233,3 +233,17 @@ def test_word_count_stream_prints_one_line_per_update(spark, work):
     assert printed.count() == physical
     sample = updates.filter(~updates.word.rlike("[\r\n]")).first()
     assert printed.filter(printed.value == f"K: '{sample['word']}'. V: '{sample['count']}'").count() >= 1
+
+
+def test_order_descriptions_stream_equals_batch_for_in_order_input(spark):
+    problem = diff(
+        pipelines.order_descriptions_stream_query(spark, scale_dir(SOURCE)), scale_dir(SOURCE), oracle_sql.ORDER_DESCRIPTIONS_SQL
+    )
+    assert not problem, problem
+
+
+def test_paid_orders_with_live_discounts_equals_batch_when_discounts_do_not_change(spark):
+    problem = diff(
+        pipelines.paid_orders_live_discounts_query(spark, scale_dir(SOURCE)), scale_dir(SOURCE), oracle_sql.PAID_ORDERS_SQL
+    )
+    assert not problem, problem
