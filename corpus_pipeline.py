@@ -37,8 +37,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFr
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Replace secrets in the texts by a placeholder; all documents stay."""
-    return redact_secrets(docs, fresh_location(spark, "secret-ledger"))
+    """Replace secrets in the texts by a placeholder and count the characters anew; all documents stay."""
+    redacted = redact_secrets(docs, fresh_location(spark, "secret-ledger"))
+    return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
