@@ -9,7 +9,6 @@ to the few places where whole windows need comparing.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,15 +16,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm.texts import map_texts, read_table
+from keyflow.llm.texts import map_texts, read_table, saved
 from keyflow.llm.windows import window_hashes, word_hashes
-from keyflow.session import fresh_location
 
 WINDOW = 50
 PERIOD = 31
 #: Differences of these residues give each nonzero residue modulo 31 exactly once.
 COVER = (1, 5, 11, 24, 25, 27)
 
+#: Hashes of shared anchors are broadcast up to this many, and joined by shuffling beyond.
+MAX_BROADCAST_ROWS = 4_000_000
+
 
 def cover_positions(n: int) -> np.ndarray:
     """The positions below ``n`` whose residue is in the cover."""
@@ -34,20 +35,16 @@ def cover_positions(n: int) -> np.ndarray:
 
 
 def _anchors(window: int):
-    """For each text: number of words, 128-bit digest of the word sequence, anchor positions and hashes."""
+    """The positions and hashes of each text's anchors; none if it is shorter than a window."""
     width = window - PERIOD + 1
 
     def compute(texts: list[str | None]) -> list[tuple]:
         rows = []
         for text in texts:
             words = (text or "").encode().split()
-            digest = hashlib.sha256(b" ".join(words)).digest()[:16]
-            if len(words) < window:
-                rows.append((len(words), digest, [], []))
-                continue
-            hashes = window_hashes(word_hashes(words)[:1], width)[0]
+            hashes = window_hashes(word_hashes(words)[:1], width)[0] if len(words) >= window else np.empty(0, np.uint64)
             at = cover_positions(len(hashes))
-            rows.append((len(words), digest, at, hashes[at].view(np.int64)))
+            rows.append((at, hashes[at].view(np.int64)))
         return rows
 
     return compute
@@ -99,26 +96,26 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     """
     if window < PERIOD:
         raise ValueError(f"a window needs at least {PERIOD} words")
-    spark = docs.sparkSession
     docs = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-    outputs = {"n_words": "bigint", "digest": "binary", "at": "array<bigint>", "hash": "array<bigint>"}
-    scanned = map_texts(docs.where("doc_id is not null"), "text", outputs, _anchors(window)).where(F.col("n_words") >= window)
+    known = docs.where("doc_id is not null")
 
     # Whole copies are settled by their digest, so only the first of each takes part below.
-    first = scanned.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    copies_at = fresh_location(spark, "copies")
-    scanned.select("doc_id", "digest").join(first, "digest").where("doc_id > first").select("doc_id").distinct().write.parquet(copies_at)
-    copies = spark.read.parquet(copies_at)
-
-    points = scanned.select("doc_id", F.xxhash64("digest").alias("sequence"), F.explode(F.arrays_zip("at", "hash")).alias("p"))
-    points = points.select("doc_id", "sequence", F.col("p.at").cast("int").alias("at"), F.col("p.hash").alias("hash"))
-    shared = points.groupBy("hash").agg(F.min("sequence").alias("a"), F.max("sequence").alias("b")).where("a <> b").select("hash")
+    digests = known.select("doc_id", F.unhex(F.sha1("text")).alias("digest"))
+    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    copies = saved(digests.join(first, "digest").where("doc_id > first").select("doc_id").distinct(), "copies")
+
+    points = map_texts(known.withColumn("content", F.xxhash64("text")), "text", {"at": "array<bigint>", "hash": "array<bigint>"}, _anchors(window))
+    points = points.select("doc_id", "content", F.explode_outer(F.arrays_zip("at", "hash")).alias("p")).select(
+        "doc_id", "content", F.col("p.at").cast("int").alias("at"), F.col("p.hash").alias("hash"))
+    shared = points.groupBy("hash").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a <> b and hash is not null")
+    shared = saved(shared.select("hash"), "shared-anchors")
+    if shared.count() <= MAX_BROADCAST_ROWS:
+        shared = F.broadcast(shared)
     anchors = (
-        points.select("hash", "doc_id", "at").join(shared, "hash", "left_semi")
-        .join(copies, "doc_id", "left_anti")
+        points.select("hash", "doc_id", "at").join(shared, "hash", "left_semi").join(copies, "doc_id", "left_anti")
         .groupBy("doc_id").agg(F.collect_set("at").alias("anchors"))
     )
-    windows = _windows_near(docs.join(anchors, "doc_id"), window)
+    windows = _windows_near(known.join(anchors, "doc_id"), window)
     earliest = windows.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     repeats = (
         windows.join(earliest.drop("last"), ["h1", "h2"]).where("doc_id > first")
@@ -126,7 +123,8 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     )
     decided = copies.select("doc_id", F.lit(True).alias("copy"), F.lit(None).cast("array<int>").alias("starts")).unionByName(
         repeats.select("doc_id", F.lit(False).alias("copy"), "starts"))
-    return _cut(docs.join(decided, "doc_id", "left"), window)
+    nameless = docs.where("doc_id is null").select("*", F.lit(False).alias("copy"), F.lit(None).cast("array<int>").alias("starts"))
+    return _cut(known.join(decided, "doc_id", "left"), window).union(_cut(nameless, window))
 
 
 def _cut(frame: DataFrame, window: int) -> DataFrame:
@@ -137,7 +135,7 @@ def _cut(frame: DataFrame, window: int) -> DataFrame:
             rows = []
             for text, copy, starts in zip(*(batch.column(c).to_pylist() for c in ("text", "copy", "starts")), strict=True):
                 words = (text or "").encode().split()
-                kept = [] if copy else kept_words(words, starts or [], window)
+                kept = [] if copy and len(words) >= window else kept_words(words, starts or [], window)
                 rows.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
             n_words, n_removed, kept_text = zip(*rows, strict=True) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(

@@ -66,13 +66,18 @@ def map_texts(
     return frame.mapInArrow(run, T.StructType([*fields, *made.fields]))
 
 
+def saved(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written to a new shared folder and read again, so it is computed once and its size is known."""
+    at = fresh_location(frame.sparkSession, name)
+    frame.write.parquet(at)
+    return frame.sparkSession.read.parquet(at)
+
+
 def without_documents(docs: DataFrame, rejected: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     """``docs`` without the rows whose id is in ``rejected``, a table with the one column of ids.
 
     The ids are saved first, so that Spark knows their size when it plans the join: few of
     them are broadcast and leave the texts where they are. Rows without an id stay.
     """
-    at = fresh_location(docs.sparkSession, "rejected")
-    rejected.toDF("_rejected").distinct().write.parquet(at)
-    ids = docs.sparkSession.read.parquet(at)
+    ids = saved(rejected.toDF("_rejected").distinct(), "rejected")
     return docs.join(ids, docs[doc_id] == ids["_rejected"], "left_anti")
