@@ -7,7 +7,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm.texts import map_texts, read_table
+from keyflow.llm.texts import MAX_BROADCAST_ROWS, map_texts, read_table, saved
+from keyflow.operators.joins import broadcast_if_small
 from keyflow.session import fresh_location
 
 #: Kinds of secret with their pattern, in the order in which equal starts are listed. A
@@ -51,16 +52,12 @@ def scan_new_texts(docs: DataFrame, ledger: str, doc_id: str = "doc_id", text: s
     held = docs.select(F.unhex(F.sha2(content, 256)).alias("blob"), F.xxhash64(F.col(doc_id)).alias("holder"), content.alias("text"))
 
     first = held.select("blob", "holder").join(spark.read.parquet(at).select("blob").distinct(), "blob", "left_anti")
-    chosen_at, rest_at = fresh_location(spark, "unseen"), fresh_location(spark, "known")
-    first.groupBy("blob").agg(F.min("holder").alias("holder")).write.parquet(chosen_at)
-    chosen = spark.read.parquet(chosen_at)
-    held.select("blob", "holder").join(chosen, ["blob", "holder"], "left_anti").distinct().write.parquet(rest_at)
-    rest = spark.read.parquet(rest_at)
+    chosen = saved(first.groupBy("blob").agg(F.min("holder").alias("holder")), "unseen")
+    rest = saved(held.select("blob", "holder").join(chosen, ["blob", "holder"], "left_anti").distinct(), "known")
     # Both joins leave the same rows; the smaller table may be small enough to broadcast.
-    if chosen.count() < rest.count():
-        unseen = held.join(chosen, ["blob", "holder"], "left_semi")
-    else:
-        unseen = held.join(rest, ["blob", "holder"], "left_anti")
+    smaller, how = (chosen, "left_semi") if chosen.count() < rest.count() else (rest, "left_anti")
+    smaller, _ = broadcast_if_small(smaller, MAX_BROADCAST_ROWS)
+    unseen = held.join(smaller, ["blob", "holder"], how)
     scanned = map_texts(unseen.select("blob", "text"), "text", {"spans": "string"}, lambda texts: [(find_secrets(x),) for x in texts])
     scanned.dropDuplicates(["blob"]).write.mode("append").parquet(at)
     return spark.read.parquet(at).dropDuplicates(["blob"])
@@ -81,9 +78,9 @@ def secrets_in(docs: DataFrame, ledger: str, doc_id: str = "doc_id", text: str =
 
 def redact_secrets(docs: DataFrame, ledger: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by a placeholder; all columns and rows stay."""
-    spark, at = docs.sparkSession, fresh_location(docs.sparkSession, "secret-texts")
     found = scan_new_texts(docs, ledger, doc_id, text).where("spans <> ''")
-    found.select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans")).write.parquet(at)
+    found = saved(found.select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans")), "secret-texts")
+    found, _ = broadcast_if_small(found, MAX_BROADCAST_ROWS)
     span = F.transform(F.split("_spans", ","), lambda s: F.struct(
         F.split(s, ":")[1].cast("int").alias("start"), F.split(s, ":")[2].cast("int").alias("end")))
     start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
@@ -93,7 +90,7 @@ def redact_secrets(docs: DataFrame, ledger: str, doc_id: str = "doc_id", text: s
             F.concat(acc["out"], F.substring(content, acc["at"] + 1, s["start"] - acc["at"]), F.lit(PLACEHOLDER))).alias("out"),
         s["end"].alias("at"))))
     cut = F.concat(F.col("_done.out"), F.substring(content, F.col("_done.at") + 1, F.length(content)))
-    joined = docs.join(spark.read.parquet(at), F.unhex(F.sha2(content, 256)) == F.col("_blob"), "left").withColumn("_done", done)
+    joined = docs.join(found, F.unhex(F.sha2(content, 256)) == F.col("_blob"), "left").withColumn("_done", done)
     return joined.withColumn(text, F.when(F.col("_spans").isNull(), content).otherwise(cut)).select(*docs.columns)
 
 

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from keyflow.operators.joins import broadcast_if_small
 from keyflow.session import fresh_location
 
 #: A word is a run of characters other than space, tab and line breaks of ASCII.
@@ -16,6 +17,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 BLANKS = b" \t\n\x0b\x0c\r"
 
 ROWS_AT_ONCE = 512
+#: Small tables joined to texts are broadcast up to this many rows and 64 MiB.
+MAX_BROADCAST_ROWS = 1_000_000
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -76,8 +79,8 @@ def saved(frame: DataFrame, name: str) -> DataFrame:
 def without_documents(docs: DataFrame, rejected: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     """``docs`` without the rows whose id is in ``rejected``, a table with the one column of ids.
 
-    The ids are saved first, so that Spark knows their size when it plans the join: few of
-    them are broadcast and leave the texts where they are. Rows without an id stay.
+    Up to ``MAX_BROADCAST_ROWS`` ids are broadcast and leave the texts where they are; more
+    are joined by shuffling. Rows without an id stay.
     """
-    ids = saved(rejected.toDF("_rejected").distinct(), "rejected")
+    ids, _ = broadcast_if_small(saved(rejected.toDF("_rejected").distinct(), "rejected"), MAX_BROADCAST_ROWS)
     return docs.join(ids, docs[doc_id] == ids["_rejected"], "left_anti")

@@ -12,7 +12,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm.texts import read_table
+from keyflow.llm.texts import MAX_BROADCAST_ROWS, read_table, saved
+from keyflow.operators.joins import broadcast_if_small
 from keyflow.session import fresh_location
 
 MARK = "WARC/1.0\r\n"
@@ -36,13 +37,13 @@ def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: st
     payload. A null page counts as empty. A null id is written as 0 and a null address as an
     empty one; line breaks in addresses become spaces.
     """
-    spark, at = pages.sparkSession, fresh_location(pages.sparkSession, "revisits")
     pages = pages.select(
         F.coalesce(F.col(page_id), F.lit(0)).cast("bigint").alias("page_id"),
         F.regexp_replace(F.coalesce(F.col(url), F.lit("")), r"[\r\n]", " ").alias("url"), F.coalesce(F.col(html), F.lit("")).alias("html"))
     payloads = pages.where(F.octet_length("html") >= revisit_bytes).select("page_id", F.unhex(F.sha1("html")).alias("digest"))
     first = payloads.groupBy("digest").agg(F.min("page_id").alias("first"), F.max("page_id").alias("last")).where("first < last").drop("last")
-    payloads.join(first, "digest").where("page_id > first").select("page_id", "first").distinct().write.parquet(at)
+    repeats = payloads.join(first, "digest").where("page_id > first").select("page_id", "first").distinct()
+    repeats, _ = broadcast_if_small(saved(repeats, "revisits"), MAX_BROADCAST_ROWS)
 
     revisit = F.col("first").isNotNull()
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
@@ -58,7 +59,7 @@ def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: st
         line("WARC-Payload-Length", F.octet_length("html").cast("string")),
         line("Content-Type", F.lit("application/http; msgtype=response")),
         F.lit("Content-Length: "), F.octet_length(block).cast("string"), F.lit(END), block)
-    records = pages.join(spark.read.parquet(at), "page_id", "left").select(record)
+    records = pages.join(repeats, "page_id", "left").select(record)
     records.write.option("lineSep", END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
@@ -117,10 +118,9 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         F.col("value"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"))
     header = F.substring_index("value", END, 1)
     length = F.regexp_extract(header, r"(?im)^Content-Length:[ \t]*(\d{1,18})", 1)
-    pieces_at, records_at = fresh_location(spark, "archive-pieces"), fresh_location(spark, "archive-records")
     block = F.substring("value", F.length("header") + 5, F.length("value"))
     payload = F.expr("substring(block, instr(block, '\\r\\n\\r\\n') + 4, length(block) - instr(block, '\\r\\n\\r\\n') - 7)")
-    (
+    pieces = (
         rows.withColumn("header", header).withColumn("block_size", F.when(length != "", length.cast("bigint")))
         .withColumn("start", F.col("block")).withColumn("block", block).withColumn("payload", payload)
         .select(
@@ -129,14 +129,13 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
             (F.octet_length("header") + len(END) + F.col("block_size") + len(END) + len(MARK)).alias("expected"),
             F.when(F.col("block_size").isNotNull(), F.col("header")).alias("header"),
             F.octet_length("payload").cast("bigint").alias("bytes"), base32_sha1(F.col("payload")).alias("digest"), F.sha1("value").alias("piece"))
-        .write.parquet(pieces_at)
     )
     schema = "file string, header string, bytes bigint, digest string, offset bigint, pieces array<string>"
-    spark.read.parquet(pieces_at).groupBy("file").applyInPandas(_records, schema).write.parquet(records_at)
-    records = spark.read.parquet(records_at)
+    records = saved(pieces.groupBy("file").applyInPandas(_records, schema), "archive-records")
 
     parts = records.where("pieces is not null").select("file", "offset", "header", F.posexplode("pieces").alias("i", "piece"))
-    texts = rows.select(F.sha1("value").alias("piece"), "value").join(parts.select("piece").distinct(), "piece", "left_semi").dropDuplicates(["piece"])
+    wanted, _ = broadcast_if_small(parts.select("piece").distinct(), MAX_BROADCAST_ROWS)
+    texts = rows.select(F.sha1("value").alias("piece"), "value").join(wanted, "piece", "left_semi").dropDuplicates(["piece"])
     whole = parts.join(texts, "piece").groupBy("file", "offset", "header").agg(F.array_sort(F.collect_list(F.struct("i", "value"))).alias("parts"))
     whole = whole.withColumn("value", F.array_join("parts.value", MARK)).withColumn("block", block).withColumn("payload", payload)
     whole = whole.select("file", "offset", "header", F.octet_length("payload").cast("bigint").alias("bytes"), base32_sha1(F.col("payload")).alias("digest"))
