@@ -22,7 +22,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The number syntax of JSON (RFC 8259), used for numbers written inside strings.
-JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # Appended inside a wrapping array so that text after the first document is
 # caught: the parser must read the whole value and then this exact element.
@@ -201,16 +201,22 @@ def decode_json_string(text: Column | str) -> Column:
     return string_from_document(parse_document(text))
 
 
-def encode_record(fields: Sequence[tuple[str, Column]]) -> Column:
+def encode_record(fields: Sequence[tuple[str, Column]], doubles: Sequence[str] = ()) -> Column:
     """Compact JSON text of an object with the given (name, column) fields, in order.
 
     Null fields are written as ``null`` rather than left out; NaN doubles are
-    written as ``null``, the JSON spelling that decodes back to NaN.
+    written as ``null``, the JSON spelling that decodes back to NaN. JSON has no
+    infinity, so in the fields named in ``doubles`` it is written as ``1e999``, which
+    reads back as infinity.
     """
     cols = []
     for name, c in fields:
         cols.append(c.alias(name))
-    return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+    text = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+    for name in doubles:
+        # Inside a string value the quotes would be escaped, so only the field itself matches.
+        text = F.regexp_replace(text, f'(?<=[{{,])"{name}":"(-?)Infinity"', f'"{name}":$11e999')
+    return text
 
 
 def nan_as_null(c: Column) -> Column:

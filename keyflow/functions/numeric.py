@@ -15,11 +15,11 @@ def int32_text(text: Column) -> Column:
     The whole text must be an optional ``+`` or ``-`` and ASCII digits, with no
     spaces, and the number must fit in 32-bit signed range: ``"007"`` is 7,
     ``"-0"`` is 0, ``"+5"`` is 5; ``" 2"``, ``"2.0"``, ``""`` and
-    ``"2147483648"`` are null.
+    ``"2147483648"`` are null, and so is a number followed by a line break.
     """
     # The pattern admits only a sign and ASCII digits (no spaces, points or
     # exponents); the cast then rejects anything outside 32-bit range.
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("int"))
 
 
 def wrap_int32(value: Column) -> Column:

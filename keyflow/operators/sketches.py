@@ -22,6 +22,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyflow.session import cut_lineage
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -43,26 +45,34 @@ def _partition_summaries(k: int):
             seen += len(items)
             counts = items.value_counts(dropna=False)
             summary = _reduce(summary.add(counts, fill_value=0).astype("int64"), k)
-        out = pd.DataFrame({"item": summary.index.to_list(), "counter": summary.to_numpy(dtype="int64")})
-        yield out
+        yield pd.DataFrame({"item": summary.index.to_list(), "counter": summary.to_numpy(dtype="int64"), "seen": 0})
+        yield pd.DataFrame({"item": [None], "counter": [0], "seen": [seen]})
 
     return summarise
 
 
-def frequent_items(items: DataFrame, column: str, k: int) -> DataFrame:
-    """Misra-Gries counters for ``column``: ``item, counter`` with counter <= true count
-    and true count - counter <= n / (k + 1) over all n rows; items missing from the
-    result have true count <= n / (k + 1).
+def summarise_items(items: DataFrame, column: str, k: int) -> DataFrame:
+    """The summed summaries of all tasks: ``item, counter, seen``, saved so that ``items`` is read once.
+
+    ``seen`` adds up to the number of rows.
     """
     values = items.select(F.col(column).alias("item"))
     item_type = values.schema["item"].dataType.simpleString()
-    partial = values.mapInPandas(_partition_summaries(k), schema=f"item {item_type}, counter long")
-    summed = partial.groupBy("item").agg(F.sum("counter").alias("counter"))
+    partial = values.mapInPandas(_partition_summaries(k), schema=f"item {item_type}, counter long, seen long")
+    return cut_lineage(partial.groupBy("item").agg(F.sum("counter").alias("counter"), F.sum("seen").alias("seen")))
+
+
+def frequent_items(summed: DataFrame, k: int) -> DataFrame:
+    """Misra-Gries counters from :func:`summarise_items`: ``item, counter`` with counter <= true
+    count and true count - counter <= n / (k + 1) over all n rows; items missing from the
+    result have true count <= n / (k + 1).
+    """
+    counters = summed.filter(F.col("counter") > 0)
     # Subtract the (k+1)-th largest summed counter; a scalar subquery keeps it distributed.
-    cut = summed.orderBy(F.desc("counter")).limit(k + 1).select(F.min("counter"))
-    n_counters = summed.select(F.count(F.lit(1))).scalar()
+    cut = counters.orderBy(F.desc("counter")).limit(k + 1).select(F.min("counter"))
+    n_counters = counters.select(F.count(F.lit(1))).scalar()
     threshold = F.when(n_counters > F.lit(k), cut.scalar()).otherwise(F.lit(0))
-    return summed.select("item", (F.col("counter") - threshold).alias("counter")).filter(F.col("counter") > 0)
+    return counters.select("item", (F.col("counter") - threshold).alias("counter")).filter(F.col("counter") > 0)
 
 
 def heavy_hitters(items: DataFrame, column: str, share: float, error: float, out: str) -> DataFrame:
@@ -76,8 +86,9 @@ def heavy_hitters(items: DataFrame, column: str, share: float, error: float, out
     import math
 
     k = math.ceil(1 / error)
-    counters = frequent_items(items, column, k)
-    total = items.select(F.count(F.lit(1))).scalar()
+    summed = summarise_items(items, column, k)
+    counters = frequent_items(summed, k)
+    total = summed.select(F.sum("seen")).scalar()
     return counters.filter(F.col("counter") >= total * F.lit(share - error)).select(
         F.col("item").alias(column), F.col("counter").alias(out)
     )

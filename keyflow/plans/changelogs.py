@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.operators.tables import compact, latest_by_key, snapshot_as_of
+from keyflow.session import fresh_location
 from keyflow.sources.decoded import decode_topic
 from keyflow.sources.topics import distinct_records, read_topic
 
@@ -67,12 +68,16 @@ def members_as_of_query(spark: SparkSession, base: str, at: dt.datetime = DEFAUL
 
 def compact_profile_changelog_query(spark: SparkSession, base: str) -> DataFrame:
     """The profile changelog reduced to its last record per raw key, tombstones kept."""
-    return compact(read_topic(spark, base, "profile_changes"))
+    path = fresh_location(spark, "compacted-profiles")
+    write_compacted(compact(read_topic(spark, base, "profile_changes")), path)
+    return spark.read.parquet(path)
 
 
 def compact_member_changelog_query(spark: SparkSession, base: str) -> DataFrame:
     """The member changelog reduced to its last record per raw key, whatever its value."""
-    return compact(read_topic(spark, base, "member_changes"))
+    path = fresh_location(spark, "compacted-members")
+    write_compacted(compact(read_topic(spark, base, "member_changes")), path)
+    return spark.read.parquet(path)
 
 
 def write_compacted(df: DataFrame, path: str) -> None:
@@ -95,6 +100,28 @@ def decode_member_changes_query(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def member_history_query(spark: SparkSession, base: str) -> DataFrame:
+    """From when to when each decodable member record was in force, by producer time.
+
+    A record ends at the earliest time among its user's later records, tombstones and
+    undecodable ones included; one that ends before it begins gives no row.
+    """
+    d = decode_topic(read_topic(spark, base, "member_changes"), "member_changes").filter(F.col("key_text").isNotNull())
+    d = d.select("key_text", "partition", "offset", "ts", "value").distinct()
+    later = Window.partitionBy("key_text").orderBy(F.desc("offset")).rowsBetween(Window.unboundedPreceding, -1)
+    d = d.withColumn("valid_to", F.min("ts").over(later))
+    return d.filter("value IS NOT NULL AND (valid_to IS NULL OR valid_to > ts)").select(
+        F.col("key_text").alias("user_key"),
+        F.col("value.userId").alias("user_id"),
+        F.col("value.name").alias("name"),
+        F.col("value.age").alias("age"),
+        F.col("ts").alias("valid_from"),
+        "valid_to",
+        "partition",
+        "offset",
+    )
+
+
 def profile_churn_query(spark: SparkSession, base: str) -> DataFrame:
     """Per user: profile changes, deletions, distinct profile texts and whether still live."""
     d = _versions(distinct_records(read_topic(spark, base, "profile_changes")), "profile_changes")

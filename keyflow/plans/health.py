@@ -33,16 +33,18 @@ OFFSET_BUCKET = 1 << 16
 
 def topic_health(raw: DataFrame, table: str) -> DataFrame:
     """rows, records, copies, null_keys, tombstones, undecodable for one archive."""
-    # Copies are identical, so grouping on the whole record is grouping on its id;
-    # with only a count to keep, this stays a hash aggregation.
-    counted = raw.groupBy("key", "value", "partition", "offset", "timestamp").agg(F.count(F.lit(1)).alias("_n"))
-    dec = decode_topic(counted, table, keep=["_n"])
-    return dec.agg(
-        F.sum("_n").alias("rows"),
+    # Copies decode alike, so only the record id and three flags are shuffled.
+    flags = decode_topic(raw, table).select(
+        "partition", "offset", F.col("key_text").isNull().alias("keyless"), "tombstone",
+        (~F.col("tombstone") & ~F.col("decoded")).alias("undecodable"),
+    )
+    counted = flags.groupBy(*flags.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return counted.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
         F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("key_text").isNull(), 1)).alias("null_keys"),
-        F.count(F.when(F.col("tombstone"), 1)).alias("tombstones"),
-        F.count(F.when(~F.col("tombstone") & ~F.col("decoded"), 1)).alias("undecodable"),
+        F.count_if("keyless").alias("null_keys"),
+        F.count_if("tombstone").alias("tombstones"),
+        F.count_if("undecodable").alias("undecodable"),
     ).select(
         F.lit(table).alias("table_name"),
         F.col("rows").cast("long").alias("rows"),

@@ -87,13 +87,15 @@ def order_log_query(spark: SparkSession, base: str) -> DataFrame:
 ORDER_LINES_SCHEMA = "source_file string, line_no bigint, line string"
 
 
-def order_log_job(spark: SparkSession, lines_path: str, checkpoint: str, out_path: str, max_files_per_trigger: int | None = None):
+def order_log_job(spark: SparkSession, lines_path: str, checkpoint: str, out_path: str, max_files_per_trigger: int | None = None,
+                  every: str | None = None):
     """Log order lines continuously: new line files are loaded as messages and their
     description lines appended to the text folder ``out_path``.
 
     The file sink records each committed batch in its log, and the checkpoint
     records which input files were processed, so after a stop a restart reads
-    only new files and writes no line twice.
+    only new files and writes no line twice. With ``every`` the job keeps running and
+    looks for new files that often.
     """
     reader = spark.readStream.schema(ORDER_LINES_SCHEMA)
     if max_files_per_trigger:
@@ -103,7 +105,7 @@ def order_log_job(spark: SparkSession, lines_path: str, checkpoint: str, out_pat
         logged.select(F.col("out").alias("value"))
         .writeStream.format("text")
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start(out_path)
     )
 

@@ -528,3 +528,19 @@ SELECT CAST(ts AS DATE) AS day, count(text) AS changes, count(*) FILTER (WHERE t
        count(DISTINCT key_text) AS users
 FROM v WHERE key_text IS NOT NULL GROUP BY 1
 """
+
+MEMBER_HISTORY_SQL = f"""
+WITH m AS (SELECT DISTINCT key_text, "partition", "offset", ts, decoded, userId, name, age
+           FROM ({decoded('member_changes')}) WHERE key_text IS NOT NULL),
+h AS (SELECT *, (SELECT min(n.ts) FROM m n WHERE n.key_text = m.key_text AND n."offset" > m."offset") AS valid_to FROM m)
+SELECT key_text AS user_key, userId AS user_id, name, age, ts AS valid_from, valid_to, "partition", "offset"
+FROM h WHERE decoded AND (valid_to IS NULL OR valid_to > ts)
+"""
+
+PAYMENT_RETRY_CHAINS_SQL = f"""
+WITH {_PAYMENTS}
+SELECT key_text AS order_key, list(status ORDER BY ts, "partition", "offset") AS statuses,
+       list(ts ORDER BY ts, "partition", "offset") AS times,
+       regexp_matches(string_agg('<' || status || '>', '' ORDER BY ts, "partition", "offset"), '(?s)<FAILED>.*<PAID>') AS paid_after_failure
+FROM payments WHERE decoded AND key_text IS NOT NULL GROUP BY key_text
+"""

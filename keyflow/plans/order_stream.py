@@ -16,6 +16,7 @@ from keyflow.functions.json_codec import encode_record, nan_as_null
 from keyflow.operators.running import running_count
 from keyflow.plans.orders import order_rows
 from keyflow.operators.sketches import heavy_hitters
+from keyflow.session import fresh_location
 from keyflow.sources.decoded import decode_topic
 from keyflow.sources.topics import RAW_COLUMNS, distinct_records, read_topic
 
@@ -54,7 +55,9 @@ def decode_user_orders_query(spark: SparkSession, base: str) -> DataFrame:
 
 def dedup_user_orders_query(spark: SparkSession, base: str) -> DataFrame:
     """The orders archive with re-delivered copies removed, columns as stored."""
-    return distinct_records(_orders(spark, base), RAW_COLUMNS)
+    path = fresh_location(spark, "deduplicated-orders")
+    write_deduplicated(distinct_records(_orders(spark, base), RAW_COLUMNS), path)
+    return spark.read.parquet(path)
 
 
 def write_deduplicated(df: DataFrame, path: str) -> None:
@@ -146,7 +149,8 @@ def order_messages(orders: DataFrame) -> DataFrame:
             ("userId", F.col("user_id")),
             ("products", F.col("products")),
             ("amount", nan_as_null(F.col("amount"))),
-        ]
+        ],
+        doubles=["amount"],
     )
     return orders.select("partition", "offset", F.col("user_key").alias("key"), value.cast("binary").alias("value"))
 

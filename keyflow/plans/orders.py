@@ -212,7 +212,8 @@ def paid_order_messages(paid: DataFrame) -> DataFrame:
             ("userId", F.col("user_id")),
             ("products", F.col("products")),
             ("amount", nan_as_null(F.col("amount"))),
-        ]
+        ],
+        doubles=["amount"],
     )
     return paid.select(
         F.col("order_id").cast("binary").alias("key"),
@@ -390,6 +391,18 @@ def payment_paid_flags_query(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def payment_retry_chains_query(spark: SparkSession, base: str) -> DataFrame:
+    """Each order's payments in time order with their statuses, to find orders paid after failures."""
+    d = decode_topic(read_topic(spark, base, "payment_events"), "payment_events").filter("decoded AND key_text IS NOT NULL")
+    # A set: copies of a record are equal. An order has few payments.
+    payment = F.struct("ts", "partition", "offset", F.col("value.status").alias("status"))
+    chains = d.groupBy(F.col("key_text").alias("order_key")).agg(F.array_sort(F.collect_set(payment)).alias("p"))
+    failed = F.array_position("statuses", "FAILED")
+    rest = F.slice("statuses", F.greatest(failed, F.lit(1)).cast("int"), F.size("statuses"))
+    return chains.select("order_key", F.col("p.status").alias("statuses"), F.col("p.ts").alias("times")).withColumn(
+        "paid_after_failure", (failed > 0) & F.array_contains(rest, PAID))
+
+
 def payment_status_counts_query(spark: SparkSession, base: str) -> DataFrame:
     """Payments and distinct keyed orders per exact status text."""
     (pay,) = _read(spark, base, "payment_events")

@@ -104,8 +104,9 @@ def top_words_query(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
 
 def approx_distinct_words_query(spark: SparkSession, base: str) -> DataFrame:
     """HyperLogLog++ estimate of the number of distinct words (the empty word included)."""
-    lines = _lines(spark, base)
-    return lines.select(F.explode(tokenize(F.col("text"))).alias("word")).agg(
+    # Copies of a line can't change a distinct count, so they stay.
+    lines = decode_topic(read_topic(spark, base, "text_lines"), "text_lines").filter("decoded")
+    return lines.select(F.explode(tokenize(F.col("value"))).alias("word")).agg(
         F.approx_count_distinct("word", rsd=DISTINCT_RSD).cast("double").alias("distinct_words")
     )
 

@@ -33,23 +33,12 @@ def topic_path(base_dir: str, table: str) -> str:
 def read_topic(spark: SparkSession, base_dir: str, table: str, min_partitions: int | None = None) -> DataFrame:
     """A topic archive as a batch DataFrame with the raw topic schema.
 
-    Decoding is CPU-heavy and runs in the scan's tasks. When the archive yields
-    fewer scan partitions than ``min_partitions`` (default: the session's
-    parallelism), for example one large file written as a single row group, its
-    rows are spread by record id first. Copies of a record stay together, so a
-    later de-duplication needs no shuffle of its own. Archives of many files are
-    read as they are.
+    Decoding runs in the scan's tasks. An archive that is one large row group scans as a
+    single task; ``min_partitions`` spreads its rows by record id first, at the price of a
+    shuffle. Copies of a record stay together.
     """
     df = spark.read.schema(RAW_SCHEMA).parquet(topic_path(base_dir, table))
-    try:
-        target = min_partitions if min_partitions is not None else spark.sparkContext.defaultParallelism
-        scan_partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) read the archive as it is.
-        return df
-    if scan_partitions < target:
-        df = df.repartition(target, *RECORD_ID)
-    return df
+    return df if min_partitions is None else df.repartition(min_partitions, *RECORD_ID)
 
 
 def read_kafka(spark: SparkSession, servers: str, topic: str, streaming: bool = True) -> DataFrame:

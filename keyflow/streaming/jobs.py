@@ -62,21 +62,24 @@ def update_lines(updates: DataFrame) -> DataFrame:
 
 
 def word_count_job(
-    raw_lines: DataFrame, checkpoint: str, updates_path: str, lines_path: str | None = None
+    raw_lines: DataFrame, checkpoint: str, updates_path: str, lines_path: str | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Count words continuously; each micro-batch's changed counts go to ``updates_path``
     and, with ``lines_path``, one printable line per changed count to that text folder.
     """
     counts = _words(raw_lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     if lines_path is None:
-        return start(counts, checkpoint, "update", sink=append_batches(updates_path))
+        return start(counts, checkpoint, "update", sink=append_batches(updates_path), processing_time=every)
     write_rows = append_batches(updates_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         write_rows(batch, batch_id)
         update_lines(batch).write.mode("overwrite").text(f"{lines_path.rstrip('/')}/batch={batch_id}")
+        batch.unpersist()
 
-    return start(counts, checkpoint, "update", sink=write)
+    return start(counts, checkpoint, "update", sink=write, processing_time=every)
 
 
 def word_counts_state(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -95,12 +98,12 @@ def word_count_stream_query(spark: SparkSession, base: str) -> DataFrame:
     return word_counts_state(spark, f"{root}/checkpoint")
 
 
-def word_last_seen_job(raw_lines: DataFrame, checkpoint: str, updates_path: str) -> StreamingQuery:
+def word_last_seen_job(raw_lines: DataFrame, checkpoint: str, updates_path: str, every: str | None = None) -> StreamingQuery:
     """Per word, its count and the newest timestamp of the lines containing it."""
     agg = _words(raw_lines).groupBy("word").agg(
         F.count(F.lit(1)).alias("count"), F.max("ts").alias("last_ts")
     )
-    return start(agg, checkpoint, "update", sink=append_batches(updates_path))
+    return start(agg, checkpoint, "update", sink=append_batches(updates_path), processing_time=every)
 
 
 def word_last_seen_state(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -117,11 +120,11 @@ def word_last_seen_stream_query(spark: SparkSession, base: str) -> DataFrame:
 
 # -- orders ----------------------------------------------------------------------
 
-def user_order_counts_job(raw_orders: DataFrame, checkpoint: str, updates_path: str) -> StreamingQuery:
+def user_order_counts_job(raw_orders: DataFrame, checkpoint: str, updates_path: str, every: str | None = None) -> StreamingQuery:
     """Running order count per user key as streaming state; copies count once."""
     d = decode_topic(_distinct(raw_orders), "user_orders").filter("decoded AND key_text IS NOT NULL")
     counts = d.groupBy(F.col("key_text").alias("user_key")).agg(F.count(F.lit(1)).alias("orders"))
-    return start(counts, checkpoint, "update", sink=append_batches(updates_path))
+    return start(counts, checkpoint, "update", sink=append_batches(updates_path), processing_time=every)
 
 
 def user_order_counts_stream_query(spark: SparkSession, base: str) -> DataFrame:
@@ -132,9 +135,9 @@ def user_order_counts_stream_query(spark: SparkSession, base: str) -> DataFrame:
     return state_fields(st, ["user_key"], ["orders"])
 
 
-def dedup_topic_job(raw: DataFrame, checkpoint: str, path: str) -> StreamingQuery:
+def dedup_topic_job(raw: DataFrame, checkpoint: str, path: str, every: str | None = None) -> StreamingQuery:
     """Pass each record of an archive stream through once, all columns unchanged, to a Parquet folder."""
-    return start(raw.dropDuplicates(RECORD_ID), checkpoint, "append", path=path)
+    return start(raw.dropDuplicates(RECORD_ID), checkpoint, "append", path=path, processing_time=every)
 
 
 def dedup_topic_stream_query(spark: SparkSession, base: str) -> DataFrame:
@@ -146,14 +149,14 @@ def dedup_topic_stream_query(spark: SparkSession, base: str) -> DataFrame:
 
 # -- changelog as a live table -----------------------------------------------------
 
-def latest_profiles_job(raw_profiles: DataFrame, checkpoint: str, updates_path: str) -> StreamingQuery:
+def latest_profiles_job(raw_profiles: DataFrame, checkpoint: str, updates_path: str, every: str | None = None) -> StreamingQuery:
     """Maintain each user's latest profile record; updates carry a null profile for deletes."""
     d = decode_topic(raw_profiles, "profile_changes").filter(F.col("key_text").isNotNull())
     latest = d.groupBy(F.col("key_text").alias("user_key")).agg(
         F.max_by(F.struct(F.col("value").alias("profile"), "offset", "ts"), "offset").alias("latest")
     )
     updates = latest.select("user_key", "latest.profile", "latest.offset", "latest.ts")
-    return start(updates, checkpoint, "update", sink=append_batches(updates_path))
+    return start(updates, checkpoint, "update", sink=append_batches(updates_path), processing_time=every)
 
 
 def latest_profiles_stream_query(spark: SparkSession, base: str) -> DataFrame:
@@ -191,7 +194,7 @@ def _fold_products(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iter
     )
 
 
-def running_product_job(raw_factors: DataFrame, checkpoint: str, path: str) -> StreamingQuery:
+def running_product_job(raw_factors: DataFrame, checkpoint: str, path: str, every: str | None = None) -> StreamingQuery:
     """Per-account running products with the product kept as state between micro-batches."""
     d = decode_topic(_distinct(raw_factors), "factor_inputs")
     valid = d.select(
@@ -204,10 +207,10 @@ def running_product_job(raw_factors: DataFrame, checkpoint: str, path: str) -> S
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
-    return start(out, checkpoint, "append", path=path)
+    return start(out, checkpoint, "append", path=path, processing_time=every)
 
 
-def factor_quarantine_job(raw_factors: DataFrame, checkpoint: str, path: str) -> StreamingQuery:
+def factor_quarantine_job(raw_factors: DataFrame, checkpoint: str, path: str, every: str | None = None) -> StreamingQuery:
     """Write the factor records the running product rejects, with the reason, as they arrive."""
     d = decode_topic(_distinct(raw_factors), "factor_inputs", raw_text=True)
     bad = d.filter(
@@ -221,7 +224,7 @@ def factor_quarantine_job(raw_factors: DataFrame, checkpoint: str, path: str) ->
         F.col("raw_text").alias("raw"),
         F.when(F.col("value").isNull(), F.lit("undecodable")).otherwise(F.lit("invalid_integer")).alias("reason"),
     )
-    return start(bad, checkpoint, "append", path=path)
+    return start(bad, checkpoint, "append", path=path, processing_time=every)
 
 
 def running_product_state(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -246,7 +249,8 @@ DEFAULT_JOIN_GRACE = "86380 seconds"  # 24 hours minus twice the 10-second windo
 
 
 def order_payment_pairs_job(
-    raw_notes: DataFrame, raw_paid: DataFrame, checkpoint: str, path: str, grace: str = DEFAULT_JOIN_GRACE
+    raw_notes: DataFrame, raw_paid: DataFrame, checkpoint: str, path: str, grace: str = DEFAULT_JOIN_GRACE,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Pair order and paid notes within ten seconds as both streams arrive.
 
@@ -293,7 +297,7 @@ def order_payment_pairs_job(
         "paid_partition",
         "paid_offset",
     )
-    return start(pairs, checkpoint, "append", path=path)
+    return start(pairs, checkpoint, "append", path=path, processing_time=every)
 
 
 def order_payment_pairs_stream_query(spark: SparkSession, base: str) -> DataFrame:

@@ -28,7 +28,9 @@ from keyflow.streaming.asof import stream_table_join
 from keyflow.streaming.runner import folder_stream, run_available, start, topic_stream
 
 PAYMENT_WINDOW = "300 seconds"
-DEFAULT_GRACE = "1 hour"
+#: 24 hours less twice the payment window. Producers run hours late; pass a delay measured
+#: by ``keyflow.plans.health.watermark_delay`` to keep less state.
+DEFAULT_GRACE = "85800 seconds"
 MAX_BROADCAST_DISCOUNTS = 100_000
 
 
@@ -42,7 +44,8 @@ ENRICHED_COLUMNS = ["user_key", "user_id", "event_text", "name", "age", "ts", "p
 
 
 def enrich_events_job(
-    raw_events: DataFrame, raw_persons: DataFrame, checkpoint: str, path: str, topic_path: str | None = None
+    raw_events: DataFrame, raw_persons: DataFrame, checkpoint: str, path: str, topic_path: str | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Enrich events as they arrive; rows go to ``path`` and, with ``topic_path``, the
     republished JSON messages {userId, eventText, name, age} keyed by user go to that
@@ -63,13 +66,15 @@ def enrich_events_job(
         "offset",
     )
     if topic_path is None:
-        return start(out, checkpoint, "append", path=path)
+        return start(out, checkpoint, "append", path=path, processing_time=every)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
         enriched_messages(batch).write.mode("overwrite").parquet(f"{topic_path.rstrip('/')}/batch={batch_id}")
+        batch.unpersist()
 
-    return start(out, checkpoint, "append", sink=write)
+    return start(out, checkpoint, "append", sink=write, processing_time=every)
 
 
 def enrich_events_stream_query(spark: SparkSession, base: str) -> DataFrame:
@@ -86,7 +91,7 @@ def enrich_events_stream_query(spark: SparkSession, base: str) -> DataFrame:
 
 # -- order descriptions ----------------------------------------------------------
 
-def order_descriptions_job(raw_notes: DataFrame, raw_members: DataFrame, checkpoint: str, path: str) -> StreamingQuery:
+def order_descriptions_job(raw_notes: DataFrame, raw_members: DataFrame, checkpoint: str, path: str, every: str | None = None) -> StreamingQuery:
     """Describe order notes with their member as both streams arrive."""
     notes = order_note_rows(_distinct(raw_notes))
     joined = stream_table_join(notes, member_versions(raw_members), "user_key", "ts", "state")
@@ -100,7 +105,7 @@ def order_descriptions_job(raw_notes: DataFrame, raw_members: DataFrame, checkpo
         m.getField("age").cast("string"),
     )
     out = joined.filter(m.isNotNull()).select("user_key", line.alias("line"), "ts", "partition", "offset")
-    return start(out, checkpoint, "append", path=path)
+    return start(out, checkpoint, "append", path=path, processing_time=every)
 
 
 def order_descriptions_stream_query(spark: SparkSession, base: str) -> DataFrame:
@@ -149,6 +154,7 @@ def discounted_orders_job(
     checkpoint: str,
     path: str,
     live_discounts: bool = False,
+    every: str | None = None,
 ) -> StreamingQuery:
     """First stage: orders with their as-of profile and discount, to ``path``.
 
@@ -159,24 +165,26 @@ def discounted_orders_job(
     owp = _orders_with_profile(raw_orders, raw_profiles)
     if not live_discounts:
         snapshot = discount_table(read_topic(spark, base, "discount_changes")).checkpoint()
-        return start(_discount(owp, snapshot), checkpoint, "append", path=path)
+        return start(_discount(owp, snapshot), checkpoint, "append", path=path, processing_time=every)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         current = discount_table(read_topic(batch.sparkSession, base, "discount_changes"))
         _discount(batch, current).write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
 
-    return start(owp, checkpoint, "append", sink=write)
+    return start(owp, checkpoint, "append", sink=write, processing_time=every)
 
 
 def paid_orders_job(
-    discounted: DataFrame, raw_payments: DataFrame, checkpoint: str, path: str, grace: str = DEFAULT_GRACE
+    discounted: DataFrame, raw_payments: DataFrame, checkpoint: str, path: str, grace: str = DEFAULT_GRACE,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Second stage: discounted orders paired with PAID payments within five minutes.
 
     Both sides carry a watermark of ``grace``; join state older than it is
     evicted, and records later than it are dropped.
     """
-    orders = discounted.withWatermark("ts", grace)
+    # A replayed micro-batch of the first stage may deliver its orders again.
+    orders = discounted.withWatermark("ts", grace).dropDuplicates(["partition", "offset", "ts"])
     pay = decode_topic(raw_payments, "payment_events")
     payments = (
         pay.withColumnRenamed("ts", "payment_ts")
@@ -205,7 +213,7 @@ def paid_orders_job(
         "payment_partition",
         "payment_offset",
     )
-    return start(pairs, checkpoint, "append", path=path)
+    return start(pairs, checkpoint, "append", path=path, processing_time=every)
 
 
 def _run_paid_orders(spark: SparkSession, base: str, name: str, live: bool) -> DataFrame:

@@ -60,7 +60,12 @@ def start(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start ``df`` with a checkpoint, writing through ``sink`` (foreachBatch) or to a Parquet ``path``."""
+    """Start ``df`` with a checkpoint, writing through ``sink`` (foreachBatch) or to a Parquet ``path``.
+
+    With ``processing_time`` (for example ``"10 seconds"``) the query keeps running and looks
+    for new input that often; every job passes it on as ``every``. Otherwise it stops once
+    the input available now is drained.
+    """
     w = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if processing_time:
         w = w.trigger(processingTime=processing_time)

@@ -1,79 +1,88 @@
-"""Small end-to-end examples: the original applications' sample inputs, replayed as topics."""
+"""Small end-to-end examples of the jobs' rules."""
 
 from __future__ import annotations
 
+import json
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from conftest import topic
+from keyflow.functions.json_codec import decode_record, encode_record
+from keyflow.functions.numeric import int32_text
 from keyflow.functions.text import tokenize
 from keyflow.operators.running import running_product
 from keyflow.plans.factors import factor_rows, valid_factors
+from keyflow.plans.health import topic_health
 from keyflow.plans.lines import keyed_messages, log_lines
 from keyflow.plans.notes import describe_orders, member_versions, order_note_rows, pair_notes, paid_note_rows
 from keyflow.plans.words import chat_lines, count_words
 
 
-def test_word_count_of_three_sentences(spark):
-    # Made-up chat lines for the test.
-    lines = topic(
-        spark,
-        [
-            ('"user_1"', '"i bought the car yesterday"', 0, 1, 0),
-            ('"user_2"', '"I want to go to the shop"', 0, 2, 1),
-            ('"user_3"', '"What a great weather is today"', 0, 3, 2),
-        ],
-    )
+def test_word_count_folds_case_and_keeps_punctuation(spark):
+    # Chat lines made up for the test.
+    lines = topic(spark, [('"m1"', '"Rain again, rain tonight"', 0, 4, 0), ('"m2"', '"No rain  here"', 1, 9, 5)])
     counts = {r["word"]: r["count"] for r in count_words(chat_lines(lines)).collect()}
-    assert len(counts) == 15 and sum(counts.values()) == 18
-    assert counts["i"] == counts["the"] == counts["to"] == 2
-    assert all(counts[w] == 1 for w in ["a", "bought", "car", "go", "great", "is", "shop", "today", "want", "weather", "what", "yesterday"])
-
-
-def test_order_descriptions_of_three_users(spark):
-    # Made-up users and orders for the test; every user arrives before any order.
-    users = topic(
-        spark,
-        [
-            ('"user_1"', '{"userId":"1","name":"alex","age":25}', 0, 1, 0),
-            ('"user_2"', '{"userId":"2","name":"den","age":30}', 0, 2, 0),
-            ('"user_3"', '{"userId":"3","name":"mike","age":41}', 0, 3, 0),
-        ],
-    )
-    notes = topic(spark, [(f'"user_{i}"', f'{{"orderId":"{i}","text":"av"}}', 0, i, 10) for i in (1, 2, 3)])
-    got = {r["user_key"]: r["line"] for r in describe_orders(order_note_rows(notes), member_versions(users)).collect()}
-    assert got["user_1"] == "UserId: '1'. OrderId: '1'. Ordered 'av'. user name: 'alex', age: '25'"
-    assert got["user_3"] == "UserId: '3'. OrderId: '3'. Ordered 'av'. user name: 'mike', age: '41'"
-    assert len(got) == 3
-
-
-def test_order_payment_pairs_of_three_users(spark):
-    # Made-up orders and payments; the last payment comes five seconds later.
-    notes = topic(spark, [(f'"user_{i}"', f'{{"orderId":"{i}","text":"av"}}', 0, i, 0) for i in (1, 2, 3)])
-    paid = topic(
-        spark,
-        [(f'"user_{i}"', f'{{"paidId":"{i}","text":"av"}}', 0, i, 0) for i in (1, 2, 3)]
-        + [('"user_3"', '{"paidId":"4","text":"ab"}', 0, 4, 5000)],
-    )
-    got = sorted((r["user_key"], r["line"]) for r in pair_notes(order_note_rows(notes), paid_note_rows(paid)).collect())
-    assert got == [("user_1", "1 : 1"), ("user_2", "2 : 2"), ("user_3", "3 : 3"), ("user_3", "3 : 4")]
-
-
-def test_running_product_of_one_two_three(spark):
-    factors = topic(spark, [('"user_1"', f'"{v}"', 0, i, i) for i, v in enumerate(["1", "2", "3"])])
+    assert counts == {"rain": 3, "again,": 1, "tonight": 1, "no": 1, "": 1, "here": 1}
+
+
+def test_order_descriptions_use_the_member_known_at_order_time(spark):
+    # Members and orders made up for the test: the member is renamed between two orders.
+    members = topic(spark, [
+        ('"kim"', '{"userId":"77","name":"Kim A","age":52}', 2, 10, 0),
+        ('"kim"', '{"userId":"77","name":"Kim B","age":53}', 2, 11, 500),
+    ])
+    notes = topic(spark, [('"kim"', '{"orderId":"z9","text":"lamp"}', 1, 3, 499), ('"kim"', '{"orderId":"z10","text":"desk"}', 1, 4, 500),
+                          ('"lee"', '{"orderId":"z11","text":"rug"}', 1, 5, 600)])
+    got = sorted(r["line"] for r in describe_orders(order_note_rows(notes), member_versions(members)).collect())
+    assert got == ["UserId: '77'. OrderId: 'z10'. Ordered 'desk'. user name: 'Kim B', age: '53'",
+                   "UserId: '77'. OrderId: 'z9'. Ordered 'lamp'. user name: 'Kim A', age: '52'"]
+
+
+def test_notes_pair_up_to_ten_seconds_apart(spark):
+    # Orders and payments made up for the test.
+    notes = topic(spark, [('"kim"', '{"orderId":"z9","text":"lamp"}', 0, 1, 20_000)])
+    paid = topic(spark, [('"kim"', f'{{"paidId":"p{i}","text":"x"}}', 0, i, ms) for i, ms in enumerate([9_999, 10_000, 30_000, 30_001])])
+    got = sorted(r["line"] for r in pair_notes(order_note_rows(notes), paid_note_rows(paid)).collect())
+    assert got == ["z9 : p1", "z9 : p2"]
+
+
+def test_running_product_skips_texts_that_are_not_integers(spark):
+    texts = ["-4", "2\\n", "7", "1.5", "+3"]
+    factors = topic(spark, [('"acc"', f'"{v}"', 3, i, i) for i, v in enumerate(texts)])
     rows = running_product(valid_factors(factor_rows(factors)), "account", "value").orderBy("offset").collect()
-    assert [r["product"] for r in rows] == [1, 2, 6]
+    assert [r["product"] for r in rows] == [-4, -28, -84]
+
+
+def test_numbers_followed_by_a_line_break_are_rejected(spark):
+    ends = ["", "\n", "\r", "\r\n"]
+    texts = spark.createDataFrame([(i, f"25{e}") for i, e in enumerate(ends)], "i int, s string")
+    assert [r[0] for r in texts.orderBy("i").select(int32_text(F.col("s"))).collect()] == [25, None, None, None]
+    values = spark.createDataFrame([(i, json.dumps({"a": f"25{e}", "b": f"2.5{e}"})) for i, e in enumerate(ends)], "i int, s string")
+    for field in (("a", "int"), ("b", "double")):
+        got = [r[0] for r in values.orderBy("i").select(decode_record("s", [field])).collect()]
+        assert got[0] is not None and got[1:] == [None, None, None]
+
+
+def test_infinite_amounts_survive_json(spark):
+    fields = [("orderId", "string"), ("amount", "double")]
+    rows = [('"amount":"Infinity"', float("inf")), ("Infinity", float("-inf")), ("x", 1.5)]
+    df = spark.createDataFrame(rows, "orderId string, amount double")
+    text = encode_record([(n, F.col(n)) for n, _ in fields], doubles=["amount"])
+    assert sorted(tuple(r[0]) for r in df.select(text.alias("t")).select(decode_record("t", fields)).collect()) == sorted(rows)
+
+
+def test_health_of_an_empty_archive_is_all_zero(spark):
+    row = topic_health(topic(spark, []), "text_lines").first()
+    assert tuple(row) == ("text_lines", 0, 0, 0, 0, 0, 0)
 
 
-def test_keyed_sample_lines(spark):
-    # Made-up file: a blank line, then four keyed orders.
-    text = [""] + [f'order{n},{{"orderId":"order{n}","text":"PAID"}}' for n in range(1, 5)]
-    df = spark.createDataFrame([("sample.txt", i + 1, t) for i, t in enumerate(text)], "source_file string, line_no bigint, line string")
-    messages = keyed_messages(df)
-    assert messages.count() == 4
-    out = sorted(r["out"] for r in log_lines(messages).collect())
-    assert out[0] == "MessageId: order1, Order(ID:order1, Text:PAID)"
+def test_keyed_lines_split_at_the_first_comma(spark):
+    # File made up for the test: blank, without a comma, and with commas in the value.
+    text = ["", "no comma here", 'k 1,{"orderId":"q,1","text":"a, b"}']
+    df = spark.createDataFrame([("f.txt", i + 1, t) for i, t in enumerate(text)], "source_file string, line_no bigint, line string")
+    assert [r["out"] for r in log_lines(keyed_messages(df)).collect()] == ["MessageId: k 1, Order(ID:q,1, Text:a, b)"]
 
 
 def _java_split_lower(text: str) -> list[str]:

@@ -166,7 +166,7 @@ def test_running_product_matches_brute_force_over_buckets_and_batches(spark):
 def test_frequent_items_bounds_match_brute_force(spark):
     from collections import Counter
 
-    from keyflow.operators.sketches import frequent_items
+    from keyflow.operators.sketches import frequent_items, summarise_items
 
     rnd = random.Random(2)
     items = [("hot",)] * 3000 + [("warm",)] * 700 + [(f"w{rnd.randrange(4000)}",) for _ in range(20_000)]
@@ -175,7 +175,7 @@ def test_frequent_items_bounds_match_brute_force(spark):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
     try:
         k = 50
-        got = {r["item"]: r["counter"] for r in frequent_items(df, "w", k).collect()}
+        got = {r["item"]: r["counter"] for r in frequent_items(summarise_items(df, "w", k), k).collect()}
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     exact = Counter(w for (w,) in items)

@@ -35,10 +35,10 @@ def test_no_all_pairs_joins(spark, name):
 
 
 @pytest.mark.parametrize("name", sorted(ALL))
-def test_python_runs_only_in_the_running_product_and_frequent_items(spark, name):
+def test_python_runs_only_in_the_running_product(spark, name):
     plan = _plan(ALL[name](spark, scale_dir("sf0.001")))
     uses_python = bool(re.search(r"MapInPandas|FlatMapGroupsInPandas|ArrowEvalPython|BatchEvalPython", plan))
-    assert uses_python == (name in ("running_product", "approx_heavy_words", "approx_top_products"))
+    assert uses_python == (name in ("running_product",))
 
 
 def test_discount_table_is_broadcast(spark):

@@ -247,3 +247,47 @@ def test_paid_orders_with_live_discounts_equals_batch_when_discounts_do_not_chan
         pipelines.paid_orders_live_discounts_query(spark, scale_dir(SOURCE)), scale_dir(SOURCE), oracle_sql.PAID_ORDERS_SQL
     )
     assert not problem, problem
+
+
+def test_paid_orders_in_arrival_order_lose_no_late_rows_and_ignore_replays(spark, work):
+    """Many micro-batches with late producers and a replayed batch of orders, all with default settings."""
+    from keyflow.streaming.runner import folder_stream
+
+    base, first, inter, out = str(work / "topics"), str(work / "first"), str(work / "discounted"), str(work / "paid")
+    source = scale_dir(SOURCE)
+    run_available(
+        pipelines.discounted_orders_job(
+            spark, topic_stream(spark, source, "user_orders"), topic_stream(spark, source, "profile_changes"), source,
+            str(work / "ck-first"), first,
+        )
+    )
+    discounted = pq.read_table(first).sort_by([("offset", "ascending")])
+    ts = discounted.column_names.index("ts")
+    discounted = discounted.set_column(ts, "ts", discounted["ts"].cast(pa.timestamp("us", "UTC")))
+    n = discounted.num_rows
+    parts = [discounted.slice(i * n // 5, (i + 1) * n // 5 - i * n // 5) for i in range(5)]
+    _write([*parts, parts[1]], inter, 0, 6)
+    _write(_split("payment_events", 6), os.path.join(base, "payment_events.parquet"), 0, 6)
+    orders = folder_stream(spark, inter, pipelines.DISCOUNTED_SCHEMA, 1)
+    run_available(pipelines.paid_orders_job(orders, topic_stream(spark, base, "payment_events", 1), str(work / "ck"), out))
+    problem = diff(spark.read.parquet(out), scale_dir(SOURCE), oracle_sql.PAID_ORDERS_SQL)
+    assert not problem, problem
+
+
+def test_a_job_keeps_running_and_picks_up_new_files(spark, work):
+    import time
+
+    folder, out = os.path.join(str(work), "user_orders.parquet"), str(work / "out")
+    chunks = _split("user_orders", 2)
+    _write(chunks, folder, 0, 1)
+    query = jobs.dedup_topic_job(topic_stream(spark, str(work), "user_orders"), str(work / "ck"), out, every="1 second")
+    try:
+        query.processAllAvailable()
+        before = spark.read.parquet(out).count()
+        _write(chunks, folder, 1, 2)
+        deadline = time.time() + 60
+        while spark.read.parquet(out).count() == before and time.time() < deadline:
+            time.sleep(1)
+        assert query.isActive and spark.read.parquet(out).count() > before
+    finally:
+        query.stop()
