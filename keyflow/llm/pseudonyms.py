@@ -38,7 +38,7 @@ def _shifted(characters: Column, digest: Column) -> Column:
 
     def move(c: Column, i: Column) -> Column:
         by = F.conv(F.substring(digest, (i * 2) % 62 + 1, F.lit(2)), 16, 10).cast("int")
-        within = lambda first, size: F.char(F.lit(first) + (F.ascii(c) - first + by) % size)
+        within = lambda first, size: F.char(F.lit(first) + (F.ascii(c) - first + by) % size)
         return (F.when(c.between("0", "9"), within(48, 10)).when(c.between("a", "z"), within(97, 26))
                 .when(c.between("A", "Z"), within(65, 26)).otherwise(c))
 
@@ -50,7 +50,7 @@ def permuted(value: Column, key: str) -> Column:
     characters = characters_of(value)
     half = F.floor(F.size(characters) / 2).cast("int")
     start = F.struct(F.slice(characters, F.lit(1), half).alias("a"), F.slice(characters, half + 1, F.size(characters)).alias("b"))
-    joined = lambda part: F.array_join(part, "")
+    joined = lambda part: F.array_join(part, "")
     done = F.aggregate(
         F.sequence(F.lit(1), F.lit(ROUNDS)), start,
         lambda acc, i: F.when(i % 2 == 1, F.struct(_shifted(acc["a"], _hash(key, i, joined(acc["b"]))).alias("a"), acc["b"].alias("b")))
@@ -83,7 +83,7 @@ def _date(value: Column, key: str) -> Column:
     mark = F.substring(value, 3, 1)
     iso = F.when(mark.isin(".", "/"), F.concat_ws("-", F.substring(value, 7, 4), F.substring(value, 4, 2), F.substring(value, 1, 2))).otherwise(value)
     number = F.datediff(F.try_to_timestamp(iso, F.lit("yyyy-MM-dd")), F.lit(FIRST_DAY).cast("date"))
-    by = lambda i, part: F.conv(F.substring(_hash(key, i, part.cast("string")), 1, 8), 16, 10).cast("bigint")
+    by = lambda i, part: F.conv(F.substring(_hash(key, i, part.cast("string")), 1, 8), 16, 10).cast("bigint")
     start = F.struct(F.floor(number / columns).cast("bigint").alias("a"), (number % columns).cast("bigint").alias("b"))
     moved = F.aggregate(
         F.sequence(F.lit(1), F.lit(ROUNDS)), start,
@@ -98,8 +98,8 @@ def _date(value: Column, key: str) -> Column:
 def _address(value: Column, key: str) -> Column:
     """Another network address, or the text as it is if a part exceeds 255."""
     parts = F.transform(F.split(value, r"\."), lambda p: p.cast("int"))
-    text = lambda acc, i, j: F.concat_ws(".", acc[i].cast("string"), acc[j].cast("string"))
-    byte = lambda digest, at: F.conv(F.substring(digest, at, 2), 16, 10).cast("int")
+    text = lambda acc, i, j: F.concat_ws(".", acc[i].cast("string"), acc[j].cast("string"))
+    byte = lambda digest, at: F.conv(F.substring(digest, at, 2), 16, 10).cast("int")
 
     def turn(acc: Column, i: Column) -> Column:
         a, b = _hash(key, i, text(acc, 2, 3)), _hash(key, i, text(acc, 0, 1))
@@ -113,7 +113,7 @@ def _address(value: Column, key: str) -> Column:
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one match of :data:`PATTERN`; invalid numbers and dates stay."""
     name = F.substring_index(value, "@", 1)
-    whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
+    whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     return (
         F.when(value.contains("@"), F.concat(permuted(name, key), F.lit("@"), F.substring_index(value, "@", -1)))
         .when(whole(DATE), _date(value, key)).when(whole(CARD), _card(value, key))

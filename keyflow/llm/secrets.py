@@ -98,6 +98,6 @@ def secret_scan_query(spark: SparkSession, base: str) -> DataFrame:
     """Secrets of every document, from a new ledger: counts per basic kind, and all spans."""
     found = secrets_in(read_table(spark, base, "documents"), fresh_location(spark, "secret-ledger"))
     spans = F.split("spans", ",")
-    of = lambda *kinds: F.filter(spans, lambda s: F.split(s, ":")[0].isin(*kinds))
+    of = lambda *kinds: F.filter(spans, lambda s: F.split(s, ":")[0].isin(*kinds))
     counts = [F.size(of(k)).cast("bigint").alias(f"n_{k}") for k in ("assign", "access", "hex")]
     return found.select("doc_id", *counts, F.sha2(F.array_join(of("assign", "access", "hex"), ","), 256).alias("base_sha256"), "spans")

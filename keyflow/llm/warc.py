@@ -46,7 +46,7 @@ def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: st
     repeats, _ = broadcast_if_small(saved(repeats, "revisits"), MAX_BROADCAST_ROWS)
 
     revisit = F.col("first").isNotNull()
-    line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
+    line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     block = F.when(revisit, F.lit(HTTP)).otherwise(F.concat(F.lit(HTTP), "html"))
     record = F.concat(
         F.lit(MARK),
@@ -147,7 +147,7 @@ def page_archive_query(spark: SparkSession, base: str) -> DataFrame:
     path = fresh_location(spark, "archive")
     write_archive(read_table(spark, base, "pages"), path)
     records = read_archive(spark, path)
-    number = lambda name: F.regexp_extract(field(name), r"(-?\d+)", 1)
+    number = lambda name: F.regexp_extract(field(name), r"(-?\d+)", 1)
     revisit = field("WARC-Type") == "revisit"
     return records.select(
         number("WARC-Record-ID").cast("bigint").alias("page_id"),
