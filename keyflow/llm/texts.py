@@ -29,6 +29,7 @@ ARROW_TYPES = {
     "binary": pa.binary(),
     "array<bigint>": pa.list_(pa.int64()),
     "array<double>": pa.list_(pa.float64()),
+    "array<string>": pa.list_(pa.string()),
 }
 
 

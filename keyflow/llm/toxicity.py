@@ -11,8 +11,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm.texts import map_texts, read_table
-from keyflow.session import cut_lineage, fresh_location
+from keyflow.llm.texts import map_texts, read_table, saved
 
 #: Insults, in lower case.
 INSULTS = frozenset("""
@@ -34,9 +33,22 @@ PLAIN = str.maketrans("0134578@$!", "oieastbasi", ".*-_+~'|#%&")
 TRAINING_ROWS = 20_000
 THRESHOLD = 0.3
 
+#: The learned lexicon holds words cut to this many letters, so inflected forms count together.
+STEM = 5
+#: A stem is learned if it stands in this many toxic texts and its log-odds reach the weight.
+LEAST_TEXTS = 3
+LEAST_WEIGHT = 1.5
+LEXICON_SIZE = 5_000
 
-def features(text: str | None) -> list[float]:
-    """Length, insult densities, nearness to the second person, capitals and punctuation."""
+
+def stems(words: list[str]) -> list[str]:
+    """The beginnings of ``words`` without punctuation around them."""
+    return [w.strip(EDGES)[:STEM] for w in words]
+
+
+def features(text: str | None, lexicon: dict[str, float]) -> list[float]:
+    """Length, densities of listed insults and of the stems in ``lexicon``, nearness to the
+    second person, capitals and punctuation."""
     text = text or ""
     words = text.lower().split()
     n = max(len(words), 1)
@@ -57,48 +69,86 @@ def features(text: str | None) -> list[float]:
         if insult:
             plain += 1
             near += any(w.strip(EDGES) in SECOND_PERSON for w in words[max(i - NEAR, 0) : i + NEAR + 1])
+    learned = [lexicon[s] for s in stems(words) if s in lexicon]
     letters = max(sum(map(len, words)), 1)
     capitals = sum(map(text.count, "ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
     marks = sum(map(text.count, EDGES))
     return [math.log1p(len(words)), (plain + hidden) / n, float(min(plain + hidden, 50)), hidden / n, float(min(hidden, 50)), near / n,
-            float(min(near, 50)), capitals / letters, text.count("!") / n, text.count("?") / n, marks / n, odd / n]
+            float(min(near, 50)), capitals / letters, text.count("!") / n, text.count("?") / n, marks / n, odd / n,
+            sum(learned) / math.sqrt(n), len(learned) / n, float(min(len(learned), 50)), max(learned, default=0.0)]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Boosted trees and their calibration; without trees every score is ``constant``."""
+    """Learned stems, boosted trees and their calibration; without trees every score is ``constant``."""
 
+    lexicon: dict[str, float]
     trees: GBTClassificationModel | None
     calibration: IsotonicRegressionModel | None
     constant: float = 0.0
 
-    def score(self, frame: DataFrame, features: str = "features") -> DataFrame:
-        """``frame`` with the column ``features`` replaced by ``score``, between 0 and 1."""
-        kept = [c for c in frame.columns if c != features]
+    def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
+        """``docs`` with the column ``text`` replaced by ``score``, between 0 and 1."""
+        kept = [c for c in docs.columns if c != text]
         if self.trees is None:
-            return frame.select(*kept, F.lit(self.constant).alias("score"))
-        raw = self.trees.transform(frame.withColumn(features, array_to_vector(features)))
+            return docs.select(*kept, F.lit(self.constant).alias("score"))
+        raw = self.trees.transform(with_features(docs, self.lexicon, text))
         raw = raw.withColumn("raw", vector_to_array("probability")[1])
         return self.calibration.transform(raw).select(*kept, F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score")).alias("score"))
 
 
-def train(frame: DataFrame, features: str = "features", label: str = "toxic", key: str = "doc_id", rows: int = TRAINING_ROWS, seed: int = 7) -> ToxicityModel:
-    """Fit on at most ``rows`` labelled rows, chosen by a hash of ``key``.
+def with_features(docs: DataFrame, lexicon: dict[str, float], text: str = "text") -> DataFrame:
+    """``docs`` with the column ``text`` replaced by the vector ``features``."""
+    made = map_texts(docs, text, {"features": "array<double>"}, lambda texts: [(features(x, lexicon),) for x in texts])
+    return made.withColumn("features", array_to_vector("features"))
 
-    Two thirds grow the trees, the rest calibrates their scores by isotonic regression.
-    Labels other than 0 and 1 are left out. With one kind of label, the score is that label;
-    without any it is 0.
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, seed: int = 7) -> DataFrame:
+    """``text``, ``label`` and ``order`` of at most ``rows`` labelled documents, chosen by a hash of their id.
+
+    Labels other than 0 and 1 are left out. An id that several rows share counts once for each label.
+    """
+    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("double").alias("label")).distinct()
+    order = F.xxhash64(F.lit(seed), "doc_id")
+    chosen = known.join(docs.select("doc_id"), "doc_id", "left_semi").withColumn("order", order).orderBy("order", "label").limit(rows)
+    texts = docs.join(F.broadcast(saved(chosen, "labelled-ids")), "doc_id")
+    return saved(texts.groupBy("doc_id", "label", "order").agg(F.min("text").alias("text")).drop("doc_id"), "labelled-texts")
+
+
+def learn_lexicons(sample: DataFrame, parts: list[str]) -> list[dict[str, float]]:
+    """For each SQL condition in ``parts``: the stems typical of toxic texts among those rows, with their log-odds."""
+    found = map_texts(sample, "text", {"stems": "array<string>"}, lambda texts: [(sorted(set(stems((x or "").lower().split()))),) for x in texts])
+    sums = [F.count_if(F.expr(f"label = {y} and {part}")).alias(f"n{i}_{y}") for i, part in enumerate(parts) for y in (0, 1)]
+    texts = sample.agg(*sums).first()
+    often = " or ".join(f"n{i}_1 >= {LEAST_TEXTS}" for i in range(len(parts)))
+    counts = saved(found.withColumn("stem", F.explode("stems")).where("stem <> ''").groupBy("stem").agg(*sums).where(often), "stems")
+    lexicons = []
+    for i in range(len(parts)):
+        rate = [(F.col(f"n{i}_{y}") + 0.5) / (texts[f"n{i}_{y}"] + 1.0) for y in (0, 1)]
+        weighed = counts.where(f"n{i}_1 >= {LEAST_TEXTS}").select("stem", F.log(rate[1] / rate[0]).alias("weight"))
+        typical = weighed.where(F.col("weight") >= LEAST_WEIGHT).orderBy(F.desc("weight"), "stem").limit(LEXICON_SIZE)
+        lexicons.append({r["stem"]: r["weight"] for r in typical.collect()})
+    return lexicons
+
+
+def train(sample: DataFrame, seed: int = 7) -> ToxicityModel:
+    """Fit on all rows of ``sample``, as :func:`labelled_sample` returns them.
+
+    Each half of the rows gets its features from stems learned on the other half, so that the
+    trees see them as they will be in new texts; the model keeps those of all rows. Two thirds
+    grow the trees, the rest calibrates their scores by isotonic regression. With one kind of
+    label, the score is that label; without any it is 0.
     """
-    order = F.xxhash64(F.lit(seed), key)
-    chosen = frame.where(F.col(label).isin(0, 1)).select(array_to_vector(features).alias("features"), F.col(label).cast("double").alias("label"), order.alias("order"))
-    chosen = cut_lineage(chosen.orderBy("order", "label").limit(rows))
     grows = F.pmod("order", F.lit(3)) != 0
-    seen = chosen.agg(F.count("*"), F.min("label"), F.max("label"), F.count_if(grows), F.count_if(~grows)).first()
+    seen = sample.agg(F.count("*"), F.min("label"), F.max("label"), F.count_if(grows), F.count_if(~grows)).first()
     if seen[1] == seen[2] or not seen[3] or not seen[4]:
-        return ToxicityModel(None, None, seen[1] if seen[0] and seen[1] == seen[2] else 0.0)
-    trees = GBTClassifier(maxDepth=3, maxIter=15, stepSize=0.2, minInstancesPerNode=5, seed=seed).fit(chosen.where(grows))
-    rest = trees.transform(chosen.where(~grows)).select("label", vector_to_array("probability")[1].alias("raw"))
-    return ToxicityModel(trees, IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="score").fit(rest))
+        return ToxicityModel({}, None, None, seen[1] if seen[0] and seen[1] == seen[2] else 0.0)
+    halves = ["pmod(order, 2) = 0", "pmod(order, 2) = 1"]
+    first, second, lexicon = learn_lexicons(sample, [*halves, "true"])
+    frame = saved(with_features(sample.where(halves[0]), second).union(with_features(sample.where(halves[1]), first)), "features")
+    trees = GBTClassifier(maxDepth=3, maxIter=15, stepSize=0.2, minInstancesPerNode=5, seed=seed).fit(frame.where(grows))
+    rest = trees.transform(frame.where(~grows)).select("label", vector_to_array("probability")[1].alias("raw"))
+    return ToxicityModel(lexicon, trees, IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="score").fit(rest))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, learn: str = "true", threshold: float = THRESHOLD) -> DataFrame:
@@ -109,12 +159,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: str = "true", thre
     ids are scored like any other, a null text like an empty one. Empty tables give no rows,
     or scores of 0 if only the labels are missing. Other columns are ignored.
     """
-    at = fresh_location(docs.sparkSession, "features")
-    frame = docs.select(F.col("doc_id"), F.col("text"))
-    map_texts(frame, "text", {"features": "array<double>"}, lambda texts: [(features(x),) for x in texts]).write.parquet(at)
-    frame = docs.sparkSession.read.parquet(at)
-    model = train(frame.join(labels.where(learn).select("doc_id", "toxic"), "doc_id"))
-    return model.score(frame).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+    docs = docs.select("doc_id", "text")
+    model = train(labelled_sample(docs, labels.where(learn)))
+    return model.score(docs).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def toxicity_query(spark: SparkSession, base: str) -> DataFrame:
