@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.json_codec import encode_record
 from keyflow.operators.joins import as_of_join
 from keyflow.sources.decoded import decode_topic
-from keyflow.sources.topics import json_key, read_topic
+from keyflow.sources.topics import json_key_times, read_topic
 
 
 def event_rows(raw: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def enrich(as_of: DataFrame) -> DataFrame:
 def _as_of(spark: SparkSession, base: str) -> DataFrame:
     raw = read_topic(spark, base, "activity_events")
     persons = person_versions(read_topic(spark, base, "person_changes"))
-    key_times = raw.select(json_key().alias("user_key"), F.col("timestamp").alias("ts"))
+    key_times = json_key_times(raw)
     return events_as_of_person(event_rows(raw), persons, key_times)
 
 

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from keyflow.functions.json_codec import decode_record
 from keyflow.session import fresh_location
-from keyflow.schemas import ORDER_NOTE
+from keyflow.sources.decoded import decode_topic
+from keyflow.streaming.runner import append_batches, run_available, start
 
 
 def read_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -65,15 +66,18 @@ def ingest_keyed_lines_query(spark: SparkSession, base: str) -> DataFrame:
 
 def log_lines(messages: DataFrame) -> DataFrame:
     """One 'MessageId: <key>, Order(ID:<orderId>, Text:<text>)' line per decodable message."""
-    rec = decode_record(F.col("value"), ORDER_NOTE)
+    # As records of the order notes, so that the staged decoder reads each value once.
+    records = messages.select(
+        F.lit(None).cast("binary").alias("key"), "value", F.lit(0).alias("partition"), F.col("line_no").alias("offset"),
+        F.lit(None).cast("timestamp").alias("timestamp"), "source_file", "line_no", F.col("key").alias("message_key"))
     return (
-        messages.select("source_file", "line_no", "key", rec.alias("_o"))
-        .filter(F.col("_o").isNotNull())
+        decode_topic(records, "order_notes", keep=["source_file", "line_no", "message_key"])
+        .filter("decoded")
         .select(
             "source_file",
             "line_no",
             F.format_string(
-                "MessageId: %s, Order(ID:%s, Text:%s)", F.col("key"), F.col("_o.orderId"), F.col("_o.text")
+                "MessageId: %s, Order(ID:%s, Text:%s)", F.col("message_key"), F.col("value.orderId"), F.col("value.text")
             ).alias("out"),
         )
     )
@@ -88,26 +92,22 @@ ORDER_LINES_SCHEMA = "source_file string, line_no bigint, line string"
 
 
 def order_log_job(spark: SparkSession, lines_path: str, checkpoint: str, out_path: str, max_files_per_trigger: int | None = None,
-                  every: str | None = None):
+                  every: str | None = None, rows_path: str | None = None) -> StreamingQuery:
     """Log order lines continuously: new line files are loaded as messages and their
     description lines appended to the text folder ``out_path``.
 
-    The file sink records each committed batch in its log, and the checkpoint
-    records which input files were processed, so after a stop a restart reads
-    only new files and writes no line twice. With ``every`` the job keeps running and
-    looks for new files that often.
+    A description may hold line breaks; ``rows_path`` keeps each as one row of a Parquet
+    folder too. The checkpoint records which input files were processed, and a repeated
+    micro-batch overwrites its own output, so after a stop a restart reads only new files
+    and writes no line twice. With ``every`` the job keeps running and looks for new files
+    that often.
     """
     reader = spark.readStream.schema(ORDER_LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     logged = log_lines(keyed_messages(reader.parquet(lines_path)))
-    return (
-        logged.select(F.col("out").alias("value"))
-        .writeStream.format("text")
-        .option("checkpointLocation", checkpoint)
-        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .start(out_path)
-    )
+    sink = append_batches(rows_path or f"{checkpoint.rstrip('/')}-rows", out_path, F.col("out"))
+    return start(logged, checkpoint, "append", sink=sink, processing_time=every)
 
 
 def order_log_stream_query(spark: SparkSession, base: str) -> DataFrame:
@@ -119,6 +119,6 @@ def order_log_stream_query(spark: SparkSession, base: str) -> DataFrame:
     root = fresh_location(spark, "order-log")
     lines_path = f"{base.rstrip('/')}/order_lines.parque[t]"
     for _ in range(2):
-        q = order_log_job(spark, lines_path, f"{root}/checkpoint", f"{root}/log")
-        q.awaitTermination()
-    return spark.read.text(f"{root}/log").select(F.col("value").alias("out"))
+        q = order_log_job(spark, lines_path, f"{root}/checkpoint", f"{root}/log", rows_path=f"{root}/rows")
+        run_available(q)
+    return spark.read.parquet(f"{root}/rows").select("out")

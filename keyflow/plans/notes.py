@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from keyflow.operators.joins import as_of_join, interval_anti_join, interval_join
 from keyflow.sources.decoded import decode_topic
-from keyflow.sources.topics import json_key, read_topic
+from keyflow.sources.topics import json_key_times, read_topic
 
 PAIR_WINDOW_MS = 10_000
 
@@ -68,7 +68,7 @@ def order_descriptions_query(spark: SparkSession, base: str) -> DataFrame:
     """Each order note described with its user's id, name and age as known at order time."""
     raw = read_topic(spark, base, "order_notes")
     members = member_versions(read_topic(spark, base, "member_changes"))
-    key_times = raw.select(json_key().alias("user_key"), F.col("timestamp").alias("ts"))
+    key_times = json_key_times(raw)
     return describe_orders(order_note_rows(raw), members, key_times)
 
 

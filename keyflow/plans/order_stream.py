@@ -18,6 +18,7 @@ from keyflow.plans.orders import order_rows
 from keyflow.operators.sketches import heavy_hitters
 from keyflow.session import fresh_location
 from keyflow.sources.decoded import decode_topic
+from keyflow.sources.sinks import write_messages
 from keyflow.sources.topics import RAW_COLUMNS, distinct_records, read_topic
 
 OFFSET_BUCKET = 1 << 16
@@ -156,8 +157,10 @@ def order_messages(orders: DataFrame) -> DataFrame:
 
 
 def encode_orders_json_query(spark: SparkSession, base: str) -> DataFrame:
-    """Each decodable order as a compact JSON message keyed by its user key."""
-    return order_messages(_distinct_orders(spark, base))
+    """Each decodable order as a compact JSON message keyed by its user key, written to a new topic folder and read back."""
+    path = fresh_location(spark, "encoded-orders")
+    write_messages(order_messages(_distinct_orders(spark, base)), path)
+    return spark.read.parquet(path)
 
 
 def approx_distinct_buyers_query(spark: SparkSession, base: str) -> DataFrame:

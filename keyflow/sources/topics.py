@@ -94,3 +94,12 @@ def key_text(fmt: str) -> Column:
 def value_text() -> Column:
     """The value bytes as UTF-8 text (null for a tombstone)."""
     return F.col("value").cast("string")
+
+
+def json_key_times(raw: DataFrame) -> DataFrame:
+    """``user_key`` and ``ts`` of every archived record with JSON keys, without decoding values.
+
+    The one-row generator keeps later filters on the key from repeating its parse.
+    """
+    rows = raw.select(json_key().alias("user_key"), F.col("timestamp").alias("ts"))
+    return rows.select(F.inline(F.array(F.struct("user_key", "ts"))))

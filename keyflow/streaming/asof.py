@@ -1,104 +1,53 @@
-"""Streaming stream-table join: each event meets its key's table record as it stands.
+"""Streaming stream-table join: each event meets its key's table record at event time.
 
-Both inputs are unioned and grouped by key; a per-key state holds the table
-record with the highest offset seen so far. Within a micro-batch a key's rows
-are ordered by (timestamp, table first, offset), so an event meets the best
-table record at or before its time among everything received up to then. A
-table record arriving later never revises an event already emitted. When each
-input arrives in timestamp order this equals the batch ``as_of_join``.
+Both inputs arrive in one streaming query. Every micro-batch adds its table records to a
+folder of versions beside the checkpoint and joins its events with all versions received so
+far, by the same time-bucketed ``as_of_join`` that batch jobs use. So a key that owns most
+events is spread over many tasks, and an event that arrives late still meets the record of
+its own time. A table record arriving later never revises an event already emitted. When
+table records arrive before the events that need them, the result equals the batch join.
 
-Rows travel through the Python state function as JSON text (written and read
-back by Spark's own JSON functions), so the function works for any record
-layout and needs nothing but pandas and NumPy.
+A replayed micro-batch overwrites its own folders and ignores versions of later ones.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from keyflow.streaming.runner import start
 
-_OUT = "_k string, _body string, _found boolean, _state string"
-_STATE = "offset long, state string"
 
-
-def _as_of_step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    pdf = pdf.sort_values(["_ts", "_side", "_o"], kind="stable").reset_index(drop=True)
-    is_table = (pdf["_side"] == 0).to_numpy()
-    offsets = pdf["_o"].to_numpy(dtype=np.int64)
-    if state.exists:
-        init_offset, init_state = int(state.get[0]), state.get[1]
-    else:
-        init_offset, init_state = -1, None
-    table_offsets = np.where(is_table, offsets, -1)
-    best = np.maximum.accumulate(np.concatenate([[init_offset], table_offsets]))[1:]
-    payload = dict(zip(offsets[is_table].tolist(), pdf["_body"][is_table].tolist()))
-    payload[init_offset] = init_state
-    stream_idx = np.flatnonzero(~is_table)
-    found = best[stream_idx] >= 0
-    states = [payload.get(int(b)) if b >= 0 else None for b in best[stream_idx]]
-    if len(best):
-        final = int(best[-1])
-        if final >= 0:
-            state.update((final, payload.get(final)))
-    yield pd.DataFrame(
-        {
-            "_k": [key[0]] * len(stream_idx),
-            "_body": pdf["_body"].to_numpy()[stream_idx],
-            "_found": found,
-            "_state": states,
-        }
-    )
-
-
-def stream_table_join(
-    stream: DataFrame,
+def start_with_table(
+    events: DataFrame,
     table: DataFrame,
-    key: str,
-    ts: str,
-    table_state: str,
-) -> DataFrame:
-    """Join a keyed event stream with a changelog stream as of each event's time.
-
-    ``stream``: key, ts and payload columns. ``table``: key, ts, ``offset`` and
-    ``table_state`` (a struct, null for a delete). Returns the stream's
-    columns plus ``match_found`` (some table record preceded the event) and
-    ``match`` (the record's state, null when none or deleted).
+    checkpoint: str,
+    process: Callable[[DataFrame, DataFrame, int], None],
+    every: str | None = None,
+    key: str = "user_key",
+) -> StreamingQuery:
+    """Call ``process(events, versions, batch_id)`` for each micro-batch.
+
+    ``events`` and ``table`` are streams that share the column ``key``; rows without a key
+    are dropped. ``versions`` holds the table records received so far for the keys of the
+    batch's events.
     """
-    stream_schema = stream.schema
-    state_type = table.schema[table_state].dataType
-    s = stream.filter(F.col(key).isNotNull()).select(
-        F.col(key).alias("_k"),
-        F.col(ts).alias("_ts"),
-        F.lit(1).alias("_side"),
-        F.lit(-1).cast("long").alias("_o"),
-        F.to_json(F.struct(*[F.col(c) for c in stream.columns])).alias("_body"),
-    )
-    t = table.filter(F.col(key).isNotNull()).select(
-        F.col(key).alias("_k"),
-        F.col(ts).alias("_ts"),
-        F.lit(0).alias("_side"),
-        F.col("offset").alias("_o"),
-        F.to_json(F.struct(F.col(table_state).alias("v"))).alias("_body"),
-    )
-    joined = s.unionByName(t).groupBy("_k").applyInPandasWithState(
-        _as_of_step,
-        outputStructType=_OUT,
-        stateStructType=_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    body = F.from_json(F.col("_body"), stream_schema)
-    state_schema = T.StructType([T.StructField("v", state_type)])
-    match = F.from_json(F.col("_state"), state_schema).getField("v")
-    return joined.select(body.alias("_s"), F.col("_found").alias("match_found"), match.alias("match")).select(*[F.col(f"_s.{c}").alias(c) for c in stream.columns], "match_found", "match")
+    at = f"{checkpoint.rstrip('/')}-versions"
+    event, version = F.struct(*events.columns), F.struct(*table.columns)
+    both = events.where(F.col(key).isNotNull()).select(event.alias("event"), F.lit(None).cast(table.schema).alias("version")).unionByName(
+        table.where(F.col(key).isNotNull()).select(F.lit(None).cast(events.schema).alias("event"), version.alias("version")))
+    schema = table.schema
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        batch.where("version is not null").select("version.*").write.mode("overwrite").parquet(f"{at}/batch={batch_id}")
+        rows = batch.where("event is not null").select("event.*")
+        known = batch.sparkSession.read.schema(f"{schema.toDDL()}, batch bigint").parquet(at)
+        known = known.where(F.col("batch") <= batch_id).drop("batch").join(rows.select(key).distinct(), key, "left_semi")
+        process(rows, known, batch_id)
+        batch.unpersist()
+
+    return start(both, checkpoint, "append", sink=write, processing_time=every)

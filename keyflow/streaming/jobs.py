@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -56,9 +56,9 @@ def _words(raw_lines: DataFrame) -> DataFrame:
     return lines.select("ts", F.explode(tokenize(F.col("value"))).alias("word"))
 
 
-def update_lines(updates: DataFrame) -> DataFrame:
+def update_line() -> Column:
     """One printable line per count update: K: '<word>'. V: '<count>'."""
-    return updates.select(F.format_string("K: '%s'. V: '%s'", F.col("word"), F.col("count")).alias("value"))
+    return F.format_string("K: '%s'. V: '%s'", F.col("word"), F.col("count"))
 
 
 def word_count_job(
@@ -69,17 +69,7 @@ def word_count_job(
     and, with ``lines_path``, one printable line per changed count to that text folder.
     """
     counts = _words(raw_lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    if lines_path is None:
-        return start(counts, checkpoint, "update", sink=append_batches(updates_path), processing_time=every)
-    write_rows = append_batches(updates_path)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        write_rows(batch, batch_id)
-        update_lines(batch).write.mode("overwrite").text(f"{lines_path.rstrip('/')}/batch={batch_id}")
-        batch.unpersist()
-
-    return start(counts, checkpoint, "update", sink=write, processing_time=every)
+    return start(counts, checkpoint, "update", sink=append_batches(updates_path, lines_path, update_line()), processing_time=every)
 
 
 def word_counts_state(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -194,8 +184,13 @@ def _fold_products(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iter
     )
 
 
-def running_product_job(raw_factors: DataFrame, checkpoint: str, path: str, every: str | None = None) -> StreamingQuery:
-    """Per-account running products with the product kept as state between micro-batches."""
+def running_product_job(raw_factors: DataFrame, checkpoint: str, path: str, every: str | None = None,
+                        lines_path: str | None = None) -> StreamingQuery:
+    """Per-account running products with the product kept as state between micro-batches.
+
+    With ``lines_path`` each product also goes to that text folder, one a line, and rows go to
+    one folder per micro-batch.
+    """
     d = decode_topic(_distinct(raw_factors), "factor_inputs")
     valid = d.select(
         F.col("key_text").alias("account"), "partition", "offset", int32_text(F.col("value")).alias("value")
@@ -207,7 +202,8 @@ def running_product_job(raw_factors: DataFrame, checkpoint: str, path: str, ever
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
-    return start(out, checkpoint, "append", path=path, processing_time=every)
+    sink = append_batches(path, lines_path, F.col("product").cast("string")) if lines_path else None
+    return start(out, checkpoint, "append", sink=sink, path=path, processing_time=every)
 
 
 def factor_quarantine_job(raw_factors: DataFrame, checkpoint: str, path: str, every: str | None = None) -> StreamingQuery:
@@ -250,10 +246,13 @@ DEFAULT_JOIN_GRACE = "86380 seconds"  # 24 hours minus twice the 10-second windo
 
 def order_payment_pairs_job(
     raw_notes: DataFrame, raw_paid: DataFrame, checkpoint: str, path: str, grace: str = DEFAULT_JOIN_GRACE,
-    every: str | None = None,
+    every: str | None = None, lines_path: str | None = None,
 ) -> StreamingQuery:
     """Pair order and paid notes within ten seconds as both streams arrive.
 
+    With ``lines_path`` each pair's line also goes to that text folder, and rows go to one
+    folder per micro-batch.
+
     Both inputs carry a watermark of ``grace``: records older than that behind
     the newest event time are dropped as late, and join state older than the
     watermark is evicted.
@@ -297,7 +296,8 @@ def order_payment_pairs_job(
         "paid_partition",
         "paid_offset",
     )
-    return start(pairs, checkpoint, "append", path=path, processing_time=every)
+    sink = append_batches(path, lines_path, F.col("line")) if lines_path else None
+    return start(pairs, checkpoint, "append", sink=sink, path=path, processing_time=every)
 
 
 def order_payment_pairs_stream_query(spark: SparkSession, base: str) -> DataFrame:

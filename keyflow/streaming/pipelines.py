@@ -4,8 +4,8 @@
 * describe order notes with the member known at order time;
 * paid orders: discount each order by its as-of profile, then pair it with
   PAID payments within five minutes. This runs as two chained queries: the
-  first writes discounted orders to an intermediate folder through the
-  exactly-once file sink, the second reads that folder as a stream and runs the
+  first writes discounted orders to an intermediate folder, one part per
+  micro-batch, the second reads that folder as a stream and runs the
   watermarked stream-stream interval join against payments. The discount
   lookup either uses the snapshot taken when the job starts, or re-reads the
   discount changelog in every micro-batch so it follows discount changes.
@@ -17,21 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keyflow.plans.events import enriched_messages, event_rows, person_versions
-from keyflow.plans.notes import member_versions, order_note_rows
-from keyflow.plans.orders import PAID, discount_table, order_rows, profile_versions
-from keyflow.operators.joins import broadcast_if_small
+from keyflow.plans.events import enrich, enriched_messages, event_rows, events_as_of_person, person_versions
+from keyflow.plans.notes import describe_orders, member_versions, order_note_rows
+from keyflow.plans.orders import (PAID, apply_discount, discount_table, order_rows, orders_as_of_profile,
+                                  paid_order_messages, profile_versions, with_profile)
 from keyflow.session import fresh_location
 from keyflow.sources.decoded import decode_topic
 from keyflow.sources.topics import read_topic
-from keyflow.streaming.asof import stream_table_join
-from keyflow.streaming.runner import folder_stream, run_available, start, topic_stream
+from keyflow.streaming.asof import start_with_table
+from keyflow.streaming.runner import append_batches, folder_stream, run_available, start, topic_stream
 
 PAYMENT_WINDOW = "300 seconds"
 #: 24 hours less twice the payment window. Producers run hours late; pass a delay measured
 #: by ``keyflow.plans.health.watermark_delay`` to keep less state.
 DEFAULT_GRACE = "85800 seconds"
-MAX_BROADCAST_DISCOUNTS = 100_000
 
 
 def _distinct(raw: DataFrame) -> DataFrame:
@@ -49,32 +48,14 @@ def enrich_events_job(
 ) -> StreamingQuery:
     """Enrich events as they arrive; rows go to ``path`` and, with ``topic_path``, the
     republished JSON messages {userId, eventText, name, age} keyed by user go to that
-    topic folder (never the input topic). Each micro-batch writes its own folders,
-    overwritten if the batch is replayed, so nothing is written twice.
+    topic folder (never the input topic).
     """
-    events = event_rows(_distinct(raw_events))
-    joined = stream_table_join(events, person_versions(raw_persons), "user_key", "ts", "state")
-    m = F.col("match")
-    out = joined.filter(m.isNotNull()).select(
-        "user_key",
-        m.getField("id").alias("user_id"),
-        "event_text",
-        m.getField("name").alias("name"),
-        m.getField("age").alias("age"),
-        "ts",
-        "partition",
-        "offset",
-    )
-    if topic_path is None:
-        return start(out, checkpoint, "append", path=path, processing_time=every)
+    write = append_batches(path, topic_path=topic_path, messages=enriched_messages)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
-        enriched_messages(batch).write.mode("overwrite").parquet(f"{topic_path.rstrip('/')}/batch={batch_id}")
-        batch.unpersist()
+    def process(events: DataFrame, persons: DataFrame, batch_id: int) -> None:
+        write(enrich(events_as_of_person(events, persons)), batch_id)
 
-    return start(out, checkpoint, "append", sink=write, processing_time=every)
+    return start_with_table(event_rows(_distinct(raw_events)), person_versions(raw_persons), checkpoint, process, every)
 
 
 def enrich_events_stream_query(spark: SparkSession, base: str) -> DataFrame:
@@ -91,21 +72,17 @@ def enrich_events_stream_query(spark: SparkSession, base: str) -> DataFrame:
 
 # -- order descriptions ----------------------------------------------------------
 
-def order_descriptions_job(raw_notes: DataFrame, raw_members: DataFrame, checkpoint: str, path: str, every: str | None = None) -> StreamingQuery:
-    """Describe order notes with their member as both streams arrive."""
-    notes = order_note_rows(_distinct(raw_notes))
-    joined = stream_table_join(notes, member_versions(raw_members), "user_key", "ts", "state")
-    m = F.col("match")
-    line = F.format_string(
-        "UserId: '%s'. OrderId: '%s'. Ordered '%s'. user name: '%s', age: '%s'",
-        m.getField("userId"),
-        F.col("order_id"),
-        F.col("text"),
-        m.getField("name"),
-        m.getField("age").cast("string"),
-    )
-    out = joined.filter(m.isNotNull()).select("user_key", line.alias("line"), "ts", "partition", "offset")
-    return start(out, checkpoint, "append", path=path, processing_time=every)
+def order_descriptions_job(raw_notes: DataFrame, raw_members: DataFrame, checkpoint: str, path: str, every: str | None = None,
+                           lines_path: str | None = None) -> StreamingQuery:
+    """Describe order notes with their member as both streams arrive; with ``lines_path``
+    the descriptions also go to that text folder.
+    """
+    write = append_batches(path, lines_path, F.col("line"))
+
+    def process(notes: DataFrame, members: DataFrame, batch_id: int) -> None:
+        write(describe_orders(notes, members), batch_id)
+
+    return start_with_table(order_note_rows(_distinct(raw_notes)), member_versions(raw_members), checkpoint, process, every)
 
 
 def order_descriptions_stream_query(spark: SparkSession, base: str) -> DataFrame:
@@ -114,36 +91,18 @@ def order_descriptions_stream_query(spark: SparkSession, base: str) -> DataFrame
     run_available(
         order_descriptions_job(
             topic_stream(spark, base, "order_notes"), topic_stream(spark, base, "member_changes"),
-            f"{root}/checkpoint", f"{root}/out",
+            f"{root}/checkpoint", f"{root}/out", lines_path=f"{root}/lines",
         )
     )
-    return spark.read.parquet(f"{root}/out")
+    return spark.read.parquet(f"{root}/out").drop("batch")
 
 
 # -- paid orders -----------------------------------------------------------------
 
-ORDERS_WITH_PROFILE_SCHEMA = (
+DISCOUNTED_SCHEMA = (
     "user_key string, order_id string, user_id string, products array<string>, amount double, "
-    "ts timestamp, partition int, offset bigint, profile string"
+    "ts timestamp, partition int, offset bigint, profile string, discount double"
 )
-DISCOUNTED_SCHEMA = ORDERS_WITH_PROFILE_SCHEMA + ", discount double"
-
-
-def _orders_with_profile(raw_orders: DataFrame, raw_profiles: DataFrame) -> DataFrame:
-    orders = order_rows(_distinct(raw_orders)).filter(F.col("user_key").isNotNull())
-    joined = stream_table_join(orders, profile_versions(raw_profiles), "user_key", "ts", "state")
-    return joined.filter(F.col("match").isNotNull()).select(*orders.columns, F.col("match").alias("profile"))
-
-
-def _discount(owp: DataFrame, discounts: DataFrame) -> DataFrame:
-    d, _ = broadcast_if_small(
-        discounts.select("profile_key", F.col("amount").alias("discount")), MAX_BROADCAST_DISCOUNTS
-    )
-    return (
-        owp.join(d, F.col("profile") == F.col("profile_key"), "inner")
-        .withColumn("amount", F.col("amount") - F.col("discount"))
-        .drop("profile_key")
-    )
 
 
 def discounted_orders_job(
@@ -156,30 +115,33 @@ def discounted_orders_job(
     live_discounts: bool = False,
     every: str | None = None,
 ) -> StreamingQuery:
-    """First stage: orders with their as-of profile and discount, to ``path``.
+    """First stage: orders with their as-of profile and discount, to ``path/batch=<id>``.
 
     With ``live_discounts`` every micro-batch re-reads the discount changelog
-    under ``base``; otherwise the snapshot taken at start-up is used (saved
-    with ``checkpoint()`` so every batch sees the same one).
+    under ``base``; otherwise all use the snapshot taken and saved at start-up.
     """
-    owp = _orders_with_profile(raw_orders, raw_profiles)
+    write = append_batches(path)
+    snapshot = fresh_location(spark, "discounts")
     if not live_discounts:
-        snapshot = discount_table(read_topic(spark, base, "discount_changes")).checkpoint()
-        return start(_discount(owp, snapshot), checkpoint, "append", path=path, processing_time=every)
+        discount_table(read_topic(spark, base, "discount_changes")).write.parquet(snapshot)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        current = discount_table(read_topic(batch.sparkSession, base, "discount_changes"))
-        _discount(batch, current).write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
+    def process(orders: DataFrame, profiles: DataFrame, batch_id: int) -> None:
+        session = orders.sparkSession
+        discounts = discount_table(read_topic(session, base, "discount_changes")) if live_discounts else session.read.parquet(snapshot)
+        write(apply_discount(with_profile(orders_as_of_profile(orders, profiles)), discounts), batch_id)
 
-    return start(owp, checkpoint, "append", sink=write, processing_time=every)
+    return start_with_table(order_rows(_distinct(raw_orders)), profile_versions(raw_profiles), checkpoint, process, every)
 
 
 def paid_orders_job(
     discounted: DataFrame, raw_payments: DataFrame, checkpoint: str, path: str, grace: str = DEFAULT_GRACE,
-    every: str | None = None,
+    every: str | None = None, topic_path: str | None = None,
 ) -> StreamingQuery:
     """Second stage: discounted orders paired with PAID payments within five minutes.
 
+    With ``topic_path`` the paid orders also go to that topic folder as JSON messages keyed by
+    order id, and rows go to one folder per micro-batch.
+
     Both sides carry a watermark of ``grace``; join state older than it is
     evicted, and records later than it are dropped.
     """
@@ -213,7 +175,8 @@ def paid_orders_job(
         "payment_partition",
         "payment_offset",
     )
-    return start(pairs, checkpoint, "append", path=path, processing_time=every)
+    sink = append_batches(path, topic_path=topic_path, messages=paid_order_messages) if topic_path else None
+    return start(pairs, checkpoint, "append", sink=sink, path=path, processing_time=every)
 
 
 def _run_paid_orders(spark: SparkSession, base: str, name: str, live: bool) -> DataFrame:
@@ -229,16 +192,16 @@ def _run_paid_orders(spark: SparkSession, base: str, name: str, live: bool) -> D
             live_discounts=live,
         )
     )
-    source = f"{root}/discounted/batch=*" if live else f"{root}/discounted"
     run_available(
         paid_orders_job(
-            folder_stream(spark, source, DISCOUNTED_SCHEMA),
+            folder_stream(spark, f"{root}/discounted/batch=*", DISCOUNTED_SCHEMA),
             topic_stream(spark, base, "payment_events"),
             f"{root}/checkpoint-paid",
             f"{root}/paid",
+            topic_path=f"{root}/paid-topic",
         )
     )
-    return spark.read.parquet(f"{root}/paid")
+    return spark.read.parquet(f"{root}/paid").drop("batch")
 
 
 def paid_orders_stream_query(spark: SparkSession, base: str) -> DataFrame:

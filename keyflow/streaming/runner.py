@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -97,15 +97,25 @@ def state_table(spark: SparkSession, checkpoint: str, operator_name: str) -> Dat
     return spark.read.format("statestore").option("operatorId", op).load(checkpoint)
 
 
-def append_batches(path: str) -> Callable[[DataFrame, int], None]:
+def append_batches(path: str, lines_path: str | None = None, line: Column | None = None,
+                   topic_path: str | None = None, messages: Callable[[DataFrame], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
     """A foreachBatch sink writing each micro-batch to ``path/batch=<id>``.
 
-    A retried batch overwrites its own folder, so output is written once even
+    With ``lines_path``, ``line`` of each row also goes to a text folder; with ``topic_path``,
+    ``messages`` of the rows go to a folder of topic messages. All outputs come from one
+    computation. A retried batch overwrites its own folders, so output is written once even
     when a batch is replayed after a failure.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
+        folder = f"batch={batch_id}"
+        batch.persist()
+        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{folder}")
+        if lines_path:
+            batch.select(line.alias("value")).write.mode("overwrite").text(f"{lines_path.rstrip('/')}/{folder}")
+        if topic_path:
+            messages(batch).write.mode("overwrite").parquet(f"{topic_path.rstrip('/')}/{folder}")
+        batch.unpersist()
 
     return write
 

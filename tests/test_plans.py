@@ -46,8 +46,9 @@ def test_discount_table_is_broadcast(spark):
     assert "BroadcastExchange" in plan
 
 
-def test_decoding_is_not_repeated_inside_filters(spark):
-    plan = _plan(orders.paid_orders_query(spark, scale_dir("sf0.001")))
+@pytest.mark.parametrize("name", sorted(ALL))
+def test_decoding_is_not_repeated_inside_filters(spark, name):
+    plan = _plan(ALL[name](spark, scale_dir("sf0.001")))
     filters = [line for line in plan.splitlines() if line.startswith("Condition") and "parseJson" in line]
     assert filters == []
 

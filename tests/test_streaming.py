@@ -125,7 +125,7 @@ def test_enrichment_stream_equals_batch_for_in_order_input(spark, work):
         topic_stream(spark, base, "activity_events"), topic_stream(spark, base, "person_changes"), ck, out
     )
     run_available(q)
-    problem = diff(spark.read.parquet(out), base, oracle_sql.ENRICH_EVENTS_SQL)
+    problem = diff(spark.read.parquet(out).drop("batch"), base, oracle_sql.ENRICH_EVENTS_SQL)
     assert not problem, problem
 
 
@@ -176,11 +176,22 @@ def test_order_log_stream_writes_each_line_once_across_restarts(spark, work):
     run_available(order_log_job(spark, folder, ck, out, max_files_per_trigger=1))
     _write([src.slice(0, half), src.slice(half)], folder, 1, 2)
     run_available(order_log_job(spark, folder, ck, out, max_files_per_trigger=1))
-    written = sorted(r[0] for r in spark.read.text(out).collect())
+    written = sorted(r["value"] for r in spark.read.text(out).collect())
     expected = sorted(r["out"] for r in order_log_query(spark, scale_dir(SOURCE)).collect())
     assert written == expected
 
 
+def test_order_log_keeps_a_text_with_line_breaks_as_one_row(spark, work):
+    from keyflow.plans.lines import order_log_job
+
+    # Lines made up for the test.
+    rows = [("f", 1, 'k,{"orderId":"1","text":"a\\nb"}'), ("f", 2, 'k,{"orderId":"2","text":"c"}')]
+    spark.createDataFrame(rows, "source_file string, line_no bigint, line string").write.parquet(str(work / "lines"))
+    run_available(order_log_job(spark, str(work / "lines"), str(work / "ck"), str(work / "log"), rows_path=str(work / "rows")))
+    got = sorted(r["out"] for r in spark.read.parquet(str(work / "rows")).collect())
+    assert got == ["MessageId: k, Order(ID:1, Text:a\nb)", "MessageId: k, Order(ID:2, Text:c)"]
+
+
 def test_paid_orders_stream_resumes_without_lost_or_repeated_rows(spark, work):
     import pyarrow.compute as pc
 
@@ -213,7 +224,7 @@ def test_paid_orders_stream_resumes_without_lost_or_repeated_rows(spark, work):
         )
         run_available(
             pipelines.paid_orders_job(
-                folder_stream(spark, inter, pipelines.DISCOUNTED_SCHEMA), topic_stream(spark, base, "payment_events"),
+                folder_stream(spark, f"{inter}/batch=*", pipelines.DISCOUNTED_SCHEMA), topic_stream(spark, base, "payment_events"),
                 ck2, out, grace="24 hours",
             )
         )
@@ -261,7 +272,7 @@ def test_paid_orders_in_arrival_order_lose_no_late_rows_and_ignore_replays(spark
             str(work / "ck-first"), first,
         )
     )
-    discounted = pq.read_table(first).sort_by([("offset", "ascending")])
+    discounted = pq.read_table(first, partitioning=None).sort_by([("offset", "ascending")])
     ts = discounted.column_names.index("ts")
     discounted = discounted.set_column(ts, "ts", discounted["ts"].cast(pa.timestamp("us", "UTC")))
     n = discounted.num_rows
@@ -291,3 +302,26 @@ def test_a_job_keeps_running_and_picks_up_new_files(spark, work):
         assert query.isActive and spark.read.parquet(out).count() > before
     finally:
         query.stop()
+
+
+def test_late_events_and_busy_keys_join_the_record_of_their_time(spark, work):
+    """One key owns most events, some of them arrive a batch late; its join runs in several tasks."""
+    # Members and orders made up for the test.
+    base, ck, out, lines = (str(work / x) for x in ("topics", "ck", "out", "lines"))
+    hour = 3_600_000
+    member = lambda age, at: ('"kim"', f'{{"userId":"1","name":"Kim","age":{age}}}', 0, age, at)
+    order = lambda i, at: ('"kim"', f'{{"orderId":"{i}","text":"t"}}', 0, i, at)
+    batches = [
+        ([member(20, 0)], [order(i, i * hour) for i in range(1, 9)]),
+        ([member(30, 10 * hour)], [order(i, i * hour) for i in (9, 10, 11)]),
+        ([member(40, 20 * hour)], [order(21, 21 * hour), order(22, 5 * hour), order(23, 12 * hour)]),
+    ]
+    for members, orders in batches:
+        topic(spark, members).coalesce(1).write.mode("append").parquet(f"{base}/member_changes.parquet")
+        topic(spark, orders).coalesce(1).write.mode("append").parquet(f"{base}/order_notes.parquet")
+        run_available(pipelines.order_descriptions_job(
+            topic_stream(spark, base, "order_notes"), topic_stream(spark, base, "member_changes"), ck, out, lines_path=lines))
+    rows = spark.read.parquet(out)
+    ages = {int(r["line"].split("'")[3]): int(r["line"].split("'")[-2]) for r in rows.collect()}
+    assert ages == {i: 20 for i in (*range(1, 10), 22)} | {10: 30, 11: 30, 23: 30} | {21: 40}
+    assert sorted(r[0] for r in spark.read.text(lines).select("value").collect()) == sorted(r["line"] for r in rows.collect())
