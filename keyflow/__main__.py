@@ -27,6 +27,7 @@ JOB_MODULES = [
     "keyflow.plans.factors",
     "keyflow.plans.lines",
     "keyflow.plans.health",
+    "keyflow.plans.customers",
     "keyflow.streaming.jobs",
     "keyflow.streaming.pipelines",
 ]

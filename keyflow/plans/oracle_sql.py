@@ -544,3 +544,43 @@ SELECT key_text AS order_key, list(status ORDER BY ts, "partition", "offset") AS
        regexp_matches(string_agg('<' || status || '>', '' ORDER BY ts, "partition", "offset"), '(?s)<FAILED>.*<PAID>') AS paid_after_failure
 FROM payments WHERE decoded AND key_text IS NOT NULL GROUP BY key_text
 """
+
+# -- users and products -----------------------------------------------------------
+
+ACTIVITY_SESSIONS_SQL = f"""
+WITH {_ORDERS}, ev AS (SELECT key_text, ts FROM ({decoded('activity_events')}) WHERE decoded AND key_text IS NOT NULL),
+gaps AS (SELECT *, coalesce(epoch_ms(ts) - epoch_ms(lag(ts) OVER (PARTITION BY key_text ORDER BY ts)) > 1800000, true) AS begins FROM ev),
+numbered AS (SELECT *, sum(begins::INT) OVER (PARTITION BY key_text ORDER BY ts) AS session FROM gaps),
+sessions AS (SELECT key_text AS user_key, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS events
+             FROM numbered GROUP BY key_text, session)
+SELECT user_key, started_at, ended_at, events, count(DISTINCT o."orderId") AS orders
+FROM sessions LEFT JOIN orders o ON o.decoded AND o.key_text = user_key
+     AND o.ts BETWEEN started_at AND ended_at + INTERVAL 30 MINUTE
+GROUP BY user_key, started_at, ended_at, events
+"""
+
+CUSTOMER_OVERVIEW_SQL = f"""
+WITH m AS ({LATEST_MEMBERS_SQL}), p AS ({LATEST_PROFILES_SQL}),
+o AS (SELECT key_text AS k, count(*) AS n, max(ts) AS ts FROM ({decoded('user_orders')}) WHERE decoded GROUP BY key_text),
+e AS (SELECT key_text AS k, count(*) AS n, max(ts) AS ts FROM ({decoded('activity_events')}) WHERE decoded GROUP BY key_text),
+x AS (SELECT user_id, count(*) AS n, sum(CASE WHEN NOT isnan(amount) THEN amount END) AS amount
+      FROM (SELECT DISTINCT user_id, order_partition, order_offset, amount FROM ({PAID_ORDERS_SQL})) GROUP BY user_id),
+users AS (SELECT user_key FROM m UNION SELECT user_key FROM p UNION SELECT k FROM o UNION SELECT k FROM e)
+SELECT u.user_key, m.name, m.age, p.profile, coalesce(o.n, 0) AS orders, coalesce(x.n, 0) AS paid_orders,
+       coalesce(x.amount, 0.0) AS paid_amount, coalesce(e.n, 0) AS events, greatest(o.ts, e.ts) AS last_seen
+FROM users u LEFT JOIN m ON m.user_key = u.user_key LEFT JOIN p ON p.user_key = u.user_key
+     LEFT JOIN o ON o.k = u.user_key LEFT JOIN e ON e.k = u.user_key LEFT JOIN x ON x.user_id = u.user_key
+WHERE u.user_key IS NOT NULL
+"""
+
+FREQUENT_PRODUCT_PAIRS_SQL = f"""
+WITH {_ORDERS}, items AS (SELECT DISTINCT "partition", "offset", unnest(products) AS product FROM orders WHERE decoded),
+n AS (SELECT count(*) AS n FROM orders WHERE decoded),
+single AS (SELECT product, count(*) AS c FROM items GROUP BY product),
+pairs AS (SELECT a.product AS product_a, b.product AS product_b, count(*) AS orders
+          FROM items a JOIN items b ON a."partition" = b."partition" AND a."offset" = b."offset" AND a.product < b.product
+          GROUP BY a.product, b.product)
+SELECT product_a, product_b, orders, orders * n / (a.c * b.c) AS lift
+FROM pairs, n, single a, single b
+WHERE a.product = product_a AND b.product = product_b AND orders * 1000 >= n
+"""

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.json_codec import encode_record, nan_as_null
+from keyflow.operators.joins import broadcast_if_small
 from keyflow.operators.running import running_count
 from keyflow.plans.orders import order_rows
 from keyflow.operators.sketches import heavy_hitters
-from keyflow.session import fresh_location
+from keyflow.session import cut_lineage, fresh_location
 from keyflow.sources.decoded import decode_topic
 from keyflow.sources.sinks import write_messages
 from keyflow.sources.topics import RAW_COLUMNS, distinct_records, read_topic
@@ -27,6 +28,9 @@ QUANTILE_ACCURACY = 10_000
 DISTINCT_RSD = 0.005
 HEAVY_SHARE = 0.001
 HEAVY_ERROR = 0.0001
+# Products bought together in at least one of this many orders are reported.
+PAIR_ONE_IN = 1000
+MAX_BROADCAST_PRODUCTS = 1_000_000
 
 
 def _orders(spark: SparkSession, base: str) -> DataFrame:
@@ -122,6 +126,35 @@ def product_counts_query(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def frequent_pairs(orders: DataFrame, one_in: int = PAIR_ONE_IN) -> DataFrame:
+    """``product_a, product_b, orders, lift`` of the pairs that at least one of ``one_in`` orders holds.
+
+    ``orders`` has one row per order (``partition``, ``offset``, ``products``). A product of a
+    frequent pair is frequent itself. At most ``one_in`` times the mean list length can be, so
+    the lists shrink to these few products before any pairs are made, and pairs are counted
+    on each task before they are shuffled. ``lift`` above 1 means together more often than by chance.
+    """
+    orders = cut_lineage(orders.select("partition", "offset", F.array_distinct("products").alias("products")))
+    n = orders.count()
+    items = orders.select("partition", "offset", F.explode("products").alias("product"))
+    often = F.col("orders") * one_in >= n
+    single = cut_lineage(items.groupBy("product").agg(F.count(F.lit(1)).alias("orders")).where(often))
+    few, _ = broadcast_if_small(single.select("product"), MAX_BROADCAST_PRODUCTS)
+    lists = items.join(few, "product").groupBy("partition", "offset").agg(F.array_sort(F.collect_list("product")).alias("products"))
+    firsts = lists.select("products", F.posexplode("products").alias("i", "product_a"))
+    pairs = firsts.select("product_a", F.explode(F.slice("products", F.col("i") + 2, F.size("products"))).alias("product_b"))
+    pairs = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")).where(often)
+    for side in ("a", "b"):
+        pairs = pairs.join(single.select(F.col("product").alias(f"product_{side}"), F.col("orders").alias(f"n_{side}")), f"product_{side}")
+    lift = F.col("orders") * F.lit(float(n)) / (F.col("n_a").cast("double") * F.col("n_b"))
+    return pairs.select("product_a", "product_b", "orders", lift.alias("lift"))
+
+
+def frequent_product_pairs_query(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of products that at least one of a thousand orders holds together, and how strongly they attract each other."""
+    return frequent_pairs(_distinct_orders(spark, base, "products"))
+
+
 def user_order_counts_query(spark: SparkSession, base: str) -> DataFrame:
     """Decodable order records per non-null user key."""
     o = _distinct_orders(spark, base, "user_key").filter(F.col("user_key").isNotNull())

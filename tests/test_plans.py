@@ -9,9 +9,9 @@ import re
 import pytest
 
 from conftest import scale_dir
-from keyflow.plans import changelogs, events, factors, health, lines, notes, order_stream, orders, words
+from keyflow.plans import changelogs, customers, events, factors, health, lines, notes, order_stream, orders, words
 
-PLAN_MODULES = [orders, order_stream, words, changelogs, notes, events, factors, lines, health]
+PLAN_MODULES = [orders, order_stream, words, changelogs, notes, events, factors, lines, health, customers]
 ALL = {
     name[: -len("_query")]: getattr(mod, name)
     for mod in PLAN_MODULES

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from conftest import scale_dir
 from frames import diff, duck_rows
 from keyflow.functions.json_codec import decode_record
-from keyflow.plans import changelogs, events, factors, health, lines, notes, order_stream, orders, words
+from keyflow.plans import changelogs, customers, events, factors, health, lines, notes, order_stream, orders, words
 from keyflow.plans import oracle_sql
 from keyflow.schemas import ORDER
 
-PLAN_MODULES = [orders, order_stream, words, changelogs, notes, events, factors, lines, health]
+PLAN_MODULES = [orders, order_stream, words, changelogs, notes, events, factors, lines, health, customers]
 
 
 def _checked_queries():
