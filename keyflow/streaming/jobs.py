@@ -15,19 +15,13 @@ return its result (state or written output) as a DataFrame.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from keyflow.functions.numeric import int32_text
+from keyflow.functions.numeric import int32_text, wrapped_multiply
 from keyflow.functions.text import tokenize
+from keyflow.operators.running import final_products, running_product
 from keyflow.session import fresh_location
 from keyflow.sources.decoded import decode_topic
 from keyflow.streaming.runner import (
@@ -39,9 +33,6 @@ from keyflow.streaming.runner import (
     topic_stream,
 )
 
-# The pandas state functions run in Python workers; ship them by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 RECORD_ID = ["partition", "offset"]
 
 
@@ -163,47 +154,52 @@ def latest_profiles_stream_query(spark: SparkSession, base: str) -> DataFrame:
 
 # -- running product -------------------------------------------------------------
 
-def _fold_products(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Continue one account's wrapped product over its new records in offset order."""
-    pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(["offset", "partition"], kind="stable")
-    values = pdf["value"].to_numpy(dtype=np.int32)
-    with np.errstate(over="ignore"):
-        products = np.cumprod(values, dtype=np.int32)
-        if state.exists:
-            products = (products * np.int32(state.get[0])).astype(np.int32)
-    n = len(products) + (int(state.get[1]) if state.exists else 0)
-    if len(products):
-        state.update((int(products[-1]), n))
-    yield pd.DataFrame(
-        {
-            "account": [key[0]] * len(pdf),
-            "partition": pdf["partition"].to_numpy(dtype=np.int32),
-            "offset": pdf["offset"].to_numpy(dtype=np.int64),
-            "product": products,
-        }
-    )
+#: Every so many micro-batches the products of all accounts are saved, in between only new ones.
+BATCHES_PER_SNAPSHOT = 50
+PRODUCT_STATE = "account string, product int, inputs long, batch long"
+
+
+def _latest_products(states: DataFrame) -> DataFrame:
+    latest = F.max_by(F.struct("product", "inputs"), "batch")
+    return states.groupBy("account").agg(latest.alias("s")).select("account", "s.product", "s.inputs")
 
 
 def running_product_job(raw_factors: DataFrame, checkpoint: str, path: str, every: str | None = None,
                         lines_path: str | None = None) -> StreamingQuery:
-    """Per-account running products with the product kept as state between micro-batches.
+    """Per-account running products, continued from micro-batch to micro-batch.
 
-    With ``lines_path`` each product also goes to that text folder, one a line, and rows go to
-    one folder per micro-batch.
+    Rows go to one folder per micro-batch; with ``lines_path`` each product also goes to that
+    text folder, one a line. A micro-batch is folded by the same operator as a batch job, which
+    spreads a busy account over many tasks, and multiplied by the products saved before it
+    under ``<checkpoint>/products``. A replayed micro-batch ignores what later ones saved.
     """
     d = decode_topic(_distinct(raw_factors), "factor_inputs")
     valid = d.select(
         F.col("key_text").alias("account"), "partition", "offset", int32_text(F.col("value")).alias("value")
     ).filter(F.col("account").isNotNull() & F.col("value").isNotNull())
-    out = valid.groupBy("account").applyInPandasWithState(
-        _fold_products,
-        outputStructType="account string, partition int, offset long, product int",
-        stateStructType="product int, inputs long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    sink = append_batches(path, lines_path, F.col("product").cast("string")) if lines_path else None
-    return start(out, checkpoint, "append", sink=sink, path=path, processing_time=every)
+    write = append_batches(path, lines_path, F.col("product").cast("string"))
+    at = f"{checkpoint.rstrip('/')}/products"
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.persist()
+        saved = spark.createDataFrame([], PRODUCT_STATE)
+        if batch_id:
+            snapshot = (batch_id - 1) // BATCHES_PER_SNAPSHOT * BATCHES_PER_SNAPSHOT
+            saved = spark.read.schema(PRODUCT_STATE).parquet(at).where(F.col("batch").between(snapshot, batch_id - 1))
+        before = _latest_products(saved).select("account", F.col("product").alias("_product"), F.col("inputs").alias("_inputs"))
+        earlier = F.coalesce("_product", F.lit(1))
+
+        now = final_products(batch, "account", "value").join(before, "account", "left" if batch_id % BATCHES_PER_SNAPSHOT else "full")
+        now.select(
+            "account", wrapped_multiply(earlier, F.coalesce("product", F.lit(1))).alias("product"),
+            (F.coalesce("_inputs", F.lit(0)) + F.coalesce("inputs", F.lit(0))).alias("inputs"),
+        ).write.mode("overwrite").parquet(f"{at}/batch={batch_id}")
+        products = running_product(batch, "account", "value").join(before, "account", "left")
+        write(products.select("account", "partition", "offset", wrapped_multiply(earlier, F.col("product")).alias("product")), batch_id)
+        batch.unpersist()
+
+    return start(valid, checkpoint, "append", sink=fold, processing_time=every)
 
 
 def factor_quarantine_job(raw_factors: DataFrame, checkpoint: str, path: str, every: str | None = None) -> StreamingQuery:
@@ -225,17 +221,14 @@ def factor_quarantine_job(raw_factors: DataFrame, checkpoint: str, path: str, ev
 
 def running_product_state(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The running-product job's per-account state: account, product, inputs."""
-    st = state_table(spark, checkpoint, "applyInPandasWithState")
-    # The per-key state of applyInPandasWithState is stored as value.groupState.
-    g = state_fields(st, ["account"], ["g"])
-    return g.select("account", F.col("g.product").alias("product"), F.col("g.inputs").alias("inputs"))
+    return _latest_products(spark.read.schema(PRODUCT_STATE).parquet(f"{checkpoint.rstrip('/')}/products"))
 
 
 def running_product_stream_query(spark: SparkSession, base: str) -> DataFrame:
     """Running products emitted by the streaming job, read from its output folder."""
     root = fresh_location(spark, "running-product")
     run_available(running_product_job(topic_stream(spark, base, "factor_inputs"), f"{root}/checkpoint", f"{root}/out"))
-    return spark.read.parquet(f"{root}/out")
+    return spark.read.parquet(f"{root}/out").drop("batch")
 
 
 # -- note pairs ------------------------------------------------------------------

@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import re
+from functools import cache
 
 import pytest
 
@@ -20,6 +21,12 @@ ALL = {
 }
 
 
+@cache
+def _plan_of(spark, name) -> str:
+    """The plan of a query over the smallest tables, made once for all tests."""
+    return _plan(ALL[name](spark, scale_dir("sf0.001")))
+
+
 def _plan(df) -> str:
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
@@ -29,14 +36,14 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("name", sorted(ALL))
 def test_no_all_pairs_joins(spark, name):
-    plan = _plan(ALL[name](spark, scale_dir("sf0.001")))
+    plan = _plan_of(spark, name)
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
 
 
 @pytest.mark.parametrize("name", sorted(ALL))
 def test_python_runs_only_in_the_running_product(spark, name):
-    plan = _plan(ALL[name](spark, scale_dir("sf0.001")))
+    plan = _plan_of(spark, name)
     uses_python = bool(re.search(r"MapInPandas|FlatMapGroupsInPandas|ArrowEvalPython|BatchEvalPython", plan))
     assert uses_python == (name in ("running_product",))
 
@@ -48,7 +55,7 @@ def test_discount_table_is_broadcast(spark):
 
 @pytest.mark.parametrize("name", sorted(ALL))
 def test_decoding_is_not_repeated_inside_filters(spark, name):
-    plan = _plan(ALL[name](spark, scale_dir("sf0.001")))
+    plan = _plan_of(spark, name)
     filters = [line for line in plan.splitlines() if line.startswith("Condition") and "parseJson" in line]
     assert filters == []
 

@@ -81,10 +81,13 @@ def test_word_last_seen_state(spark, work):
     assert not problem, problem
 
 
-def test_running_product_stream_resumes_per_key_products(spark, work):
+def test_running_product_stream_resumes_per_key_products(spark, work, monkeypatch):
     ck, out = str(work / "ck"), str(work / "out")
-    _two_runs(spark, work, "factor_inputs", 4, lambda s: jobs.running_product_job(s, ck, out), copies_last=25)
-    problem = diff(spark.read.parquet(out), scale_dir(SOURCE), oracle_sql.RUNNING_PRODUCT_SQL)
+    monkeypatch.setattr(jobs, "BATCHES_PER_SNAPSHOT", 2)
+    _two_runs(spark, work, "factor_inputs", 6, lambda s: jobs.running_product_job(s, ck, out), copies_last=25)
+    problem = diff(spark.read.parquet(out).drop("batch"), scale_dir(SOURCE), oracle_sql.RUNNING_PRODUCT_SQL)
+    assert not problem, problem
+    problem = diff(jobs.running_product_state(spark, ck), scale_dir(SOURCE), oracle_sql.RUNNING_PRODUCT_STATE_SQL)
     assert not problem, problem
 
 
