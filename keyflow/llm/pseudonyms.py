@@ -15,14 +15,23 @@ from keyflow.llm.texts import read_table
 ROUNDS = 6
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"
-CARD = r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\d)"
+CARD = r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\d)"
 DATE = r"(?<!\d)(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?!\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
-PHONE = r"(?:\+\d{1,3} ?|(?<!\d))\(\d{3}\) ?\d{3}-\d{4}(?!\d)|\+\d{1,3}(?:[ .-]\d{2,4}){2,4}(?!\d|\.\d)"
+PHONE = "|".join((
+    r"(?:\+\d{1,3}[ .-]?|(?<!\d))\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}(?!\d)",
+    r"\+\d{1,3}(?:[ .-]\d{2,4}){2,4}(?!\d|\.\d)",
+    r"\+(?:\d{8,15}|\d{1,3}[ -](?:\d{1,5}[ -])?\d{6,12})(?!\d|\.\d)",
+    r"(?<!\d)(?<!\d[.-])(?:\d{1,3}[.-])?\d{3}(?:-\d{3}-|\.\d{3}\.)\d{4}(?!\d|[.-]\d)",
+    # Without a mark, only area and exchange codes from 2 on tell a telephone number from other numbers.
+    r"(?<!\w)(?<!\d[.-])1?(?:[2-9]\d\d[2-9]\d{6}|[2-9]\d\d [2-9]\d\d \d{4})(?!\w|[.-]\d)",
+))
 PATTERN = "|".join((EMAIL, ADDRESS, CARD, DATE, SOCIAL, PHONE))
 
 #: Dates from 1900-01-01 on, as a grid of this many rows and columns: to the end of 2099.
 FIRST_DAY, GRID = "1900-01-01", (229, 319)
+#: Three in five dates have a day after the 12th, so a walk to the next one practically never takes this many steps.
+LONGEST_WALK = 64
 
 
 def characters_of(value: Column) -> Column:
@@ -73,25 +82,41 @@ def _card(value: Column, key: str) -> Column:
     check = (10 - luhn_sum(F.concat(body, F.lit("0"))) % 10) % 10
     plain = F.concat(body, check.cast("string"))
     mark = F.substring(value, 5, 1)
-    grouped = F.concat(*(x for i in (1, 5, 9) for x in (F.substring(plain, i, 4), mark)), F.substring(plain, 13, 4))
-    return F.when(luhn_sum(digits) % 10 != 0, value).when(mark.isin(" ", "-"), grouped).otherwise(plain)
+    grouped = lambda *parts: F.concat(*(x for at, size in parts for x in (F.substring(plain, at, size), mark)))
+    four, six = grouped((1, 4), (5, 4), (9, 4)), grouped((1, 4), (5, 6))
+    return (
+        F.when(luhn_sum(digits) % 10 != 0, value).when(~mark.isin(" ", "-"), plain)
+        .when(F.substring(value, 10, 1).isin(" ", "-"), F.concat(four, F.substring(plain, 13, 4)))
+        .otherwise(F.concat(six, F.substring(plain, 11, 5)))
+    )
 
 
 def _date(value: Column, key: str) -> Column:
-    """Another date between 1900 and 2099 in the same form, or the text as it is if not valid."""
+    """Another date between 1900 and 2099 in the same form, or the text as it is if not valid.
+
+    Dates with slashes are read day first, and month first where only that is possible. The
+    latter become dates of the same kind, so no two dates share a pseudonym.
+    """
     rows, columns = GRID
-    mark = F.substring(value, 3, 1)
-    iso = F.when(mark.isin(".", "/"), F.concat_ws("-", F.substring(value, 7, 4), F.substring(value, 4, 2), F.substring(value, 1, 2))).otherwise(value)
+    mark, first, second = F.substring(value, 3, 1), F.substring(value, 1, 2), F.substring(value, 4, 2)
+    month_first = (mark == "/") & (second > "12")
+    iso = (F.when(month_first, F.concat_ws("-", F.substring(value, 7, 4), first, second))
+           .when(mark.isin(".", "/"), F.concat_ws("-", F.substring(value, 7, 4), second, first)).otherwise(value))
     number = F.datediff(F.try_to_timestamp(iso, F.lit("yyyy-MM-dd")), F.lit(FIRST_DAY).cast("date"))
     by = lambda i, part: F.conv(F.substring(_hash(key, i, part.cast("string")), 1, 8), 16, 10).cast("bigint")
-    start = F.struct(F.floor(number / columns).cast("bigint").alias("a"), (number % columns).cast("bigint").alias("b"))
-    moved = F.aggregate(
-        F.sequence(F.lit(1), F.lit(ROUNDS)), start,
-        lambda acc, i: F.when(i % 2 == 1, F.struct(((acc["a"] + by(i, acc["b"])) % rows).alias("a"), acc["b"].alias("b")))
-        .otherwise(F.struct(acc["a"].alias("a"), ((acc["b"] + by(i, acc["a"])) % columns).alias("b"))),
-        lambda acc: (acc["a"] * columns + acc["b"]).cast("int"))
-    day = F.date_add(F.lit(FIRST_DAY).cast("date"), moved)
-    other = F.when(mark == ".", F.date_format(day, "dd.MM.yyyy")).when(mark == "/", F.date_format(day, "dd/MM/yyyy")).otherwise(F.date_format(day, "yyyy-MM-dd"))
+    day = lambda n: F.date_add(F.lit(FIRST_DAY).cast("date"), n)
+
+    def moved(n: Column) -> Column:
+        start = F.struct(F.floor(n / columns).cast("bigint").alias("a"), (n % columns).cast("bigint").alias("b"))
+        return F.aggregate(
+            F.sequence(F.lit(1), F.lit(ROUNDS)), start,
+            lambda acc, i: F.when(i % 2 == 1, F.struct(((acc["a"] + by(i, acc["b"])) % rows).alias("a"), acc["b"].alias("b")))
+            .otherwise(F.struct(acc["a"].alias("a"), ((acc["b"] + by(i, acc["a"])) % columns).alias("b"))),
+            lambda acc: (acc["a"] * columns + acc["b"]).cast("int"))
+
+    walked = F.aggregate(F.sequence(F.lit(1), F.lit(LONGEST_WALK)), moved(number), lambda n, _: F.when(F.dayofmonth(day(n)) > 12, n).otherwise(moved(n)))
+    other = (F.when(month_first, F.date_format(day(walked), "MM/dd/yyyy")).when(mark == ".", F.date_format(day(moved(number)), "dd.MM.yyyy"))
+             .when(mark == "/", F.date_format(day(moved(number)), "dd/MM/yyyy")).otherwise(F.date_format(day(moved(number)), "yyyy-MM-dd")))
     return F.when(number.between(0, rows * columns - 1), other).otherwise(value)
 
 
@@ -125,7 +150,9 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text", changed: str = "
     """``docs`` with the personal data in ``text`` replaced, and the number of changed values.
 
     Covers e-mail addresses (the part before the @), network addresses, payment cards with a
-    valid check digit, valid dates from 1900 to 2099, social security and telephone numbers.
+    valid check digit, valid dates from 1900 to 2099 with two-digit days and months, social
+    security numbers, and telephone numbers: international ones after a +, and North American
+    ones with brackets, dashes, dots, spaces or no mark.
     Keep ``key`` secret and the same for all documents that should stay linked.
 
     Null texts stay null with 0 changes. Rows are handled one by one: repeated rows and null
