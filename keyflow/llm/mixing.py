@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyflow.llm.texts import WORD, read_table
+from keyflow.llm.texts import WORD, read_table, saved
 from keyflow.operators.joins import broadcast_if_small
 from keyflow.session import fresh_location
 
@@ -41,15 +41,40 @@ def source_targets(totals: DataFrame, weights: tuple[float, ...] = WEIGHTS, shar
     )
 
 
-def _step(key: Column, size: Column, part: Column) -> Column:
+def _step(key: Column, size: Column, missing: Column) -> Column:
     """The Pareto rank, random odds over inclusion odds, on a scale of ``STEPS``.
 
-    Inclusion odds follow the ``part`` of the source still needed and the logarithm of size.
+    Inclusion odds follow the logarithm of size. Documents larger than the ``missing`` words
+    have steps of their own after all others, so they don't weigh on the sums of the rest.
     """
-    odds = part / (1 - part) * F.log1p(size)
     uniform = (F.shiftrightunsigned(key, 11) + 0.5) / float(1 << 53)
-    rank = uniform / (1 - uniform) / odds
-    return F.when(odds > 0, F.floor(rank / (1 + rank) * STEPS)).otherwise(STEPS).cast("int")
+    rank = uniform / (1 - uniform) / F.log1p(size)
+    return F.floor(rank / (1 + rank) * (STEPS - 1)).cast("int") + F.when(size > missing, STEPS).otherwise(0)
+
+
+def _taken(steps: Column, missing: Column) -> Column:
+    """The steps to take, as an array of runs ``first`` to ``last``.
+
+    ``steps`` are structs of ``step`` and ``words`` in order. Each is taken if its words still
+    fit into the ``missing`` ones, and left otherwise. At the end the smallest step left is
+    taken too if that brings the total nearer.
+    """
+    run = lambda first, last: F.array(F.struct(first.alias("first"), last.alias("last")))
+    none = F.lit(-1)
+    state = lambda *values: F.struct(*(v.alias(n) for n, v in zip(("free", "first", "last", "runs", "least", "spare"), values, strict=True)))
+    start = state(missing, none, none, F.array().cast("array<struct<first:int,last:int>>"), F.lit(float("inf")), none)
+    closed = lambda acc: F.when(acc["first"] < 0, acc["runs"]).otherwise(F.concat(acc["runs"], run(acc["first"], acc["last"])))
+
+    def turn(acc: Column, s: Column) -> Column:
+        smaller = s["words"] < acc["least"]
+        return F.when(
+            s["words"] <= acc["free"],
+            state(acc["free"] - s["words"], F.when(acc["first"] < 0, s["step"]).otherwise(acc["first"]), s["step"], acc["runs"], acc["least"], acc["spare"]),
+        ).otherwise(state(acc["free"], none, none, closed(acc), F.when(smaller, s["words"].cast("double")).otherwise(acc["least"]),
+                          F.when(smaller, s["step"]).otherwise(acc["spare"])))
+
+    return F.aggregate(steps, start, turn, lambda acc: F.when(
+        acc["least"] < 2 * acc["free"], F.concat(closed(acc), run(acc["spare"], acc["spare"]))).otherwise(closed(acc)))
 
 
 def mix_sources(
@@ -68,9 +93,10 @@ def mix_sources(
     A document's size is its number of words. Every document of a source gets as many whole
     copies as its target holds of the source. What is then missing is filled by Pareto order
     sampling: documents are ranked by random odds divided by their inclusion odds, which
-    grow with the logarithm of their size, and taken in that order up to the missing number
-    of words. The cut is found from sums per step of rank, so a large source is never sorted
-    or gathered; documents in the same step are taken or left together.
+    grow with the logarithm of their size, and taken in that order if they still fit into the
+    missing number of words; those that don't are passed over. What fits is found from sums
+    per step of rank, so a large source is never sorted or gathered; documents in the same
+    step are taken or left together.
 
     The draw depends on ``seed``, id and text only, so reruns agree. Repeated rows share
     their fate. Null texts have size 0; null sources form a source of their own. An empty
@@ -86,21 +112,20 @@ def mix_sources(
 
     factor = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     source_targets(sizes.groupBy("origin").agg(F.sum("size").alias("source_size")), weights, share, most).select(
-        "*", F.floor(factor).alias("whole"), (factor - F.floor(factor)).alias("part")).write.parquet(targets_at)
+        "*", F.floor(factor).alias("whole"), (F.col("target") - F.floor(factor) * F.col("source_size")).alias("missing")).write.parquet(targets_at)
     targets, _ = broadcast_if_small(spark.read.parquet(targets_at), 100_000)
 
-    missing = F.col("target") - F.col("whole") * F.col("source_size")
-    earlier = Window.partitionBy("origin").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
-    last = (
-        sizes.join(targets, "origin").withColumn("step", _step(F.col("key"), F.col("size"), F.col("part"))).where(F.col("step") < STEPS)
-        .groupBy("origin", "step").agg(F.sum("size").alias("words"), F.first(missing).alias("missing"))
-        .withColumn("words", F.coalesce(F.sum("words").over(earlier), F.lit(0)) + F.col("words") / 2)
-        .where("words <= missing").groupBy("origin").agg(F.max("step").alias("last"))
+    taken = (
+        sizes.join(targets, "origin").where("size > 0 and missing > 0").withColumn("step", _step(F.col("key"), F.col("size"), F.col("missing")))
+        .groupBy("origin", "step").agg(F.sum("size").alias("words"), F.first("missing").alias("missing"))
+        .groupBy("origin").agg(F.array_sort(F.collect_list(F.struct("step", "words"))).alias("steps"), F.first("missing").alias("missing"))
+        .select("origin", _taken(F.col("steps"), F.col("missing")).alias("runs"))
     )
-    plan = targets.join(last, "origin", "left").select(
-        F.col("origin").alias("_origin"), F.struct("source_size", "target", "whole", "part", F.coalesce("last", F.lit(-1)).alias("last")).alias("_plan"))
-    plan, _ = broadcast_if_small(plan, 100_000)
-    extra = _step(key, F.col("_size"), F.col("_plan.part")) <= F.col("_plan.last")
+    plan = targets.join(taken, "origin", "left").select(
+        F.col("origin").alias("_origin"), F.struct("source_size", "target", "whole", "missing", "runs").alias("_plan"))
+    plan, _ = broadcast_if_small(saved(plan, "mix-plan"), 100_000)
+    step = _step(key, F.col("_size"), F.col("_plan.missing"))
+    extra = F.coalesce((F.col("_size") > 0) & F.exists("_plan.runs", lambda r: step.between(r["first"], r["last"])), F.lit(False))
     return (
         docs.withColumn("_size", size).join(plan, origin == F.col("_origin"))
         .withColumn(into, F.struct(F.col("_size").alias("size"), "_plan.source_size", "_plan.target", (F.col("_plan.whole") + extra.cast("int")).alias("copies")))
