@@ -50,7 +50,9 @@ def _odd_word_length(text: bytes, words: list[bytes]) -> bool:
 
 
 def _few_distinct_words(text: bytes, words: list[bytes]) -> bool:
-    return len(words) < 1000 and 10 * len(set(words)) < len(words)
+    # Vocabulary grows about with the square root of the length; from 1,000 words on that bound is the lower one.
+    distinct = len(set(words))
+    return 10 * distinct < len(words) and distinct**2 < 10 * len(words)
 
 
 def _few_alphabetic_words(text: bytes, words: list[bytes]) -> bool:
