@@ -1,6 +1,6 @@
 """Language identification with one Bloom filter that answers for all languages at once.
 
-Every slot of the filter holds a bit mask of languages. An n-gram reads a few slots; the
+Every slot of the filter holds a bit mask of languages, in as many words of 64 bits as they need. An n-gram reads a few slots; the
 bits set in all of them name the languages that count it among their frequent n-grams.
 """
 
@@ -26,7 +26,7 @@ MULTIPLIERS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``masks``: the languages of each slot. ``false_rate``: how often each answers by chance."""
+    """``masks``: the languages of each slot, one row per 64 languages. ``false_rate``: how often each answers by chance."""
 
     languages: tuple[str, ...]
     masks: np.ndarray
@@ -51,15 +51,15 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str =
     """Fit on about ``per_language`` labelled texts of each language, chosen by a hash of their id.
 
     N-grams are counted on the executors; the driver gets the ``frequent`` most common ones
-    of each language. Rows without text or language are left out. At most 64 languages fit.
+    of each language. Rows without text or language are left out. Without any other row the
+    model knows no language.
     """
     docs = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.col(doc_id).alias("doc_id")).where("lang is not null and text is not null")
-    sizes = dict(docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(65).collect())
-    if len(sizes) > 64:
-        raise ValueError("a filter holds 64 languages")
-    if not sizes:
-        raise ValueError("no labelled texts to learn from")
+    sizes = dict(docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect())
     languages = tuple(sizes)
+    masks = np.zeros((-(-len(languages) // 64), SLOTS), np.uint64)
+    if not languages:
+        return LanguageModel(languages, masks, np.zeros(0))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -74,24 +74,25 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str =
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     top = counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= frequent).select("lang", "gram").toPandas()
 
-    masks = np.zeros(SLOTS, np.uint64)
-    for i, language in enumerate(languages):
-        for slots in slots_of(top.gram[top.lang == language].to_numpy().astype(np.uint32)):
-            masks[slots] |= np.uint64(1 << i)
-    filled = np.array([np.count_nonzero(masks >> np.uint64(i) & np.uint64(1)) for i in range(len(languages))]) / SLOTS
+    place = {language: i for i, language in enumerate(languages)}
+    for language, codes in top.groupby("lang")["gram"]:
+        row, bit = divmod(place[language], 64)
+        for slots in slots_of(codes.to_numpy().astype(np.uint32)):
+            masks[row, slots] |= np.uint64(1 << bit)
+    filled = np.array([np.count_nonzero(masks[i // 64] & np.uint64(1 << i % 64)) for i in range(len(languages))]) / SLOTS
     return LanguageModel(languages, masks, filled**HASHES)
 
 
 def predict(model: LanguageModel, text: str | None) -> tuple[str, float]:
     """The language with most known n-grams and its share of all languages' hits."""
-    if not text or not any(map(str.isalpha, text)):
+    if not model.languages or not text or not any(map(str.isalpha, text)):
         return "und", 0.0
     hits, total = np.zeros(len(model.languages)), 0
     for codes in grams(text):
         a, b, c = slots_of(codes)
-        answers = model.masks[a] & model.masks[b] & model.masks[c]
+        answers = [masks[a] & masks[b] & masks[c] for masks in model.masks]
         total += len(codes)
-        hits += [np.count_nonzero(answers & np.uint64(1 << i)) for i in range(len(hits))]
+        hits += [np.count_nonzero(answers[i // 64] & np.uint64(1 << i % 64)) for i in range(len(hits))]
     true = np.maximum(hits - total * model.false_rate, 0) / (1 - model.false_rate)
     best = int(np.argmax(true))
     return model.languages[best], float(true[best] / true.sum()) if true.sum() else 0.0
@@ -100,7 +101,8 @@ def predict(model: LanguageModel, text: str | None) -> tuple[str, float]:
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """``docs`` with ``text`` replaced by ``lang_pred`` and ``score`` (0 to 1).
 
-    The language is ``und`` for null texts and texts without a letter. Other columns, null
+    The language is ``und`` for null texts and texts without a letter, and for all texts if
+    the model knows no language. Other columns, null
     ids and repeated rows stay as they are. An empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
