@@ -14,7 +14,7 @@ from keyflow.llm.decontamination import without_contaminated
 from keyflow.llm.mixing import mix_sources
 from keyflow.llm.secrets import redact_secrets
 from keyflow.llm.simhash import near_duplicates
-from keyflow.llm.texts import read_table, without_documents
+from keyflow.llm.texts import read_table, saved, without_documents
 from keyflow.llm.toxicity import score_toxicity
 from keyflow.session import fresh_location
 
@@ -26,9 +26,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = near_duplicates(docs)
-    return without_documents(docs, groups.where("doc_id <> component_id").select("doc_id"))
+    """Keep one row of each group of near-duplicates: one with the smallest id.
+
+    Rows are told apart by a number of their own, so of rows that share the smallest id one
+    stays, and a row without an id stays only where its whole group has none.
+    """
+    docs = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    ranked = docs.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("rank"), "text")
+    groups = near_duplicates(ranked, "rank")
+    return without_documents(docs, groups.where("doc_id._row <> component_id._row").select("doc_id._row"), "_row").drop("_row")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
