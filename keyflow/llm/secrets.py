@@ -17,11 +17,12 @@ RULES = (
     ("assign", re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", re.I | re.A), 2, 12),
     ("access", re.compile(r"AKIA[A-Z0-9]+"), 0, 18),
     ("hex", re.compile(r"[0-9a-f]{16,}"), 0, 16),
-    ("private_key", re.compile(r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----[^-]*"), 0, 30),
+    # Up to the matching end line; a key without one may go on to the end of the text.
+    ("private_key", re.compile(r"-----BEGIN ([A-Z ]{0,40}PRIVATE KEY(?: BLOCK)?)-----(?:.*?-----END \1-----|.*)", re.S), 0, 30),
     ("service_token", re.compile(r"(?:gh[opsu]_|xox[abprs]-|sk_live_)[A-Za-z0-9-]+"), 0, 20),
 )
 #: Change this name with the rules: texts are scanned again for a new version.
-VERSION = "2"
+VERSION = "3"
 PLACEHOLDER = "[secret]"
 
 _ASSIGNED = re.compile(rb"password|passwd|secret|token|api_?key")
