@@ -545,6 +545,19 @@ SELECT key_text AS order_key, list(status ORDER BY ts, "partition", "offset") AS
 FROM payments WHERE decoded AND key_text IS NOT NULL GROUP BY key_text
 """
 
+PAYMENT_FAULTS_SQL = f"""
+WITH {_PAYMENTS}, steps AS (
+  SELECT key_text AS order_key, status, ts, "partition", "offset", lag(status) OVER w AS before
+  FROM payments WHERE decoded AND key_text IS NOT NULL AND status IN ('PAID', 'REFUNDED')
+  WINDOW w AS (PARTITION BY key_text ORDER BY "offset")),
+paid AS (
+  SELECT *, last_value(CASE WHEN status = 'PAID' AND before IS DISTINCT FROM 'PAID' THEN ts END IGNORE NULLS) OVER (
+    PARTITION BY order_key ORDER BY "offset" ROWS UNBOUNDED PRECEDING) AS paid_ts FROM steps)
+SELECT order_key, CASE status WHEN 'PAID' THEN 'double_charge' ELSE 'refund_without_payment' END AS fault, ts,
+       CASE status WHEN 'PAID' THEN paid_ts END AS paid_ts, "partition", "offset"
+FROM paid WHERE status = 'PAID' AND before = 'PAID' OR status = 'REFUNDED' AND before IS DISTINCT FROM 'PAID'
+"""
+
 # -- users and products -----------------------------------------------------------
 
 ACTIVITY_SESSIONS_SQL = f"""

@@ -8,6 +8,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# How streaming jobs keep state: per-key state and the log of its changes need both.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Settings the jobs are tuned for; callers building their own session apply them.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -15,8 +22,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    **STATE_CONF,
 }
 
 

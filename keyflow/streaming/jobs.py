@@ -4,9 +4,9 @@ Every job here reads topic archives as streams, keeps its per-key state in the
 checkpoint (RocksDB when configured) and resumes from it after a stop: input
 already processed is never read again, and state carries over.
 
-Re-delivered copies of a record are dropped by streaming de-duplication on the
-record id. Where a job has an event-time watermark, the de-duplication key
-includes the event time so that its state is evicted with the watermark.
+Re-delivered copies of a record are dropped by bitmaps of the offsets seen. Where a
+job has an event-time watermark, copies are told by record id and event time instead,
+so that this state is evicted with the watermark.
 
 ``*_job`` functions start a query and return it; ``*_query`` functions run a
 job over everything available under a base folder, in a fresh checkpoint, and
@@ -32,18 +32,12 @@ from keyflow.streaming.runner import (
     state_table,
     topic_stream,
 )
-
-RECORD_ID = ["partition", "offset"]
-
-
-def _distinct(raw: DataFrame) -> DataFrame:
-    return raw.dropDuplicates(RECORD_ID)
-
+from keyflow.streaming.stateful import pass_once
 
 # -- word counts ----------------------------------------------------------------
 
 def _words(raw_lines: DataFrame) -> DataFrame:
-    lines = decode_topic(_distinct(raw_lines), "text_lines").filter("decoded")
+    lines = decode_topic(pass_once(raw_lines), "text_lines").filter("decoded")
     return lines.select("ts", F.explode(tokenize(F.col("value"))).alias("word"))
 
 
@@ -103,7 +97,7 @@ def word_last_seen_stream_query(spark: SparkSession, base: str) -> DataFrame:
 
 def user_order_counts_job(raw_orders: DataFrame, checkpoint: str, updates_path: str, every: str | None = None) -> StreamingQuery:
     """Running order count per user key as streaming state; copies count once."""
-    d = decode_topic(_distinct(raw_orders), "user_orders").filter("decoded AND key_text IS NOT NULL")
+    d = decode_topic(pass_once(raw_orders), "user_orders").filter("decoded AND key_text IS NOT NULL")
     counts = d.groupBy(F.col("key_text").alias("user_key")).agg(F.count(F.lit(1)).alias("orders"))
     return start(counts, checkpoint, "update", sink=append_batches(updates_path), processing_time=every)
 
@@ -118,7 +112,7 @@ def user_order_counts_stream_query(spark: SparkSession, base: str) -> DataFrame:
 
 def dedup_topic_job(raw: DataFrame, checkpoint: str, path: str, every: str | None = None) -> StreamingQuery:
     """Pass each record of an archive stream through once, all columns unchanged, to a Parquet folder."""
-    return start(raw.dropDuplicates(RECORD_ID), checkpoint, "append", path=path, processing_time=every)
+    return start(pass_once(raw), checkpoint, "append", path=path, processing_time=every)
 
 
 def dedup_topic_stream_query(spark: SparkSession, base: str) -> DataFrame:
@@ -173,7 +167,7 @@ def running_product_job(raw_factors: DataFrame, checkpoint: str, path: str, ever
     spreads a busy account over many tasks, and multiplied by the products saved before it
     under ``<checkpoint>/products``. A replayed micro-batch ignores what later ones saved.
     """
-    d = decode_topic(_distinct(raw_factors), "factor_inputs")
+    d = decode_topic(pass_once(raw_factors), "factor_inputs")
     valid = d.select(
         F.col("key_text").alias("account"), "partition", "offset", int32_text(F.col("value")).alias("value")
     ).filter(F.col("account").isNotNull() & F.col("value").isNotNull())
@@ -204,7 +198,7 @@ def running_product_job(raw_factors: DataFrame, checkpoint: str, path: str, ever
 
 def factor_quarantine_job(raw_factors: DataFrame, checkpoint: str, path: str, every: str | None = None) -> StreamingQuery:
     """Write the factor records the running product rejects, with the reason, as they arrive."""
-    d = decode_topic(_distinct(raw_factors), "factor_inputs", raw_text=True)
+    d = decode_topic(pass_once(raw_factors), "factor_inputs", raw_text=True)
     bad = d.filter(
         F.col("key_text").isNotNull()
         & ~F.col("tombstone")

@@ -26,6 +26,7 @@ from keyflow.sources.decoded import decode_topic
 from keyflow.sources.topics import read_topic
 from keyflow.streaming.asof import start_with_table
 from keyflow.streaming.runner import append_batches, folder_stream, run_available, start, topic_stream
+from keyflow.streaming.stateful import pass_once
 
 PAYMENT_WINDOW = "300 seconds"
 #: 24 hours less twice the payment window. Producers run hours late; pass a delay measured
@@ -33,10 +34,6 @@ PAYMENT_WINDOW = "300 seconds"
 DEFAULT_GRACE = "85800 seconds"
 
 
-def _distinct(raw: DataFrame) -> DataFrame:
-    return raw.dropDuplicates(["partition", "offset"])
-
-
 # -- enrichment ------------------------------------------------------------------
 
 ENRICHED_COLUMNS = ["user_key", "user_id", "event_text", "name", "age", "ts", "partition", "offset"]
@@ -55,7 +52,7 @@ def enrich_events_job(
     def process(events: DataFrame, persons: DataFrame, batch_id: int) -> None:
         write(enrich(events_as_of_person(events, persons)), batch_id)
 
-    return start_with_table(event_rows(_distinct(raw_events)), person_versions(raw_persons), checkpoint, process, every)
+    return start_with_table(event_rows(pass_once(raw_events)), person_versions(raw_persons), checkpoint, process, every)
 
 
 def enrich_events_stream_query(spark: SparkSession, base: str) -> DataFrame:
@@ -82,7 +79,7 @@ def order_descriptions_job(raw_notes: DataFrame, raw_members: DataFrame, checkpo
     def process(notes: DataFrame, members: DataFrame, batch_id: int) -> None:
         write(describe_orders(notes, members), batch_id)
 
-    return start_with_table(order_note_rows(_distinct(raw_notes)), member_versions(raw_members), checkpoint, process, every)
+    return start_with_table(order_note_rows(pass_once(raw_notes)), member_versions(raw_members), checkpoint, process, every)
 
 
 def order_descriptions_stream_query(spark: SparkSession, base: str) -> DataFrame:
@@ -130,7 +127,7 @@ def discounted_orders_job(
         discounts = discount_table(read_topic(session, base, "discount_changes")) if live_discounts else session.read.parquet(snapshot)
         write(apply_discount(with_profile(orders_as_of_profile(orders, profiles)), discounts), batch_id)
 
-    return start_with_table(order_rows(_distinct(raw_orders)), profile_versions(raw_profiles), checkpoint, process, every)
+    return start_with_table(order_rows(pass_once(raw_orders)), profile_versions(raw_profiles), checkpoint, process, every)
 
 
 def paid_orders_job(

@@ -14,9 +14,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from keyflow.session import STATE_CONF
 from keyflow.sources.topics import RAW_SCHEMA
 
 
+def use_keyed_state(spark: SparkSession) -> None:
+    """Let streams that this session starts from now on keep their state in RocksDB, with a log of changes."""
+    for k, v in STATE_CONF.items():
+        spark.conf.set(k, v)
+
+
 def topic_stream(
     spark: SparkSession,
     base: str,
@@ -66,6 +73,7 @@ def start(
     for new input that often; every job passes it on as ``every``. Otherwise it stops once
     the input available now is drained.
     """
+    use_keyed_state(df.sparkSession)
     w = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if processing_time:
         w = w.trigger(processingTime=processing_time)

@@ -15,8 +15,9 @@ from keyflow.functions.json_codec import decode_record
 from keyflow.plans import changelogs, customers, events, factors, health, lines, notes, order_stream, orders, words
 from keyflow.plans import oracle_sql
 from keyflow.schemas import ORDER
+from keyflow.streaming import folds
 
-PLAN_MODULES = [orders, order_stream, words, changelogs, notes, events, factors, lines, health, customers]
+PLAN_MODULES = [orders, order_stream, words, changelogs, notes, events, factors, lines, health, customers, folds]
 
 
 def _checked_queries():
