@@ -8,6 +8,8 @@ DataFrame can be written to a broker with ``format("kafka")``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,3 +42,25 @@ def write_in_file_order(messages: DataFrame, path: str, order: list[str]) -> Non
     name order gives the rows in ``order``.
     """
     messages.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("errorifexists").parquet(path)
+
+
+def publish(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
+    """Write ``df`` to the new folder ``path``, which appears only when it is complete.
+
+    The files are written to a hidden folder beside it, which is then renamed. A folder that is
+    there already stays as it is, and the result is False; so a job that repeats a step after a
+    failure neither writes its output twice nor takes away files that others are reading. What a
+    stopped job leaves in hidden folders is ignored by readers. Needs a file system that renames
+    folders at once, as HDFS and local ones do.
+    """
+    context = df.sparkSession.sparkContext
+    parent, _, name = path.rstrip("/").rpartition("/")
+    hidden = f"{parent}/_{name.replace('=', '-')}-{uuid.uuid4().hex[:12]}"
+    at = lambda folder: context._jvm.org.apache.hadoop.fs.Path(folder)
+    files = at(path).getFileSystem(context._jsc.hadoopConfiguration())
+    if files.exists(at(path)):
+        return False
+    df.write.format(fmt).save(hidden)
+    if not files.rename(at(hidden), at(path)):
+        raise OSError(f"could not rename {hidden} to {path}")
+    return True

@@ -1,13 +1,11 @@
 """Streaming stream-table join: each event meets its key's table record at event time.
 
 Both inputs arrive in one streaming query. Every micro-batch adds its table records to a
-folder of versions beside the checkpoint and joins its events with all versions received so
+table of versions beside the checkpoint and joins its events with the versions received so
 far, by the same time-bucketed ``as_of_join`` that batch jobs use. So a key that owns most
 events is spread over many tasks, and an event that arrives late still meets the record of
 its own time. A table record arriving later never revises an event already emitted. When
 table records arrive before the events that need them, the result equals the batch join.
-
-A replayed micro-batch overwrites its own folders and ignores versions of later ones.
 """
 
 from __future__ import annotations
@@ -19,6 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.streaming.runner import start
+from keyflow.streaming.versions import VersionTable
+
+#: Events may come this much behind the newest one and still meet the table record of their time.
+LATENESS = "7 days"
 
 
 def start_with_table(
@@ -28,25 +30,25 @@ def start_with_table(
     process: Callable[[DataFrame, DataFrame, int], None],
     every: str | None = None,
     key: str = "user_key",
+    lateness: str | None = LATENESS,
 ) -> StreamingQuery:
     """Call ``process(events, versions, batch_id)`` for each micro-batch.
 
     ``events`` and ``table`` are streams that share the column ``key``; rows without a key
     are dropped. ``versions`` holds the table records received so far for the keys of the
-    batch's events.
+    batch's events. Records replaced for longer than ``lateness`` are dropped in time; None
+    keeps all. An event even later meets an older record still kept, or none.
     """
-    at = f"{checkpoint.rstrip('/')}-versions"
+    kept = VersionTable(events.sparkSession, f"{checkpoint.rstrip('/')}-versions", table.schema, key, lateness)
     event, version = F.struct(*events.columns), F.struct(*table.columns)
     both = events.where(F.col(key).isNotNull()).select(event.alias("event"), F.lit(None).cast(table.schema).alias("version")).unionByName(
         table.where(F.col(key).isNotNull()).select(F.lit(None).cast(events.schema).alias("event"), version.alias("version")))
-    schema = table.schema
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        batch.where("version is not null").select("version.*").write.mode("overwrite").parquet(f"{at}/batch={batch_id}")
         rows = batch.where("event is not null").select("event.*")
-        known = batch.sparkSession.read.schema(f"{schema.toDDL()}, batch bigint").parquet(at)
-        known = known.where(F.col("batch") <= batch_id).drop("batch").join(rows.select(key).distinct(), key, "left_semi")
+        kept.add(batch_id, batch.where("version is not null").select("version.*"), rows)
+        known = kept.read(batch_id).join(rows.select(key).distinct(), key, "left_semi")
         process(rows, known, batch_id)
         batch.unpersist()
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.session import STATE_CONF
+from keyflow.sources.sinks import publish
 from keyflow.sources.topics import RAW_SCHEMA
 
 
@@ -111,18 +112,19 @@ def append_batches(path: str, lines_path: str | None = None, line: Column | None
 
     With ``lines_path``, ``line`` of each row also goes to a text folder; with ``topic_path``,
     ``messages`` of the rows go to a folder of topic messages. All outputs come from one
-    computation. A retried batch overwrites its own folders, so output is written once even
-    when a batch is replayed after a failure.
+    computation. Each folder appears when it is complete and then stays as it is, also when
+    the micro-batch is replayed after a failure. So output is written once, and another job
+    can read the folders as a stream while this one runs, stops or starts again.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        folder = f"batch={batch_id}"
+        at = lambda folder: f"{folder.rstrip('/')}/batch={batch_id}"
         batch.persist()
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{folder}")
+        publish(batch, at(path))
         if lines_path:
-            batch.select(line.alias("value")).write.mode("overwrite").text(f"{lines_path.rstrip('/')}/{folder}")
+            publish(batch.select(line.alias("value")), at(lines_path), "text")
         if topic_path:
-            messages(batch).write.mode("overwrite").parquet(f"{topic_path.rstrip('/')}/{folder}")
+            publish(messages(batch), at(topic_path))
         batch.unpersist()
 
     return write
