@@ -30,6 +30,7 @@ from keyflow.streaming.runner import (
     start,
     state_fields,
     state_table,
+    state_updates,
     topic_stream,
 )
 from keyflow.streaming.stateful import pass_once
@@ -62,6 +63,20 @@ def word_counts_state(spark: SparkSession, checkpoint: str) -> DataFrame:
     return state_fields(state_table(spark, checkpoint, "stateStoreSave"), ["word"], ["count"])
 
 
+def word_count_changes(spark: SparkSession, checkpoint: str, first_batch: int = 0, last_batch: int | None = None) -> DataFrame:
+    """The word-count table as a stream of updates: each word's new count in each micro-batch of a range."""
+    changes = state_updates(spark, checkpoint, "stateStoreSave", first_batch, last_batch).where("change_type = 'update'")
+    return state_fields(changes, ["word"], ["count"], keep=["batch_id"])
+
+
+def word_count_changes_query(spark: SparkSession, base: str) -> DataFrame:
+    """Every update of the word counts kept as streaming state, read back from the log of its changes."""
+    root = fresh_location(spark, "word-count-changes")
+    lines = topic_stream(spark, base, "text_lines")
+    run_available(word_count_job(lines, f"{root}/checkpoint", f"{root}/updates"))
+    return word_count_changes(spark, f"{root}/checkpoint")
+
+
 def word_count_stream_query(spark: SparkSession, base: str) -> DataFrame:
     """Word counts kept as streaming state, read back as a table after the input is drained."""
     root = fresh_location(spark, "word-count")

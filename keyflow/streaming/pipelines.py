@@ -7,8 +7,8 @@
   first writes discounted orders to an intermediate folder, one part per
   micro-batch, the second reads that folder as a stream and runs the
   watermarked stream-stream interval join against payments. The discount
-  lookup either uses the snapshot taken when the job starts, or re-reads the
-  discount changelog in every micro-batch so it follows discount changes.
+  lookup either uses the snapshot taken when the job starts, or follows the
+  discount changelog as it gains records.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from keyflow.session import fresh_location
 from keyflow.sources.decoded import decode_topic
 from keyflow.sources.topics import read_topic
 from keyflow.streaming.asof import start_with_table
+from keyflow.streaming.lookup import LiveLookup
 from keyflow.streaming.runner import append_batches, folder_stream, run_available, start, topic_stream
 from keyflow.streaming.stateful import pass_once
 
@@ -114,18 +115,17 @@ def discounted_orders_job(
 ) -> StreamingQuery:
     """First stage: orders with their as-of profile and discount, to ``path/batch=<id>``.
 
-    With ``live_discounts`` every micro-batch re-reads the discount changelog
-    under ``base``; otherwise all use the snapshot taken and saved at start-up.
+    With ``live_discounts`` the lookup follows the discount changelog under ``base``: a
+    micro-batch that finds new files there builds a new version of the table. Otherwise all
+    use the table of the start.
     """
     write = append_batches(path)
-    snapshot = fresh_location(spark, "discounts")
-    if not live_discounts:
-        discount_table(read_topic(spark, base, "discount_changes")).write.parquet(snapshot)
+    discounts = LiveLookup(spark, lambda session: read_topic(session, base, "discount_changes"), discount_table, "discounts")
+    at_start = None if live_discounts else discounts.current(spark)
 
     def process(orders: DataFrame, profiles: DataFrame, batch_id: int) -> None:
-        session = orders.sparkSession
-        discounts = discount_table(read_topic(session, base, "discount_changes")) if live_discounts else session.read.parquet(snapshot)
-        write(apply_discount(with_profile(orders_as_of_profile(orders, profiles)), discounts), batch_id)
+        lookup = discounts.current(orders.sparkSession) if live_discounts else at_start
+        write(apply_discount(with_profile(orders_as_of_profile(orders, profiles)), lookup), batch_id)
 
     return start_with_table(order_rows(pass_once(raw_orders)), profile_versions(raw_profiles), checkpoint, process, every)
 
@@ -207,5 +207,5 @@ def paid_orders_stream_query(spark: SparkSession, base: str) -> DataFrame:
 
 
 def paid_orders_live_discounts_query(spark: SparkSession, base: str) -> DataFrame:
-    """Paid orders produced with a discount lookup re-read in every micro-batch."""
+    """Paid orders produced with a discount lookup that follows discount changes."""
     return _run_paid_orders(spark, base, "paid-orders-live", live=True)

@@ -8,7 +8,7 @@ is how a scheduled job (or a replay) drives a stream.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,6 +106,19 @@ def state_table(spark: SparkSession, checkpoint: str, operator_name: str) -> Dat
     return spark.read.format("statestore").option("operatorId", op).load(checkpoint)
 
 
+def state_updates(spark: SparkSession, checkpoint: str, operator_name: str, first_batch: int = 0, last_batch: int | None = None) -> DataFrame:
+    """Every change of one operator's keyed state in a range of micro-batches: batch_id, change_type, key, value.
+
+    Without ``last_batch`` the range ends with the newest one. The store keeps the changes of
+    its newest ``spark.sql.streaming.minBatchesToRetain`` micro-batches, 100 unless set.
+    """
+    reader = (
+        spark.read.format("statestore").option("operatorId", state_operator_id(spark, checkpoint, operator_name))
+        .option("readChangeFeed", "true").option("changeStartBatchId", first_batch)
+    )
+    return (reader if last_batch is None else reader.option("changeEndBatchId", last_batch)).load(checkpoint)
+
+
 def append_batches(path: str, lines_path: str | None = None, line: Column | None = None,
                    topic_path: str | None = None, messages: Callable[[DataFrame], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
     """A foreachBatch sink writing each micro-batch to ``path/batch=<id>``.
@@ -130,8 +143,8 @@ def append_batches(path: str, lines_path: str | None = None, line: Column | None
     return write
 
 
-def state_fields(state: DataFrame, key_names: list[str], value_names: list[str]) -> DataFrame:
-    """Name a state table's key and value fields by position.
+def state_fields(state: DataFrame, key_names: list[str], value_names: list[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Name a state table's key and value fields by position; columns in ``keep`` stay in front.
 
     The state store keeps grouping keys and aggregation buffers in declaration
     order; their stored names follow the plan's internal attributes.
@@ -139,6 +152,7 @@ def state_fields(state: DataFrame, key_names: list[str], value_names: list[str])
     kf = [f.name for f in state.schema["key"].dataType.fields]
     vf = [f.name for f in state.schema["value"].dataType.fields]
     return state.select(
+        *keep,
         *[F.col("key").getField(kf[i]).alias(n) for i, n in enumerate(key_names)],
         *[F.col("value").getField(vf[i]).alias(n) for i, n in enumerate(value_names)],
     )

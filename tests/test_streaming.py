@@ -7,6 +7,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import scale_dir, topic
 from frames import diff
@@ -74,6 +75,16 @@ def test_word_count_stream_restarts_without_recounting(spark, work):
     assert last.exceptAll(state).count() == 0
 
 
+def test_updates_of_any_range_of_batches_are_those_the_job_wrote(spark, work):
+    ck, upd = str(work / "ck"), str(work / "updates")
+    _two_runs(spark, work, "text_lines", 4, lambda s: jobs.word_count_job(s, ck, upd))
+    written = spark.read.parquet(upd).select(F.col("batch").cast("long"), "word", "count")
+    for first, last in ((0, None), (1, 2), (3, 3)):
+        got = jobs.word_count_changes(spark, ck, first, last)
+        want = written.where(F.col("batch").between(first, 3 if last is None else last))
+        assert want.count() > 0 and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
 def test_word_last_seen_state(spark, work):
     ck, upd = str(work / "ck"), str(work / "updates")
     _two_runs(spark, work, "text_lines", 3, lambda s: jobs.word_last_seen_job(s, ck, upd))

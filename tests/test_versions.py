@@ -85,3 +85,36 @@ def test_a_stopped_first_job_neither_stops_the_second_nor_changes_its_rows(spark
     second()
     problem = diff(spark.read.parquet(out), source, oracle_sql.PAID_ORDERS_SQL)
     assert not problem, problem
+
+
+def test_the_discount_lookup_is_built_anew_only_for_new_discounts(spark, tmp_path, monkeypatch):
+    from conftest import topic
+    from keyflow.plans.orders import discount_table
+    from keyflow.streaming import pipelines
+    from keyflow.streaming.runner import run_available, topic_stream
+
+    # Orders and discounts made up for the test: one order in each micro-batch.
+    base, builds = str(tmp_path), []
+    order = lambda i: ("u", '{"orderId":"o%d","userId":"u","products":[],"amount":100}' % i, 0, i, 1000 + i)
+    add = lambda table, *rows: topic(spark, rows).coalesce(1).write.mode("append").parquet(f"{base}/{table}.parquet")
+    monkeypatch.setattr(pipelines, "discount_table", lambda changes: builds.append(1) or discount_table(changes))
+    add("profile_changes", ("u", "p", 0, 0, 0))
+    add("discount_changes", ("p", '{"profile":"p","amount":1}', 0, 0, 0))
+
+    def process_all(query):
+        query.processAllAvailable()
+        return sorted((r.order_id, r.amount) for r in spark.read.parquet(f"{base}/out").collect())
+
+    add("user_orders", order(0))
+    query = pipelines.discounted_orders_job(
+        spark, topic_stream(spark, base, "user_orders"), topic_stream(spark, base, "profile_changes"), base, f"{base}/ck", f"{base}/out",
+        live_discounts=True, every="100 milliseconds")
+    try:
+        process_all(query)
+        add("user_orders", order(1))
+        assert process_all(query) == [("o0", 99.0), ("o1", 99.0)] and len(builds) == 1
+        add("discount_changes", ("p", '{"profile":"p","amount":5}', 0, 1, 0))
+        add("user_orders", order(2))
+        assert process_all(query) == [("o0", 99.0), ("o1", 99.0), ("o2", 95.0)] and len(builds) == 2
+    finally:
+        query.stop()
