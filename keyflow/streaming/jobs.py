@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from keyflow.functions.numeric import int32_text, wrapped_multiply
 from keyflow.functions.text import tokenize
 from keyflow.operators.running import final_products, running_product
+from keyflow.plans.notes import PAIR_WINDOW_MS
 from keyflow.session import fresh_location
 from keyflow.sources.decoded import decode_topic
 from keyflow.streaming.runner import (
@@ -242,7 +243,6 @@ def running_product_stream_query(spark: SparkSession, base: str) -> DataFrame:
 
 # -- note pairs ------------------------------------------------------------------
 
-PAIR_WINDOW = "10 seconds"
 DEFAULT_JOIN_GRACE = "86380 seconds"  # 24 hours minus twice the 10-second window
 
 
@@ -257,8 +257,13 @@ def order_payment_pairs_job(
 
     Both inputs carry a watermark of ``grace``: records older than that behind
     the newest event time are dropped as late, and join state older than the
-    watermark is evicted.
+    watermark is evicted. To keep late records, split them off first with
+    ``keyflow.streaming.lateness.split_late_job``.
+
+    Notes meet by user and time bucket, so the state of a busy user is spread over many tasks.
     """
+    width = 2 * PAIR_WINDOW_MS
+    bucket = lambda ts, shift=0: F.floor((F.unix_millis(ts) + shift) / width)
     notes = (
         decode_topic(raw_notes, "order_notes")
         .withWatermark("ts", grace)
@@ -270,6 +275,8 @@ def order_payment_pairs_job(
             "ts",
             F.col("partition").alias("order_partition"),
             F.col("offset").alias("order_offset"),
+            # The ten seconds before and after always lie in two buckets of twenty.
+            F.explode(F.array(bucket("ts", -PAIR_WINDOW_MS), bucket("ts", PAIR_WINDOW_MS))).alias("bucket"),
         )
     )
     paid = (
@@ -284,11 +291,11 @@ def order_payment_pairs_job(
             "paid_ts",
             F.col("partition").alias("paid_partition"),
             F.col("offset").alias("paid_offset"),
+            bucket("paid_ts").alias("paid_bucket"),
         )
     )
-    cond = F.expr(
-        f"user_key = paid_key AND paid_ts >= ts - INTERVAL {PAIR_WINDOW} AND paid_ts <= ts + INTERVAL {PAIR_WINDOW}"
-    )
+    within = f"INTERVAL {PAIR_WINDOW_MS // 1000} SECONDS"
+    cond = F.expr(f"user_key = paid_key AND bucket = paid_bucket AND paid_ts >= ts - {within} AND paid_ts <= ts + {within}")
     pairs = notes.join(paid, cond, "inner").select(
         "user_key",
         F.concat(F.col("order_id"), F.lit(" : "), F.col("paid_id")).alias("line"),
