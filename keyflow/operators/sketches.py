@@ -1,94 +1,23 @@
-"""Frequent items from mergeable Misra-Gries summaries.
-
-A summary with ``k`` counters undercounts every item by at most n / (k + 1),
-where n is the number of items it has seen, and never overcounts. Summaries
-merge by adding counters and reducing again (Agarwal et al., *Mergeable
-Summaries*, PODS 2012), with the same bound over the union.
-
-Each task summarises its own items in Arrow batches (exact counts per batch
-with pandas, then a reduction to ``k`` counters), so only ``k`` rows per task are
-shuffled instead of one per distinct item. The per-task summaries are summed
-per item by an ordinary aggregation, and the final reduction subtracts the
-(k+1)-th largest summed counter, found with a distributed top-k.
-"""
+"""Frequent items with approximate counts, from Spark's mergeable top-k sketch."""
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from math import ceil
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.session import cut_lineage
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    """Keep at most ``k`` counters: subtract the (k+1)-th largest and drop what falls to zero."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
-def _partition_summaries(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        seen = 0
-        for pdf in batches:
-            items = pdf["item"]
-            seen += len(items)
-            counts = items.value_counts(dropna=False)
-            summary = _reduce(summary.add(counts, fill_value=0).astype("int64"), k)
-        yield pd.DataFrame({"item": summary.index.to_list(), "counter": summary.to_numpy(dtype="int64"), "seen": 0})
-        yield pd.DataFrame({"item": [None], "counter": [0], "seen": [seen]})
-
-    return summarise
-
-
-def summarise_items(items: DataFrame, column: str, k: int) -> DataFrame:
-    """The summed summaries of all tasks: ``item, counter, seen``, saved so that ``items`` is read once.
-
-    ``seen`` adds up to the number of rows.
-    """
-    values = items.select(F.col(column).alias("item"))
-    item_type = values.schema["item"].dataType.simpleString()
-    partial = values.mapInPandas(_partition_summaries(k), schema=f"item {item_type}, counter long, seen long")
-    return cut_lineage(partial.groupBy("item").agg(F.sum("counter").alias("counter"), F.sum("seen").alias("seen")))
-
-
-def frequent_items(summed: DataFrame, k: int) -> DataFrame:
-    """Misra-Gries counters from :func:`summarise_items`: ``item, counter`` with counter <= true
-    count and true count - counter <= n / (k + 1) over all n rows; items missing from the
-    result have true count <= n / (k + 1).
-    """
-    counters = summed.filter(F.col("counter") > 0)
-    # Subtract the (k+1)-th largest summed counter; a scalar subquery keeps it distributed.
-    cut = counters.orderBy(F.desc("counter")).limit(k + 1).select(F.min("counter"))
-    n_counters = counters.select(F.count(F.lit(1))).scalar()
-    threshold = F.when(n_counters > F.lit(k), cut.scalar()).otherwise(F.lit(0))
-    return counters.select("item", (F.col("counter") - threshold).alias("counter")).filter(F.col("counter") > 0)
-
 
 def heavy_hitters(items: DataFrame, column: str, share: float, error: float, out: str) -> DataFrame:
     """Items whose share of all rows is at least ``share``, with counts off by at most ``error`` of all rows.
 
-    Uses ``k = ceil(1 / error)`` counters, so every estimate is within
-    ``error * n`` below the true count. Every item with count >= share * n is
-    reported; an item is reported only when its estimate reaches
-    (share - error) * n, so items under (share - 2 * error) * n never are.
+    Every item with a count of ``share * n`` is reported, and none below ``(share - 2 * error) * n``.
+    Each task keeps a sketch of bounded size, so no count per item is shuffled. The sketch is off
+    by at most 3.5 / m of all rows, where m is the next power of two from 4/3 of the items it
+    tracks. Null items count as rows but aren't reported.
     """
-    import math
-
-    k = math.ceil(1 / error)
-    summed = summarise_items(items, column, k)
-    counters = frequent_items(summed, k)
-    total = summed.select(F.sum("seen")).scalar()
-    return counters.filter(F.col("counter") >= total * F.lit(share - error)).select(
-        F.col("item").alias(column), F.col("counter").alias(out)
-    )
+    tracked = ceil(3.5 / error)
+    most = ceil(1 / (share - 2 * error))
+    counted = items.agg(F.call_function("approx_top_k", column, F.lit(most), F.lit(tracked)).alias("top"), F.count(F.lit(1)).alias("_n"))
+    return counted.select("_n", F.inline("top")).where(F.col("count") >= (share - error) * F.col("_n")).select(
+        F.col("item").alias(column), F.col("count").alias(out))

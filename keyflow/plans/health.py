@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.schemas import TOPICS
+from keyflow.session import fresh_location
 from keyflow.sources.decoded import decode_topic
 from keyflow.sources.topics import RAW_COLUMNS, distinct_records, read_topic
 
@@ -56,17 +57,22 @@ def topic_health(raw: DataFrame, table: str) -> DataFrame:
     )
 
 
-def topic_health_query(spark: SparkSession, base: str) -> DataFrame:
-    """Counts per topic archive: rows, records, copies, null keys, tombstones, undecodable."""
+def topic_health_query(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
+    """Counts per topic archive: rows, records, copies, null keys, tombstones, undecodable.
+
+    The undecodable records are written, raw, to a new folder per topic, by default under the
+    checkpoint folder.
+    """
+    write_quarantine(spark, base, quarantine or fresh_location(spark, "quarantine"))
     parts = [topic_health(read_topic(spark, base, t), t) for t in TOPIC_TABLES]
     return reduce(DataFrame.unionByName, parts)
 
 
 def undecodable_records(raw: DataFrame, table: str) -> DataFrame:
     """Raw archive rows (one per record) whose non-null value fails to decode."""
-    records = distinct_records(raw, RAW_COLUMNS)
-    dec = decode_topic(records, table).filter(~F.col("tombstone") & ~F.col("decoded"))
-    return records.join(dec.select("partition", "offset"), ["partition", "offset"], "left_semi")
+    whole = raw.withColumn("_raw", F.struct(*RAW_COLUMNS))
+    bad = decode_topic(whole, table, keep=["_raw"]).filter(~F.col("tombstone") & ~F.col("decoded"))
+    return bad.select("_raw.*").distinct()
 
 
 def write_quarantine(spark: SparkSession, base: str, out_dir: str) -> None:

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.session import fresh_location
 from keyflow.sources.decoded import decode_topic
+from keyflow.sources.sinks import write_in_file_order
 from keyflow.streaming.runner import append_batches, run_available, start
 
 
@@ -60,8 +61,10 @@ def keyed_messages(lines: DataFrame) -> DataFrame:
 
 
 def ingest_keyed_lines_query(spark: SparkSession, base: str) -> DataFrame:
-    """Every line with a comma as a (key, value) message, file order kept."""
-    return keyed_messages(read_lines(spark, base))
+    """Every line with a comma as a (key, value) message, written to files in file order and read back."""
+    at, order = fresh_location(spark, "keyed-messages"), ["source_file", "line_no"]
+    write_in_file_order(keyed_messages(read_lines(spark, base)), at, order)
+    return spark.read.parquet(at)
 
 
 def log_lines(messages: DataFrame) -> DataFrame:

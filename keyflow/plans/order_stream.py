@@ -213,8 +213,7 @@ def approx_amount_quantiles_query(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_top_products_query(spark: SparkSession, base: str) -> DataFrame:
-    """Products making up at least a tenth of a percent of all list elements, with
-    counts from mergeable Misra-Gries summaries (no per-product shuffle)."""
+    """Products making up at least a tenth of a percent of all list elements, with counts from a mergeable sketch."""
     o = _distinct_orders(spark, base, "products")
     items = o.select(F.explode("products").alias("product"))
     return heavy_hitters(items, "product", HEAVY_SHARE, HEAVY_ERROR, "est_occurrences")

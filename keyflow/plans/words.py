@@ -113,7 +113,7 @@ def approx_distinct_words_query(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_heavy_words_query(spark: SparkSession, base: str) -> DataFrame:
     """Words making up at least a tenth of a percent of all tokens, with counts within
-    a hundredth of a percent of all tokens, from mergeable Misra-Gries summaries."""
+    a hundredth of a percent of all tokens, from a mergeable sketch."""
     lines = _lines(spark, base)
     words = lines.select(F.explode(tokenize(F.col("text"))).alias("word"))
     return heavy_hitters(words, "word", HEAVY_SHARE, HEAVY_ERROR, "est_count")

@@ -235,9 +235,12 @@ def running_product_state(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 
 def running_product_stream_query(spark: SparkSession, base: str) -> DataFrame:
-    """Running products emitted by the streaming job, read from its output folder."""
+    """Running products emitted by the streaming job, read from its output folder; a second job sets bad records apart."""
     root = fresh_location(spark, "running-product")
-    run_available(running_product_job(topic_stream(spark, base, "factor_inputs"), f"{root}/checkpoint", f"{root}/out"))
+    factors = topic_stream(spark, base, "factor_inputs")
+    rejected = factor_quarantine_job(factors, f"{root}/quarantine-checkpoint", f"{root}/quarantine")
+    run_available(running_product_job(factors, f"{root}/checkpoint", f"{root}/out"))
+    run_available(rejected)
     return spark.read.parquet(f"{root}/out").drop("batch")
 
 

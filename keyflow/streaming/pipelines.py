@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.plans.events import enrich, enriched_messages, event_rows, events_as_of_person, person_versions
+from keyflow.plans.health import lateness, watermark_delay
 from keyflow.plans.notes import describe_orders, member_versions, order_note_rows
 from keyflow.plans.orders import (PAID, apply_discount, discount_table, order_rows, orders_as_of_profile,
                                   paid_order_messages, profile_versions, with_profile)
@@ -30,6 +31,7 @@ from keyflow.streaming.runner import append_batches, folder_stream, run_availabl
 from keyflow.streaming.stateful import pass_once
 
 PAYMENT_WINDOW = "300 seconds"
+PAYMENT_WINDOW_MS = 300_000
 #: 24 hours less twice the payment window. Producers run hours late; pass a delay measured
 #: by ``keyflow.plans.health.watermark_delay`` to keep less state.
 DEFAULT_GRACE = "85800 seconds"
@@ -178,6 +180,9 @@ def paid_orders_job(
 
 def _run_paid_orders(spark: SparkSession, base: str, name: str, live: bool) -> DataFrame:
     root = fresh_location(spark, name)
+    # Wait as long for late records as producers have been late so far, and for the window on both sides.
+    late = [lateness(read_topic(spark, base, t), t) for t in ("user_orders", "payment_events")]
+    grace = watermark_delay(late[0].union(late[1]), floor_ms=2 * PAYMENT_WINDOW_MS)
     run_available(
         discounted_orders_job(
             spark,
@@ -195,6 +200,7 @@ def _run_paid_orders(spark: SparkSession, base: str, name: str, live: bool) -> D
             topic_stream(spark, base, "payment_events"),
             f"{root}/checkpoint-paid",
             f"{root}/paid",
+            grace=grace,
             topic_path=f"{root}/paid-topic",
         )
     )

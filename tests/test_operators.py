@@ -163,28 +163,21 @@ def test_running_product_matches_brute_force_over_buckets_and_batches(spark):
     assert state == {k: (final[k], counts[k]) for k in final}
 
 
-def test_frequent_items_bounds_match_brute_force(spark):
+def test_heavy_hitters_keep_their_bounds(spark):
     from collections import Counter
 
-    from keyflow.operators.sketches import frequent_items, summarise_items
+    from keyflow.operators.sketches import heavy_hitters
 
     rnd = random.Random(2)
-    items = [("hot",)] * 3000 + [("warm",)] * 700 + [(f"w{rnd.randrange(4000)}",) for _ in range(20_000)]
+    items = [("hot",)] * 3000 + [("warm",)] * 700 + [(f"w{rnd.randrange(4000)}",) for _ in range(20_000)] + [(None,)] * 50
     rnd.shuffle(items)
     df = spark.createDataFrame(items, "w string").repartition(7)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
-    try:
-        k = 50
-        got = {r["item"]: r["counter"] for r in frequent_items(summarise_items(df, "w", k), k).collect()}
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-    exact = Counter(w for (w,) in items)
-    n = len(items)
-    bound = n / (k + 1)
-    for w, c in exact.items():
-        est = got.get(w, 0)
-        assert est <= c and c - est <= bound
-    assert "hot" in got and "warm" in got
+    share, error = 0.02, 0.005
+    got = {r.w: r.n for r in heavy_hitters(df, "w", share, error, "n").collect()}
+    exact, n = Counter(w for (w,) in items if w), len(items)
+    assert {w for w, c in exact.items() if c >= share * n} <= got.keys()
+    assert all(exact[w] >= (share - 2 * error) * n and abs(est - exact[w]) <= error * n for w, est in got.items())
+    assert heavy_hitters(df.where("false"), "w", share, error, "n").count() == 0
 
 
 def test_broadcast_only_below_both_bounds(spark):

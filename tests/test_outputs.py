@@ -6,25 +6,21 @@ import pyarrow.parquet as pq
 
 from conftest import scale_dir
 from keyflow.plans import health, lines
-from keyflow.sources.sinks import write_in_file_order
 
 
 def test_quarantine_folders_hold_the_undecodable_records(spark, tmp_path):
     base = scale_dir("sf0.01")
     out = str(tmp_path / "quarantine")
-    health.write_quarantine(spark, base, out)
-    counts = {r["table_name"]: r["undecodable"] for r in health.topic_health_query(spark, base).collect()}
+    counts = {r["table_name"]: r["undecodable"] for r in health.topic_health_query(spark, base, out).collect()}
     for table, n in counts.items():
         assert spark.read.parquet(f"{out}/{table}").count() == n
 
 
-def test_keyed_messages_are_written_in_file_order(spark, tmp_path):
-    base = scale_dir("sf0.01")
-    out = str(tmp_path / "messages")
-    write_in_file_order(lines.ingest_keyed_lines_query(spark, base), out, ["source_file", "line_no"])
-    table = pq.ParquetDataset(out).read().to_pandas()
-    keys = list(zip(table["source_file"], table["line_no"]))
-    assert keys == sorted(keys) and len(keys) == lines.ingest_keyed_lines_query(spark, base).count()
+def test_keyed_messages_are_written_in_file_order(spark):
+    written = lines.ingest_keyed_lines_query(spark, scale_dir("sf0.01"))
+    files = sorted(f.removeprefix("file://") for f in written.inputFiles())
+    keys = [k for f in files for k in zip(*(pq.read_table(f)[c].to_pylist() for c in ("source_file", "line_no")))]
+    assert keys == sorted(keys) and len(keys) == written.count() > 0
 
 
 def test_text_files_load_with_line_numbers(spark, tmp_path):

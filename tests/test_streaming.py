@@ -339,3 +339,33 @@ def test_late_events_and_busy_keys_join_the_record_of_their_time(spark, work):
     ages = {int(r["line"].split("'")[3]): int(r["line"].split("'")[-2]) for r in rows.collect()}
     assert ages == {i: 20 for i in (*range(1, 10), 22)} | {10: 30, 11: 30, 23: 30} | {21: 40}
     assert sorted(r[0] for r in spark.read.text(lines).select("value").collect()) == sorted(r["line"] for r in rows.collect())
+
+
+def test_a_job_started_from_the_command_line_keeps_running(spark, work, monkeypatch):
+    """The command blocks until the job is stopped; started again, it goes on where it was."""
+    import threading
+    import time
+
+    import keyflow.__main__ as command
+
+    base, out = str(work / "topics"), str(work / "live")
+    chunks = _split("text_lines", 2)
+    monkeypatch.setattr(type(spark), "stop", lambda self: None)  # the session of all tests goes on
+    written = lambda: spark.read.parquet(f"{out}/updates").count() if os.path.exists(f"{out}/updates/batch=0") else 0
+    seen = 0
+    for i in (0, 1):
+        _write(chunks, os.path.join(base, "text_lines.parquet"), i, i + 1)
+        run = threading.Thread(target=command.main, args=(["word_count", "--base", base, "--out", out, "--every", "1 second"],))
+        run.start()
+        deadline = time.time() + 90
+        while written() == seen and time.time() < deadline:
+            time.sleep(0.5)
+        seen = written()
+        time.sleep(2)
+        assert run.is_alive()
+        for query in spark.streams.active:
+            query.stop()
+        run.join(60)
+        assert not run.is_alive()
+    problem = diff(jobs.word_counts_state(spark, f"{out}/checkpoint"), scale_dir(SOURCE), oracle_sql.WORD_COUNT_SQL)
+    assert not problem, problem
