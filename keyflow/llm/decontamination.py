@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm.texts import read_table, without_documents
+from keyflow.llm.texts import read_table, text_digest, without_texts
 from keyflow.operators.joins import broadcast_if_small
 from keyflow.session import fresh_location
 
@@ -48,28 +48,18 @@ def _probes(words: Column, length: int) -> Column:
     return F.transform(starts, lambda i: F.struct(i.alias("at"), F.lit(length).alias("length"), _probe(words, i, length).alias("probe")))
 
 
-def find_contamination(
-    docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text",
-    item_id: str = "item_id", item_text: str = "text", window: int = WINDOW,
-) -> DataFrame:
-    """For each row of ``docs``: ``doc_id``, ``n_words``, ``n_hit`` and the sorted ``items`` found in it.
-
-    A word is hit if it lies in any occurrence of a window of ``window`` words of an item; an
-    item with fewer words is one window. The windows are broadcast if they number at most
-    ``MAX_BROADCAST_ROWS``, and joined by shuffling beyond.
+def passages_found(docs: DataFrame, items: DataFrame, row: Column, text: str, item_id: str, item_text: str, window: int) -> DataFrame:
+    """``row``, ``n_hit`` and ``items`` of the texts that hold windows of items.
 
-    Null texts have no words; null item ids are found but not listed. An id names one text:
-    repeated rows get the same result, and rows without an id get no hits. Empty tables give
-    no hits or no rows. Other columns are ignored.
+    ``row`` is an expression over ``docs``; rows with equal values must have equal texts.
     """
     spark, at = docs.sparkSession, fresh_location(docs.sparkSession, "test-windows")
     item_windows(items, item_id, item_text, window).write.parquet(at)
     windows = spark.read.parquet(at)
     lengths = sorted(r.length for r in windows.select("length").distinct().collect())
-    docs = docs.select(F.col(doc_id).alias("doc_id"), normal_words(F.col(text)).alias("words"))
-    sizes = docs.select("doc_id", F.size("words").cast("bigint").alias("n_words"))
+    docs = docs.select(row.alias("row"), normal_words(F.col(text)).alias("words"))
     if not lengths:
-        return sizes.select("*", F.lit(0).cast("bigint").alias("n_hit"), F.array().cast("array<string>").alias("items"))
+        return docs.where("false").select("row", F.lit(0).cast("bigint").alias("n_hit"), F.col("words").alias("items"))
 
     offset, words = F.col("offset"), F.split("passage", " ")
     probes = F.coalesce(*(F.when(F.col("length") == n, F.array(*(_probe(words, F.lit(i + 1), n) for i in range(max(1, n // 2))))) for n in lengths))
@@ -77,28 +67,51 @@ def find_contamination(
     passages, _ = broadcast_if_small(windows, MAX_BROADCAST_ROWS)
 
     # explode_outer: the plain form repeats the whole expression in a filter
-    near = docs.where("doc_id is not null").withColumn("p", F.explode_outer(F.concat(*(_probes(F.col("words"), n) for n in lengths))))
+    near = docs.withColumn("p", F.explode_outer(F.concat(*(_probes(F.col("words"), n) for n in lengths))))
     near = near.join(known, F.col("p.probe") == F.col("known"), "left_semi")
     first = F.greatest(F.lit(1), F.col("p.at") - F.greatest(F.lit(1), F.floor(F.col("p.length") / 2).cast("int")) + 1)
     last = F.least(F.col("p.at"), F.size("words") - F.col("p.length") + 1)
     offsets = F.when(first <= last, F.sequence(first, F.greatest(first, last)))
     found = (
         near.withColumn("offset", F.explode_outer(offsets))
-        .select("doc_id", offset, F.array_join(F.slice("words", offset, F.col("p.length")), " ").alias("passage"))
+        .select("row", offset, F.array_join(F.slice("words", offset, F.col("p.length")), " ").alias("passage"))
         .join(passages, "passage")
-        .groupBy("doc_id").agg(F.collect_set(F.struct("offset", "length")).alias("places"), F.array_sort(F.collect_set("item_id")).alias("items"))
+        .groupBy("row").agg(F.collect_set(F.struct("offset", "length")).alias("places"), F.array_sort(F.collect_set("item_id")).alias("items"))
     )
     covered = F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p["offset"], p["offset"] + p["length"] - 1))))
-    found = found.select("doc_id", F.size(covered).cast("bigint").alias("n_hit"), "items")
-    return sizes.join(found, "doc_id", "left").select(
+    return found.select("row", F.size(covered).cast("bigint").alias("n_hit"), "items")
+
+
+def find_contamination(
+    docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text",
+    item_id: str = "item_id", item_text: str = "text", window: int = WINDOW,
+) -> DataFrame:
+    """For each row of ``docs``: ``doc_id``, ``n_words``, ``n_hit`` and the sorted ``items`` found in it.
+
+    A word is hit if it lies in any occurrence of a window of ``window`` words of an item; an
+    item with fewer words is one window. The windows are broadcast if they number at most
+    ``MAX_BROADCAST_ROWS``, and joined by shuffling beyond.
+
+    Null texts have no words; null item ids are found but not listed. Rows without an id and
+    rows that share one are judged each by its own text. Empty tables give no hits or no rows.
+    Other columns are ignored.
+    """
+    row = F.unhex(F.md5(F.concat_ws("|", F.col(doc_id).cast("string"), text)))
+    found = passages_found(docs, items, row, text, item_id, item_text, window)
+    sizes = docs.select(F.col(doc_id).alias("doc_id"), row.alias("row"), F.size(normal_words(F.col(text))).cast("bigint").alias("n_words"))
+    return sizes.join(found, "row", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
 
-def without_contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text",
+def without_contaminated(docs: DataFrame, items: DataFrame, text: str = "text",
                          item_id: str = "item_id", item_text: str = "text", window: int = WINDOW) -> DataFrame:
-    """The rows of ``docs`` that hold no window of any item, with all their columns."""
-    found = find_contamination(docs, items, doc_id, text, item_id, item_text, window)
-    return without_documents(docs, found.where("n_hit > 0").select("doc_id"), doc_id)
+    """The rows of ``docs`` that hold no window of any item, with all their columns.
+
+    Rows are judged by their text alone, so null and repeated ids don't matter. Rows with null
+    texts stay; without items all rows stay.
+    """
+    found = passages_found(docs, items, text_digest(text), text, item_id, item_text, window)
+    return without_texts(docs, found.select("row"), text)
 
 
 def contamination_query(spark: SparkSession, base: str) -> DataFrame:

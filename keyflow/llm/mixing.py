@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyflow.llm.texts import WORD, read_table, saved
+from keyflow.llm.texts import WORD, free_name, read_table, saved
 from keyflow.operators.joins import broadcast_if_small
 from keyflow.session import fresh_location
 
@@ -103,6 +103,7 @@ def mix_sources(
     table gives an empty result. All columns of ``docs`` stay; ``into`` must be a new name.
     """
     spark = docs.sparkSession
+    own_size, own_origin, own_plan = (free_name(docs, n) for n in ("_size", "_origin", "_plan"))
     origin = F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit(""))
     size = F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("bigint")
     key = F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text))
@@ -122,14 +123,14 @@ def mix_sources(
         .select("origin", _taken(F.col("steps"), F.col("missing")).alias("runs"))
     )
     plan = targets.join(taken, "origin", "left").select(
-        F.col("origin").alias("_origin"), F.struct("source_size", "target", "whole", "missing", "runs").alias("_plan"))
+        F.col("origin").alias(own_origin), F.struct("source_size", "target", "whole", "missing", "runs").alias(own_plan))
     plan, _ = broadcast_if_small(saved(plan, "mix-plan"), 100_000)
-    step = _step(key, F.col("_size"), F.col("_plan.missing"))
-    extra = F.coalesce((F.col("_size") > 0) & F.exists("_plan.runs", lambda r: step.between(r["first"], r["last"])), F.lit(False))
+    step = _step(key, F.col(own_size), F.col(own_plan)["missing"])
+    extra = F.coalesce((F.col(own_size) > 0) & F.exists(F.col(own_plan)["runs"], lambda r: step.between(r["first"], r["last"])), F.lit(False))
     return (
-        docs.withColumn("_size", size).join(plan, origin == F.col("_origin"))
-        .withColumn(into, F.struct(F.col("_size").alias("size"), "_plan.source_size", "_plan.target", (F.col("_plan.whole") + extra.cast("int")).alias("copies")))
-        .drop("_size", "_origin", "_plan")
+        docs.withColumn(own_size, size).join(plan, origin == F.col(own_origin))
+        .withColumn(into, F.struct(F.col(own_size).alias("size"), F.col(own_plan)["source_size"].alias("source_size"), F.col(own_plan)["target"].alias("target"), (F.col(own_plan)["whole"] + extra.cast("int")).alias("copies")))
+        .drop(own_size, own_origin, own_plan)
     )
 
 

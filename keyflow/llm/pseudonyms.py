@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm.texts import read_table
+from keyflow.llm.texts import free_name, read_table
 
 ROUNDS = 6
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -135,6 +135,20 @@ def _address(value: Column, key: str) -> Column:
     return F.when(F.exists(parts, lambda p: p > 255), value).otherwise(moved)
 
 
+def _phone(value: Column, key: str) -> Column:
+    """Another number in the same notation. The digits after a North American country code are
+    replaced as if it weren't there, so that all notations of a number stay linked.
+    """
+    digits = F.regexp_replace(value, r"\D", "")
+    coded = (F.length(digits) == 11) & digits.startswith("1")
+    country = F.when(coded, "1").otherwise("")
+    new = F.concat(country, permuted(F.substring(digits, F.length(country) + 1, F.length(digits)), key))
+    start = F.struct(F.lit("").alias("text"), F.lit(1).alias("next"))
+    return F.aggregate(characters_of(value), start, lambda acc, c: F.when(
+        c.between("0", "9"), F.struct(F.concat(acc["text"], F.substring(new, acc["next"], F.lit(1))).alias("text"), (acc["next"] + 1).alias("next")),
+    ).otherwise(F.struct(F.concat(acc["text"], c).alias("text"), acc["next"].alias("next"))), lambda acc: acc["text"])
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one match of :data:`PATTERN`; invalid numbers and dates stay."""
     name = F.substring_index(value, "@", 1)
@@ -142,7 +156,7 @@ def pseudonym(value: Column, key: str) -> Column:
     return (
         F.when(value.contains("@"), F.concat(permuted(name, key), F.lit("@"), F.substring_index(value, "@", -1)))
         .when(whole(DATE), _date(value, key)).when(whole(CARD), _card(value, key))
-        .when(whole(ADDRESS), _address(value, key)).otherwise(permuted(value, key))
+        .when(whole(ADDRESS), _address(value, key)).when(whole(SOCIAL), permuted(value, key)).otherwise(_phone(value, key))
     )
 
 
@@ -159,15 +173,16 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text", changed: str = "
     ids stay. An empty table gives an empty result. A column named like ``changed`` is replaced.
     """
     content, pattern = F.col(text), F.lit(PATTERN)
+    own = free_name(docs, "_made")
     found = F.regexp_extract_all(content, pattern, F.lit(0))
     made = F.transform(found, lambda v: pseudonym(v, key))
-    pieces = F.zip_with(F.split(content, PATTERN, -1), F.col("_made"), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-    differ = F.size(F.filter(F.zip_with(found, F.col("_made"), lambda a, b: a != b), lambda x: x))
+    pieces = F.zip_with(F.split(content, PATTERN, -1), F.col(own), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+    differ = F.size(F.filter(F.zip_with(found, F.col(own), lambda a, b: a != b), lambda x: x))
     likely = content.rlike("[0-9@]")
     return (
-        docs.withColumn("_made", F.when(likely, made))
-        .withColumn(changed, F.when(F.size("_made") > 0, differ).otherwise(0).cast("bigint"))
-        .withColumn(text, F.when(F.size("_made") > 0, F.array_join(pieces, "")).otherwise(content)).drop("_made")
+        docs.withColumn(own, F.when(likely, made))
+        .withColumn(changed, F.when(F.size(own) > 0, differ).otherwise(0).cast("bigint"))
+        .withColumn(text, F.when(F.size(own) > 0, F.array_join(pieces, "")).otherwise(content)).drop(own)
     )
 
 

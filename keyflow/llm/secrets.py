@@ -4,25 +4,34 @@ from __future__ import annotations
 
 import re
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from keyflow.llm.texts import MAX_BROADCAST_ROWS, map_texts, read_table, saved
+from keyflow.llm.texts import MAX_BROADCAST_ROWS, free_name, map_texts, read_table, saved
 from keyflow.operators.joins import broadcast_if_small
 from keyflow.session import fresh_location
 
+#: What follows the first line of a private key: its fields and encoded bytes, but no ordinary words.
+#: So a text that only names such a line isn't a secret, and a key without its end line is one.
+BREAK = r"(?:\s|\\[nr])"
+KEY_MATERIAL = (
+    rf"(?:{BREAK}*+(?:(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset|MessageID):[^\n]{{0,80}}"
+    r"|(?=[A-Za-z]*+[0-9+/=])[A-Za-z0-9+/=]{8,}+|[A-Za-z]{24,}+))++"
+)
+
 #: Kinds of secret with their pattern, in the order in which equal starts are listed. A
 #: match counts if the group named has at least the length given.
 RULES = (
     ("assign", re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", re.I | re.A), 2, 12),
     ("access", re.compile(r"AKIA[A-Z0-9]+"), 0, 18),
     ("hex", re.compile(r"[0-9a-f]{16,}"), 0, 16),
-    # Up to the matching end line; a key without one may go on to the end of the text.
-    ("private_key", re.compile(r"-----BEGIN ([A-Z ]{0,40}PRIVATE KEY(?: BLOCK)?)-----(?:.*?-----END \1-----|.*)", re.S), 0, 30),
+    ("private_key", re.compile(rf"-----BEGIN ([A-Z ]{{0,40}}PRIVATE KEY(?: BLOCK)?)-----{KEY_MATERIAL}(?:{BREAK}*+[A-Za-z0-9+/=]*+{BREAK}*+-----END \1-----)?"), 0, 30),
     ("service_token", re.compile(r"(?:gh[opsu]_|xox[abprs]-|sk_live_)[A-Za-z0-9-]+"), 0, 20),
 )
 #: Change this name with the rules: texts are scanned again for a new version.
-VERSION = "3"
+VERSION = "4"
 PLACEHOLDER = "[secret]"
 
 _ASSIGNED = re.compile(rb"password|passwd|secret|token|api_?key")
@@ -72,27 +81,43 @@ def secrets_in(docs: DataFrame, ledger: str, doc_id: str = "doc_id", text: str =
     as empty. Null ids and repeated rows keep their rows. An empty table gives an empty
     result; other columns are ignored.
     """
-    findings = scan_new_texts(docs, ledger, doc_id, text)
+    found = saved(scan_new_texts(docs, ledger, doc_id, text).where("spans <> ''"), "secret-texts")
+    found, _ = broadcast_if_small(found, MAX_BROADCAST_ROWS)
     paths = docs.select(F.col(doc_id).alias("doc_id"), F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256)).alias("blob"))
-    return paths.join(findings, "blob").select("doc_id", "spans")
+    return paths.join(found, "blob", "left").select("doc_id", F.coalesce("spans", F.lit("")).alias("spans"))
+
+
+def hidden(text: str, spans: str) -> str:
+    """``text`` with its ``spans`` replaced by a placeholder; spans that overlap become one."""
+    pieces, at = [], 0
+    for span in spans.split(","):
+        _, start, end = span.split(":")
+        if int(end) > at:
+            if int(start) >= at:
+                pieces += [text[at : int(start)], PLACEHOLDER]
+            at = int(end)
+    return "".join([*pieces, text[at:]])
+
+
+@F.pandas_udf(StringType())
+def _hide(texts: pd.Series, spans: pd.Series) -> pd.Series:
+    return pd.Series([None if t is None or s is None else hidden(t, s) for t, s in zip(texts, spans, strict=True)], dtype=object)
 
 
 def redact_secrets(docs: DataFrame, ledger: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by a placeholder; all columns and rows stay."""
+    """``docs`` with every secret in ``text`` replaced by a placeholder; all columns and rows stay.
+
+    ``ledger`` is as for :func:`secrets_in`. Null texts stay null. Null ids and repeated rows
+    are handled like any other; an empty table gives an empty result.
+    """
+    blob, spans = free_name(docs, "_blob"), free_name(docs, "_spans")
     found = scan_new_texts(docs, ledger, doc_id, text).where("spans <> ''")
-    found = saved(found.select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans")), "secret-texts")
+    found = saved(found.select(F.col("blob").alias(blob), F.col("spans").alias(spans)), "secret-texts")
     found, _ = broadcast_if_small(found, MAX_BROADCAST_ROWS)
-    span = F.transform(F.split("_spans", ","), lambda s: F.struct(
-        F.split(s, ":")[1].cast("int").alias("start"), F.split(s, ":")[2].cast("int").alias("end")))
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-    content = F.col(text)
-    done = F.aggregate(span, start, lambda acc, s: F.when(s["end"] <= acc["at"], acc).otherwise(F.struct(
-        F.when(s["start"] < acc["at"], acc["out"]).otherwise(
-            F.concat(acc["out"], F.substring(content, acc["at"] + 1, s["start"] - acc["at"]), F.lit(PLACEHOLDER))).alias("out"),
-        s["end"].alias("at"))))
-    cut = F.concat(F.col("_done.out"), F.substring(content, F.col("_done.at") + 1, F.length(content)))
-    joined = docs.join(found, F.unhex(F.sha2(content, 256)) == F.col("_blob"), "left").withColumn("_done", done)
-    return joined.withColumn(text, F.when(F.col("_spans").isNull(), content).otherwise(cut)).select(*docs.columns)
+    joined = docs.join(found, F.unhex(F.sha2(F.col(text), 256)) == F.col(blob), "left")
+    # Only texts with secrets travel to Python.
+    secret = F.when(F.col(spans).isNotNull(), F.col(text))
+    return joined.withColumn(text, F.coalesce(_hide(secret, F.col(spans)), F.col(text))).select(*docs.columns)
 
 
 def secret_scan_query(spark: SparkSession, base: str) -> DataFrame:

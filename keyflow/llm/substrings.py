@@ -66,11 +66,12 @@ def _windows_near(frame: DataFrame, window: int) -> DataFrame:
                 np.add.at(change, np.minimum(anchors + 1, n), -1)
                 at = np.flatnonzero(np.cumsum(change[:n]) > 0)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(at), batch.column("doc_id")[i].as_py(), np.int64)), pa.array(at.astype(np.int32)),
+                    [pa.array(np.full(len(at), batch.column("doc_id")[i].as_py(), np.int64)),
+                     pa.array(np.full(len(at), batch.column("version")[i].as_py(), np.int32)), pa.array(at.astype(np.int32)),
                      pa.array(hashes[0, at].view(np.int64)), pa.array(hashes[1, at].view(np.int64))],
-                    names=["doc_id", "start", "h1", "h2"])
+                    names=["doc_id", "version", "start", "h1", "h2"])
 
-    return frame.select("doc_id", "text", "anchors").mapInArrow(run, "doc_id bigint, start int, h1 bigint, h2 bigint")
+    return frame.select("doc_id", "version", "text", "anchors").mapInArrow(run, "doc_id bigint, version int, start int, h1 bigint, h2 bigint")
 
 
 def kept_words(words: list[bytes], starts: list[int], window: int) -> list[bytes]:
@@ -89,42 +90,43 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     by single spaces), one row per row of ``docs``. Windows are compared on the input, so
     the smallest document that holds a passage keeps it whole.
 
-    A null text has no words. Rows without an id are kept whole and delete nothing. An id
-    names one text: a row that repeats another gets the same result, and neither deletes
-    text from the other. An empty table gives an empty result; other columns are ignored.
+    A null text has no words. Rows without an id are kept whole and delete nothing. Rows that
+    share an id are judged each by its own text, and none deletes text from another of them.
+    An empty table gives an empty result; other columns are ignored.
     ``window`` must be at least ``PERIOD``.
     """
     if window < PERIOD:
         raise ValueError(f"a window needs at least {PERIOD} words")
     docs = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-    known = docs.where("doc_id is not null")
+    # The version tells apart texts that share an id.
+    known = docs.where("doc_id is not null").withColumn("version", F.hash("text"))
 
     # Whole copies are settled by their digest, so only the first of each takes part below.
-    digests = known.select("doc_id", F.unhex(F.sha1("text")).alias("digest"))
+    digests = known.select("doc_id", "version", F.unhex(F.sha1("text")).alias("digest"))
     first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    copies = saved(digests.join(first, "digest").where("doc_id > first").select("doc_id").distinct(), "copies")
+    copies = saved(digests.join(first, "digest").where("doc_id > first").select("doc_id", "version").distinct(), "copies")
 
     points = map_texts(known.withColumn("content", F.xxhash64("text")), "text", {"at": "array<bigint>", "hash": "array<bigint>"}, _anchors(window))
-    points = points.select("doc_id", "content", F.explode_outer(F.arrays_zip("at", "hash")).alias("p")).select(
-        "doc_id", "content", F.col("p.at").cast("int").alias("at"), F.col("p.hash").alias("hash"))
+    points = points.select("doc_id", "version", "content", F.explode_outer(F.arrays_zip("at", "hash")).alias("p")).select(
+        "doc_id", "version", "content", F.col("p.at").cast("int").alias("at"), F.col("p.hash").alias("hash"))
     shared = points.groupBy("hash").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a <> b and hash is not null")
     shared = saved(shared.select("hash"), "shared-anchors")
     if shared.count() <= MAX_BROADCAST_ROWS:
         shared = F.broadcast(shared)
     anchors = (
-        points.select("hash", "doc_id", "at").join(shared, "hash", "left_semi").join(copies, "doc_id", "left_anti")
-        .groupBy("doc_id").agg(F.collect_set("at").alias("anchors"))
+        points.select("hash", "doc_id", "version", "at").join(shared, "hash", "left_semi").join(copies, ["doc_id", "version"], "left_anti")
+        .groupBy("doc_id", "version").agg(F.collect_set("at").alias("anchors"))
     )
-    windows = _windows_near(known.join(anchors, "doc_id"), window)
+    windows = _windows_near(known.join(anchors, ["doc_id", "version"]), window)
     earliest = windows.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     repeats = (
         windows.join(earliest.drop("last"), ["h1", "h2"]).where("doc_id > first")
-        .groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
+        .groupBy("doc_id", "version").agg(F.collect_set("start").alias("starts"))
     )
-    decided = copies.select("doc_id", F.lit(True).alias("copy"), F.lit(None).cast("array<int>").alias("starts")).unionByName(
-        repeats.select("doc_id", F.lit(False).alias("copy"), "starts"))
+    decided = copies.select("doc_id", "version", F.lit(True).alias("copy"), F.lit(None).cast("array<int>").alias("starts")).unionByName(
+        repeats.select("doc_id", "version", F.lit(False).alias("copy"), "starts"))
     nameless = docs.where("doc_id is null").select("*", F.lit(False).alias("copy"), F.lit(None).cast("array<int>").alias("starts"))
-    return _cut(known.join(decided, "doc_id", "left"), window).union(_cut(nameless, window))
+    return _cut(known.join(decided, ["doc_id", "version"], "left"), window).union(_cut(nameless, window))
 
 
 def _cut(frame: DataFrame, window: int) -> DataFrame:

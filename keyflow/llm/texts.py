@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyflow.operators.joins import broadcast_if_small
@@ -77,11 +78,35 @@ def saved(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.parquet(at)
 
 
+def free_name(frame: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``frame`` has it."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def text_digest(text: str = "text") -> Column:
+    """128 bits that tell texts apart; a null text counts as empty."""
+    return F.unhex(F.md5(F.coalesce(F.col(text), F.lit(""))))
+
+
+def without_texts(docs: DataFrame, rejected: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` without the rows whose text has a digest in ``rejected``, a table with that one column.
+
+    Fit for verdicts that depend on the text alone: they hold for all its copies, whatever
+    their ids, and for rows without one.
+    """
+    digest = free_name(docs, "_digest")
+    return without_documents(docs.withColumn(digest, text_digest(text)), rejected, digest).drop(digest)
+
+
 def without_documents(docs: DataFrame, rejected: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     """``docs`` without the rows whose id is in ``rejected``, a table with the one column of ids.
 
     Up to ``MAX_BROADCAST_ROWS`` ids are broadcast and leave the texts where they are; more
     are joined by shuffling. Rows without an id stay.
     """
-    ids, _ = broadcast_if_small(saved(rejected.toDF("_rejected").distinct(), "rejected"), MAX_BROADCAST_ROWS)
-    return docs.join(ids, docs[doc_id] == ids["_rejected"], "left_anti")
+    name = free_name(docs, "_rejected")
+    ids, _ = broadcast_if_small(saved(rejected.toDF(name).distinct(), "rejected"), MAX_BROADCAST_ROWS)
+    return docs.join(ids, F.col(doc_id) == F.col(name), "left_anti")

@@ -34,15 +34,18 @@ def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: st
 
     Of pages with equal payloads of at least ``revisit_bytes`` bytes, the one with the
     smallest id is a response record and the others are revisits that refer to it, without
-    payload. A null page counts as empty. A null id is written as 0 and a null address as an
-    empty one; line breaks in addresses become spaces.
+    payload. A null page counts as empty. Pages that share an id are told apart by their
+    payloads. A page without an id is a response record named ``<urn:page:none>``. A null address
+    is written as an empty one; line breaks in addresses become spaces. An empty table gives
+    an archive without records; other columns are ignored.
     """
     pages = pages.select(
-        F.coalesce(F.col(page_id), F.lit(0)).cast("bigint").alias("page_id"),
+        F.col(page_id).cast("bigint").alias("page_id"),
         F.regexp_replace(F.coalesce(F.col(url), F.lit("")), r"[\r\n]", " ").alias("url"), F.coalesce(F.col(html), F.lit("")).alias("html"))
-    payloads = pages.where(F.octet_length("html") >= revisit_bytes).select("page_id", F.unhex(F.sha1("html")).alias("digest"))
+    pages = pages.withColumn("digest", F.unhex(F.sha1("html")))
+    payloads = pages.where(F.octet_length("html") >= revisit_bytes).select("page_id", "digest")
     first = payloads.groupBy("digest").agg(F.min("page_id").alias("first"), F.max("page_id").alias("last")).where("first < last").drop("last")
-    repeats = payloads.join(first, "digest").where("page_id > first").select("page_id", "first").distinct()
+    repeats = payloads.join(first, "digest").where("page_id > first").select("page_id", "digest", "first").distinct()
     repeats, _ = broadcast_if_small(saved(repeats, "revisits"), MAX_BROADCAST_ROWS)
 
     revisit = F.col("first").isNotNull()
@@ -51,7 +54,8 @@ def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: st
     record = F.concat(
         F.lit(MARK),
         line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        line("WARC-Record-ID", F.format_string("<urn:page:%d>", "page_id")),
+        line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("none")), F.lit(">"))),
+        line("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         line("WARC-Target-URI", F.col("url")),
         F.when(revisit, F.concat(line("WARC-Profile", F.lit("http://netpreserve.org/warc/1.0/revisit/identical-payload-digest")),
                                  line("WARC-Refers-To", F.format_string("<urn:page:%d>", "first")))).otherwise(""),
@@ -59,7 +63,7 @@ def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: st
         line("WARC-Payload-Length", F.octet_length("html").cast("string")),
         line("Content-Type", F.lit("application/http; msgtype=response")),
         F.lit("Content-Length: "), F.octet_length(block).cast("string"), F.lit(END), block)
-    records = pages.join(repeats, "page_id", "left").select(record)
+    records = pages.join(repeats, ["page_id", "digest"], "left").select(record)
     records.write.option("lineSep", END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
@@ -147,7 +151,7 @@ def page_archive_query(spark: SparkSession, base: str) -> DataFrame:
     path = fresh_location(spark, "archive")
     write_archive(read_table(spark, base, "pages"), path)
     records = read_archive(spark, path)
-    number = lambda name: F.regexp_extract(field(name), r"(-?\d+)", 1)
+    number = lambda name: F.nullif(F.regexp_extract(field(name), r"<urn:page:(-?\d+)>", 1), F.lit(""))
     revisit = field("WARC-Type") == "revisit"
     return records.select(
         number("WARC-Record-ID").cast("bigint").alias("page_id"),
