@@ -14,15 +14,20 @@ from keyflow.llm.decontamination import without_contaminated
 from keyflow.llm.mixing import mix_sources
 from keyflow.llm.secrets import redact_secrets
 from keyflow.llm.simhash import near_duplicates
-from keyflow.llm.texts import read_table, saved, without_documents
-from keyflow.llm.toxicity import score_toxicity
+from keyflow.llm.texts import free_name, read_table, saved, text_digest, without_documents, without_texts
+from keyflow.llm.toxicity import THRESHOLD, labelled_sample, train
 from keyflow.session import fresh_location
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents scored as toxic by a model of the labelled ones. Others stay as they are."""
-    scored = score_toxicity(docs, read_table(spark, base, "labels"))
-    return without_documents(docs, scored.where("predicted = 1").select("doc_id"))
+    """Drop documents scored as toxic by a model of the labelled ones. Others stay as they are.
+
+    Scores depend on the text alone, so rows without an id and copies get the same verdict.
+    Without labels, and in an empty table, nothing is dropped. A null text counts as empty.
+    """
+    model = train(labelled_sample(docs, read_table(spark, base, "labels")))
+    scored = model.score(docs.select(text_digest().alias("digest"), "text"))
+    return without_texts(docs, scored.where(F.col("score") >= THRESHOLD).select("digest"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -31,27 +36,36 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
     Rows are told apart by a number of their own, so of rows that share the smallest id one
     stays, and a row without an id stays only where its whole group has none.
     """
-    docs = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    ranked = docs.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("rank"), "text")
+    row = free_name(docs, "_row")
+    docs = saved(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    ranked = docs.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row")).alias("rank"), "text")
     groups = near_duplicates(ranked, "rank")
-    return without_documents(docs, groups.where("doc_id._row <> component_id._row").select("doc_id._row"), "_row").drop("_row")
+    return without_documents(docs, groups.where("doc_id.row <> component_id.row").select("doc_id.row"), row).drop(row)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of the benchmark; rows without an id are judged alike."""
     return without_contaminated(docs, read_table(spark, base, "benchmark"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Replace secrets in the texts by a placeholder and count the characters anew; all documents stay."""
+    """Replace secrets in the texts by a placeholder and count the characters anew; all documents stay.
+
+    Null texts stay null, with a null count.
+    """
     redacted = redact_secrets(docs, fresh_location(spark, "secret-ledger"))
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Repeat and sample documents so that sources meet their weights; ``copy`` counts from 1."""
-    mixed = mix_sources(docs, into="_mix").where("_mix.copies > 0")
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_mix.copies").cast("int")))).drop("_mix")
+    """Repeat and sample documents so that sources meet their weights.
+
+    ``copy`` counts the copies of a document from 1; if there is such a column already, the new
+    one has an underscore in front. Texts without words are left out.
+    """
+    into, copy = free_name(docs, "_mix"), free_name(docs, "copy")
+    mixed = mix_sources(docs, into=into).where(F.col(into)["copies"] > 0)
+    return mixed.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(into)["copies"].cast("int")))).drop(into)
 
 
 STAGES = [
