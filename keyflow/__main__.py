@@ -23,7 +23,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.session import RECOMMENDED_CONF
-from keyflow.streaming import folds, jobs, pipelines
+from keyflow.streaming import directory, folds, hourly, jobs, pipelines
 from keyflow.streaming.runner import topic_stream
 
 JOB_MODULES = [
@@ -37,8 +37,13 @@ JOB_MODULES = [
     "keyflow.plans.lines",
     "keyflow.plans.health",
     "keyflow.plans.customers",
+    "keyflow.plans.fields",
+    "keyflow.plans.erasure",
+    "keyflow.plans.replay",
     "keyflow.streaming.jobs",
     "keyflow.streaming.folds",
+    "keyflow.streaming.hourly",
+    "keyflow.streaming.directory",
     "keyflow.streaming.pipelines",
 ]
 
@@ -69,6 +74,8 @@ CONTINUOUS: dict[str, tuple[list[str], Callable[..., StreamingQuery]]] = {
     "running_product": (["factor_inputs"], lambda factors, out, every: jobs.running_product_job(factors, f"{out}/checkpoint", f"{out}/products", every=every)),
     "factor_quarantine": (["factor_inputs"], lambda factors, out, every: jobs.factor_quarantine_job(factors, f"{out}/checkpoint", f"{out}/rejected", every=every)),
     "payment_faults": (["payment_events"], lambda payments, out, every: folds.payment_faults_job(payments, f"{out}/checkpoint", f"{out}/faults", every=every)),
+    "user_directory": (["member_changes", "person_changes"], lambda members, persons, out, every: directory.user_directory_job(
+        members, persons, f"{out}/checkpoint", f"{out}/updates", every=every)),
     "order_payment_pairs": (["order_notes", "paid_notes"], lambda notes, paid, out, every: jobs.order_payment_pairs_job(
         notes, paid, f"{out}/checkpoint", f"{out}/pairs", every=every, lines_path=f"{out}/lines")),
     "order_descriptions": (["order_notes", "member_changes"], lambda notes, members, out, every: pipelines.order_descriptions_job(

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The number syntax of JSON (RFC 8259), used for numbers written inside strings.
@@ -191,6 +191,34 @@ def string_from_document(doc: Column) -> Column:
     return F.when(variant_type(doc) == "STRING", F.try_variant_get(doc, "$", "string"))
 
 
+def with_object_fields(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add the top-level fields of the JSON object in column ``text``, whatever its record type.
+
+    ``out`` is an array of (``name``, ``value`` as VARIANT, ``type``), with the type one of
+    string, number, boolean, null, array and object. If a name repeats, its last value counts.
+    It is null unless the text is exactly one JSON object, white space around it allowed, and
+    also if an object further inside repeats a name.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    document = F.concat(F.lit("["), F.col(text), F.lit(f',{{"{_SENTINEL_JSON}":0}}]'))
+    parsed = df.withColumn(out, F.from_json(document, "array<map<string,variant>>", strict))
+    whole = (F.size(out) == 2) & F.map_contains_key(F.get(out, F.lit(1)), F.lit(_SENTINEL))
+    entries = parsed.withColumn(out, F.when(whole, F.map_entries(F.get(out, F.lit(0)))))
+    repeated = F.size(F.array_distinct(f"{out}.key")) < F.size(out)
+    last = lambda e, i: ~F.array_contains(F.slice(F.col(f"{out}.key"), i + 2, F.size(out)), e.key)
+    entries = entries.withColumn(out, F.when(repeated, F.filter(out, last)).otherwise(F.col(out)))
+
+    def field(e: Column) -> Column:
+        t = variant_type(e.value)
+        kind = (
+            F.when(t == "STRING", "string").when(t == "BOOLEAN", "boolean").when(t == "VOID", "null")
+            .when(t.startswith("ARRAY"), "array").when(t.startswith("OBJECT"), "object").otherwise("number")
+        )
+        return F.struct(e.key.alias("name"), e.value.alias("value"), kind.alias("type"))
+
+    return entries.withColumn(out, F.transform(out, field))
+
+
 def decode_record(text: Column | str, fields: Sequence[tuple[str, str]]) -> Column:
     """Decode text holding one JSON object into a struct of ``fields``, or null."""
     return record_from_document(parse_document(text), fields)

@@ -77,6 +77,24 @@ def running_count(
     return result.select(*[F.col(f"_r.{c}").alias(c) for c in data_cols if c != "_b"], out)
 
 
+#: Offsets that one task scans for the running maximum of a partition.
+OFFSETS_PER_TASK = 1 << 16
+
+
+def newest_before(records: DataFrame, ms: str) -> DataFrame:
+    """Add ``newest_before``: the greatest ``ms`` among the records at lower offsets of the same ``partition``.
+
+    Null for a partition's first record. Each record (``partition``, ``offset``) must occur once.
+    """
+    rows = records.withColumn("_b", F.floor(F.col("offset") / F.lit(OFFSETS_PER_TASK)).cast("long"))
+    earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    newest = rows.groupBy("partition", "_b").agg(F.max(ms).alias("_newest"))
+    carry = newest.select("partition", "_b", F.max("_newest").over(earlier(Window.partitionBy("partition").orderBy("_b"))).alias("_carry"))
+    inside = F.max(ms).over(earlier(Window.partitionBy("partition", "_b").orderBy("offset")))
+    return rows.join(carry, ["partition", "_b"], "left").withColumn(
+        "newest_before", F.greatest(inside, F.col("_carry"))).drop("_b", "_carry")
+
+
 def _wrapped_product_of_list(values: Column) -> Column:
     return F.aggregate(values, F.lit(1).cast("int"), lambda acc, x: wrapped_multiply(acc, x))
 

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.operators.running import newest_before
 from keyflow.schemas import TOPICS
 from keyflow.session import fresh_location
 from keyflow.sources.decoded import decode_topic
@@ -29,7 +30,6 @@ LATENESS_TABLES = [
     "activity_events",
     "profile_changes",
 ]
-OFFSET_BUCKET = 1 << 16
 
 
 def topic_health(raw: DataFrame, table: str) -> DataFrame:
@@ -86,24 +86,12 @@ def write_quarantine(spark: SparkSession, base: str, out_dir: str) -> None:
 def lateness(raw: DataFrame, table: str) -> DataFrame:
     """records, late and max_lateness_ms for one archive.
 
-    A record is late when some lower offset of its partition has a later
-    timestamp. The running maximum of earlier timestamps is computed per
-    (partition, offset bucket) from a carry (the maximum of all earlier
-    buckets, from a small per-bucket aggregate), so one topic partition is
-    spread over many tasks.
+    A record is late when some lower offset of its partition has a later timestamp.
     """
     rec = distinct_records(raw, ["partition", "offset", "timestamp"]).select(
         "partition", "offset", F.unix_millis("timestamp").alias("ms")
-    ).withColumn("_b", F.floor(F.col("offset") / F.lit(OFFSET_BUCKET)).cast("long"))
-    per_bucket = rec.groupBy("partition", "_b").agg(F.max("ms").alias("_bmax"))
-    before = Window.partitionBy("partition").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select("partition", "_b", F.max("_bmax").over(before).alias("_carry"))
-    w = Window.partitionBy("partition", "_b").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
-    scored = (
-        rec.join(carry, ["partition", "_b"], "left")
-        .withColumn("_prev", F.greatest(F.max("ms").over(w), F.col("_carry")))
-        .withColumn("_late", F.col("_prev") - F.col("ms"))
     )
+    scored = newest_before(rec, "ms").withColumn("_late", F.col("newest_before") - F.col("ms"))
     return scored.agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("_late") > 0, 1)).alias("late"),

@@ -597,3 +597,79 @@ SELECT product_a, product_b, orders, orders * n / (a.c * b.c) AS lift
 FROM pairs, n, single a, single b
 WHERE a.product = product_a AND b.product = product_b AND orders * 1000 >= n
 """
+
+# -- fields, erasure, replays, hourly totals, user directory -------------------
+
+_OBJECT_TABLES = [table for table, (_, layout) in TOPICS.items() if isinstance(layout, list)]
+_OBJECTS = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, "timestamp" AS ts, decode(value) AS v FROM (SELECT DISTINCT * FROM {t})
+        WHERE value IS NOT NULL AND json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'""" for t in _OBJECT_TABLES)
+
+TOPIC_FIELDS_SQL = f"""
+WITH o AS ({_OBJECTS}),
+f AS (SELECT table_name, ts, unnest(json_keys(v)) AS field, v FROM o),
+t AS (SELECT table_name, ts, field, json_type(json_extract(v, '$."' || field || '"')) AS t FROM f),
+n AS (SELECT table_name, count(*) AS objects FROM o GROUP BY table_name)
+SELECT table_name, field, CASE WHEN t = 'VARCHAR' THEN 'string' WHEN t IN ('BOOLEAN', 'NULL', 'ARRAY', 'OBJECT') THEN lower(t) ELSE 'number' END AS json_type,
+       count(*) AS records, any_value(objects) AS objects, min(ts) AS first_ts, max(ts) AS last_ts
+FROM t JOIN n USING (table_name) GROUP BY ALL
+"""
+
+_USER_TABLES = [t for t in TOPICS if t not in ("discount_changes", "payment_events", "text_lines", "factor_inputs")]
+
+
+def _mentions(table: str) -> str:
+    key = "decode(key)" if TOPICS[table][0] == "raw" else _json_string("decode(key)")
+    text = lambda name: (f"CASE WHEN json_valid(decode(value)) AND json_type(decode(value), '$.{name}') = 'VARCHAR' "
+                         f"THEN json_extract_string(decode(value), '$.{name}') END")
+    return f"""SELECT '{table}' AS table_name, "partition", "offset", {key} AS key_text, {text('userId')} AS user_id, {text('id')} AS id
+               FROM (SELECT DISTINCT * FROM {table}) WHERE value IS NOT NULL"""
+
+
+ERASE_DELETED_USERS_SQL = f"""
+WITH m AS (SELECT *, row_number() OVER (PARTITION BY key_text ORDER BY "offset" DESC) AS rn
+           FROM ({decoded('member_changes')}) WHERE key_text IS NOT NULL),
+gone AS (SELECT key_text AS name FROM m WHERE rn = 1 AND tombstone),
+r AS ({" UNION ALL ".join(_mentions(t) for t in _USER_TABLES)}),
+ids AS (SELECT user_id FROM r WHERE table_name = 'member_changes' AND user_id IS NOT NULL AND key_text IN (FROM gone)),
+e AS (SELECT table_name, "partition", "offset" FROM r
+      WHERE coalesce(key_text IN (FROM gone), false) OR coalesce(user_id IN (FROM gone), false) OR coalesce(id IN (FROM gone), false)
+         OR (table_name = 'member_changes' AND key_text IS NULL
+             AND (coalesce(user_id IN (FROM ids), false) OR coalesce(id IN (FROM ids), false)))),
+o AS (SELECT "orderId" AS order_id FROM ({decoded('user_orders')}) WHERE decoded
+      AND ("partition", "offset") IN (SELECT ("partition", "offset") FROM e WHERE table_name = 'user_orders')),
+p AS (SELECT d."partition", d."offset", key_text, d."orderId" AS order_id FROM ({decoded('payment_events')}) d WHERE NOT tombstone),
+named AS ({_mentions('payment_events')})
+FROM e UNION ALL
+SELECT 'payment_events', "partition", "offset" FROM (
+  SELECT "partition", "offset" FROM p WHERE coalesce(key_text IN (FROM o), false) OR coalesce(order_id IN (FROM o), false)
+  UNION SELECT "partition", "offset" FROM named WHERE coalesce(user_id IN (FROM gone), false) OR coalesce(id IN (FROM gone), false))
+"""
+
+REPLAY_DISCOUNT_ERRORS_SQL = f"""
+WITH c AS ({decoded('discount_changes')}), today AS ({DISCOUNTED_ORDERS_SQL}), paid AS ({ORDER_PAYMENT_LATENCY_SQL}),
+o AS (SELECT o.*, today.discount AS replay_discount,
+             (SELECT c.amount FROM c WHERE c.key_text = o.profile AND c.ts <= o.ts ORDER BY c."offset" DESC LIMIT 1) AS true_discount
+      FROM ({ORDERS_WITH_PROFILE_SQL}) o LEFT JOIN today USING ("partition", "offset"))
+SELECT order_id, user_key, profile, replay_discount, true_discount, true_discount - replay_discount AS overcharge, "partition", "offset"
+FROM o WHERE replay_discount IS DISTINCT FROM true_discount
+  AND EXISTS (SELECT 1 FROM paid WHERE paid."partition" = o."partition" AND paid."offset" = o."offset")
+"""
+
+HOURLY_ORDER_TOTALS_SQL = f"""
+WITH o AS (SELECT *, max(ts) OVER (PARTITION BY "partition" ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock
+           FROM ({decoded('user_orders')})),
+x AS (SELECT date_trunc('hour', ts) AS hour, CASE WHEN isnan(amount) THEN 0 ELSE amount END AS amount,
+             coalesce(clock >= date_trunc('hour', ts) + INTERVAL 70 MINUTES, false) AS late FROM o WHERE decoded)
+SELECT hour, count(*) FILTER (NOT late) AS orders, coalesce(sum(amount) FILTER (NOT late), 0) AS amount,
+       count(*) FILTER (late) AS late_orders, coalesce(sum(amount) FILTER (late), 0) AS late_amount
+FROM x GROUP BY hour
+"""
+
+USER_DIRECTORY_SQL = f"""
+WITH m AS ({LATEST_MEMBERS_SQL}), p AS ({LATEST_PERSONS_SQL})
+SELECT user_key, CASE WHEN p.ts IS NULL OR m.ts >= p.ts THEN m.name ELSE p.name END AS name,
+       CASE WHEN p.ts IS NULL OR m.ts >= p.ts THEN m.age ELSE p.age END AS age,
+       m.ts IS NOT NULL AS in_members, p.ts IS NOT NULL AS in_persons, greatest(m.ts, p.ts) AS updated_at
+FROM m FULL JOIN p USING (user_key)
+"""

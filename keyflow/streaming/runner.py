@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.session import STATE_CONF
@@ -149,10 +150,15 @@ def state_fields(state: DataFrame, key_names: list[str], value_names: list[str],
     The state store keeps grouping keys and aggregation buffers in declaration
     order; their stored names follow the plan's internal attributes.
     """
-    kf = [f.name for f in state.schema["key"].dataType.fields]
-    vf = [f.name for f in state.schema["value"].dataType.fields]
+
+    def field(column: str, at: int) -> Column:
+        # Two aggregates of one kind have fields of the same name, so each gets one of its own.
+        fields = state.schema[column].dataType.fields
+        own = T.StructType([T.StructField(f"_{i}", f.dataType) for i, f in enumerate(fields)])
+        return F.col(column).cast(own).getField(f"_{at}")
+
     return state.select(
         *keep,
-        *[F.col("key").getField(kf[i]).alias(n) for i, n in enumerate(key_names)],
-        *[F.col("value").getField(vf[i]).alias(n) for i, n in enumerate(value_names)],
+        *[field("key", i).alias(n) for i, n in enumerate(key_names)],
+        *[field("value", i).alias(n) for i, n in enumerate(value_names)],
     )
