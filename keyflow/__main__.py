@@ -40,6 +40,7 @@ JOB_MODULES = [
     "keyflow.plans.fields",
     "keyflow.plans.erasure",
     "keyflow.plans.replay",
+    "keyflow.plans.recommendations",
     "keyflow.streaming.jobs",
     "keyflow.streaming.folds",
     "keyflow.streaming.hourly",

@@ -673,3 +673,13 @@ SELECT user_key, CASE WHEN p.ts IS NULL OR m.ts >= p.ts THEN m.name ELSE p.name
        m.ts IS NOT NULL AS in_members, p.ts IS NOT NULL AS in_persons, greatest(m.ts, p.ts) AS updated_at
 FROM m FULL JOIN p USING (user_key)
 """
+
+PRODUCT_RECOMMENDATIONS_SQL = f"""
+WITH f AS ({FREQUENT_PRODUCT_PAIRS_SQL}), o AS ({decoded('user_orders')}), n AS (SELECT count(*) AS n FROM o WHERE decoded),
+s AS (SELECT product_a AS known, product_b AS product, sqrt(orders * lift / n) AS similarity FROM f, n
+      UNION ALL SELECT product_b, product_a, sqrt(orders * lift / n) FROM f, n),
+u AS (SELECT DISTINCT key_text AS user_key, unnest(products) AS known FROM o WHERE decoded AND key_text IS NOT NULL),
+r AS (SELECT user_key, product, round(sum(similarity), 9) AS score FROM u JOIN s USING (known)
+      WHERE (user_key, product) NOT IN (SELECT (user_key, known) FROM u WHERE known IS NOT NULL) GROUP BY user_key, product)
+SELECT *, row_number() OVER (PARTITION BY user_key ORDER BY score DESC, product) AS rank FROM r QUALIFY rank <= 10
+"""

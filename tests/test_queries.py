@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from conftest import scale_dir
 from frames import diff, duck_rows
 from keyflow.functions.json_codec import decode_record
-from keyflow.plans import changelogs, customers, erasure, events, factors, fields, health, lines, notes, order_stream, orders, replay, words
+from keyflow.plans import changelogs, customers, erasure, events, factors, fields, health, lines, notes, order_stream, orders, recommendations, replay, words
 from keyflow.plans import oracle_sql
 from keyflow.schemas import ORDER
 from keyflow.streaming import directory, folds, hourly
 
-PLAN_MODULES = [orders, order_stream, words, changelogs, notes, events, factors, lines, health, customers, folds, fields, erasure, replay, hourly, directory]
+PLAN_MODULES = [orders, order_stream, words, changelogs, notes, events, factors, lines, health, customers, folds, fields, erasure, replay, recommendations, hourly, directory]
 
 
 def _checked_queries():

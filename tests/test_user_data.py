@@ -8,6 +8,7 @@ from conftest import scale_dir, topic, ts
 from keyflow.plans.erasure import ERASURE_TABLES, erase_deleted_users
 from keyflow.plans.fields import object_shapes, topic_fields
 from keyflow.plans.orders import payment_rows
+from keyflow.plans.recommendations import product_recommendations
 from keyflow.plans.replay import replay_discount_errors
 from keyflow.sources.topics import read_topic
 
@@ -90,3 +91,14 @@ def test_replay_errors_need_a_discount_newer_than_the_order(spark):
     rows = replay_discount_errors(orders, topic(spark, new), payments).collect()
     got = {r.order_id: (r.replay_discount, str(r.true_discount), r.overcharge) for r in rows}
     assert got == {"o0": (6.0, "5.0", -1.0), "o2": (None, "nan", None)} and len(rows) == 2
+
+
+def test_recommendations_follow_what_is_ordered_together(spark):
+    lists = [("ann", ["tea", "cup"]), ("bob", ["tea", "cup", "cup"]), ("cat", ["tea"]), ("dan", ["nail"]), (None, ["tea", "pot"]), ("eve", [])]
+    orders = spark.createDataFrame([(u, 0, i, p) for i, (u, p) in enumerate(lists)], "user_key string, partition int, offset bigint, products array<string>")
+    got = [tuple(r) for r in product_recommendations(orders).orderBy("user_key", "rank").collect()]
+    # Cups share two of four tea orders, the pot one.
+    cup, pot = round(2 / (4 * 2) ** 0.5, 9), round(1 / 4 ** 0.5, 9)
+    assert got == [("ann", "pot", pot, 1), ("bob", "pot", pot, 1), ("cat", "cup", cup, 1), ("cat", "pot", pot, 2)]
+    assert [r.product for r in product_recommendations(orders, per_user=1).where("user_key = 'cat'").collect()] == ["cup"]
+    assert product_recommendations(orders.limit(0)).isEmpty()
