@@ -50,7 +50,8 @@ class VersionTable:
 
     def _write(self, records: DataFrame, newest: DataFrame, folder: str) -> None:
         files = 1 + records.count() // RECORDS_PER_FILE
-        publish(records.unionByName(newest, allowMissingColumns=True).select(*self.schema.names).coalesce(files), folder)
+        # A coalesce would let the few writing tasks read the whole micro-batch, events included.
+        publish(records.unionByName(newest, allowMissingColumns=True).select(*self.schema.names).repartition(files), folder)
 
     def add(self, batch_id: int, records: DataFrame, events: DataFrame) -> None:
         """Keep the ``records`` of a micro-batch, and the newest ``ts`` of its ``events``; merge folders if it is time."""

@@ -40,6 +40,19 @@ def test_joins_over_two_hundred_batches_read_few_files_and_equal_the_batch_join(
     assert kept.read(199).count() < len(records) / 2
 
 
+def test_a_large_micro_batch_is_not_read_by_the_task_that_writes_its_records(spark, tmp_path):
+    def readers(batches):  # each record tells which task read it
+        from pyspark import TaskContext
+        for b in batches:
+            yield b.assign(offset=TaskContext.get().partitionId())
+
+    record = "k string, ts timestamp, offset long, state string"
+    records = spark.range(0, 40, 1, 4).selectExpr("'a' AS k", "current_timestamp() AS ts", "id AS offset", "'x' AS state").mapInPandas(readers, record)
+    kept = VersionTable(spark, str(tmp_path / "v"), records.schema, "k", None)
+    kept.add(0, records, records)
+    assert sorted(r.offset for r in kept.read(0).collect()) == [task for task in range(4) for _ in range(10)]
+
+
 def test_a_folder_appears_whole_and_then_stays(spark, tmp_path):
     at = str(tmp_path / "out" / "batch=0")
     failing = spark.range(4).repartition(4).selectExpr("CASE WHEN id = 3 THEN raise_error('stopped') ELSE id END AS id")
