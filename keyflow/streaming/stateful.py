@@ -27,35 +27,50 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Step = Callable[[Row | None, Row], tuple[Sequence[Any] | None, Iterable[Sequence[Any]]]]
 
 
+#: Keys share a row of state with those of their block, so that one exchange with the state store serves many keys.
+KEY_BLOCKS = 262_144
+
+
 class _Fold(StatefulProcessor):
-    """Runs a step over the records of each key, in order."""
+    """Runs a step over the records of each key, in order, for all keys of one block."""
 
-    def __init__(self, step: Step, state: T.StructType, output: T.StructType, order: Sequence[str]):
-        self.step, self.schema, self.order = step, state, list(order)
-        self.names = output.names
+    def __init__(self, step: Step, key: T.StructField, state: T.StructType, order: Sequence[str], records: T.StructType, output: T.StructType):
+        self.step, self.key, self.order = step, key.name, list(order)
+        self.record, self.state, self.output = Row(*records.names), Row(*state.names), Row(*output.names)
+        self.schema = T.StructType([T.StructField("states", T.ArrayType(T.StructType([key, T.StructField("state", state)])))])
+        atomic = not isinstance(key.dataType, (T.FloatType, T.DoubleType, T.ArrayType, T.StructType))
+        # What tells keys apart in a dictionary: NaN equals itself, and arrays have no hash.
+        self.same = (lambda k: k) if atomic else (lambda k: str(k + 0.0 if isinstance(k, float) else k))
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.kept = handle.getValueState("state", self.schema)
 
     def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
         stored = self.kept.get()
-        state = before = None if stored is None else Row(*self.schema.names)(*stored)
-        for record in sorted(rows, key=lambda r: tuple(r[c] for c in self.order)):
-            state, emitted = self.step(state, record)
+        states = {self.same(k): (k, self.state(*s)) for k, s in stored[0]} if stored else {}
+        records = (self.record(*r[:-1]) for r in rows)  # without the block
+        for record in sorted(records, key=lambda r: tuple(r[c] for c in self.order)):
+            k = record[self.key]
+            at = self.same(k)
+            state, emitted = self.step(states[at][1] if at in states else None, record)
             if state is not None:
-                state = Row(*self.schema.names)(*state)
+                states[at] = (k, self.state(*state))
+            else:
+                states.pop(at, None)
             for values in emitted:
-                yield Row(*self.names)(*values)
-        if state is not None:
-            self.kept.update(tuple(state))
-        elif before is not None:
+                yield self.output(*values)
+        if states:
+            self.kept.update(([(k, tuple(s)) for k, s in states.values()],))
+        elif stored:
             self.kept.clear()
 
     def close(self) -> None:
         pass
 
 
-def stateful_transform(records: DataFrame, key: str, order: Sequence[str], state: str, output: str, step: Step) -> DataFrame:
+def stateful_transform(
+    records: DataFrame, key: str, order: Sequence[str], state: str, output: str, step: Step, blocks: int = KEY_BLOCKS,
+) -> DataFrame:
     """Run ``step`` over the records of each ``key`` in the order of the columns ``order``.
 
     ``state`` and ``output`` are schemas as DDL text. ``step(state, record)`` gets the key's
@@ -70,18 +85,23 @@ def stateful_transform(records: DataFrame, key: str, order: Sequence[str], state
     Records without a key are dropped; order columns must not be null. A micro-batch's records
     of one key are sorted in one task, so bound the size of micro-batches if a key can be very
     busy, or use the running aggregates of ``keyflow.operators.running``, which split keys.
+
+    The state of all keys with a hash in one of ``blocks`` blocks is read and written together.
+    Hundreds of keys a block are fast; a job that is to keep state of far more than 100 million
+    keys needs more blocks. A checkpoint stays with the number that it was started with.
     """
     use_keyed_state(records.sparkSession)
     kept, rows = T.StructType.fromDDL(state), T.StructType.fromDDL(output)
-    return records.where(F.col(key).isNotNull()).groupBy(key).transformWithState(
-        _Fold(step, kept, rows, order), rows, outputMode="Append", timeMode="None")
+    blocked = records.where(F.col(key).isNotNull()).withColumn("_block", F.pmod(F.xxhash64(key), F.lit(blocks)))
+    return blocked.groupBy("_block").transformWithState(
+        _Fold(step, records.schema[key], kept, order, records.schema, rows), rows, outputMode="Append", timeMode="None")
 
 
 def fold_state(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The state that a job with one :func:`stateful_transform` keeps: its key and state columns."""
     operator = state_operator_id(spark, checkpoint, "transformWithStateInPySparkExec")
     states = spark.read.format("statestore").option("operatorId", operator).option("stateVarName", "state").load(checkpoint)
-    return states.select("key.*", "value.*")
+    return states.select(F.inline("value.states")).select("*", "state.*").drop("state")
 
 
 # -- records passed on once --------------------------------------------------------

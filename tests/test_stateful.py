@@ -6,7 +6,7 @@ from conftest import scale_dir, topic
 from frames import diff
 from keyflow.plans import oracle_sql
 from keyflow.streaming import folds, jobs
-from keyflow.streaming.runner import run_available, topic_stream
+from keyflow.streaming.runner import run_available, start, topic_stream
 from keyflow.streaming.stateful import OFFSETS_PER_BLOCK, fold_state, stateful_transform
 from test_streaming import SOURCE, _two_runs
 
@@ -57,6 +57,26 @@ def test_a_batch_table_is_folded_in_order_and_state_can_be_forgotten(spark):
     assert stateful_transform(frame.where("false"), "k", ["at"], "n int", "k string, n int", runs).count() == 0
 
 
+def test_many_keys_share_few_rows_of_state(spark, tmp_path):
+    base, ck, out = str(tmp_path), str(tmp_path / "ck"), str(tmp_path / "out")
+    count = lambda state, r: ((n := state.n + 1 if state else 1,), [(r.key_text, n, len(r))])
+    for run in range(2):
+        topic(spark, [(f"k{i}", "v", 0, run * 300 + i, i) for i in range(300)]).coalesce(1).write.mode("append").parquet(f"{base}/text_lines.parquet")
+        records = topic_stream(spark, base, "text_lines").selectExpr("cast(key AS string) AS key_text", "offset")
+        run_available(start(stateful_transform(records, "key_text", ["offset"], "n int", "k string, n int, width int", count, blocks=8), ck, "append", path=out))
+    assert sorted(map(tuple, spark.read.parquet(out).collect())) == sorted((f"k{i}", n, 2) for i in range(300) for n in (1, 2))
+    assert sorted(map(tuple, fold_state(spark, ck).collect())) == sorted((f"k{i}", 2) for i in range(300))
+    assert spark.read.format("statestore").option("stateVarName", "state").load(ck).count() == 8
+
+
+def test_keys_of_all_types_are_told_apart_as_spark_groups_them(spark):
+    count = lambda state, r: ((n := state.n + 1 if state else 1,), [(n,)])
+    for keys, kind in (([float("nan")] * 2 + [0.0, -0.0], "double"), ([[1], [1], [2], [2]], "array<int>"), ([b"a", b"a", b"b", b"b"], "binary")):
+        frame = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], f"k {kind}, at int")
+        got = stateful_transform(frame, "k", ["at"], "n int", "n int", count, blocks=1)
+        assert sorted(r.n for r in got.collect()) == [1, 1, 2, 2], kind
+
+
 def test_late_copies_are_dropped_and_state_grows_with_blocks(spark, tmp_path):
     """Twelve micro-batches; the last brings copies of the first, eleven batches late."""
     base, ck, out = str(tmp_path), str(tmp_path / "ck"), str(tmp_path / "out")
