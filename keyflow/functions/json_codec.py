@@ -32,6 +32,9 @@ _SENTINEL_JSON = "\\u001fend\\u001f"
 _INT_MIN = -(2**31)
 _INT_MAX = 2**31 - 1
 
+# JSON types by the name of the variant's type; all others are numbers.
+_JSON_TYPES = ["STRING", "string", "BOOLEAN", "boolean", "VOID", "null", "ARRAY", "array", "OBJECT", "object"]
+
 _NUMERIC_PREFIXES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "DECIMAL", "DOUBLE", "FLOAT")
 
 
@@ -209,14 +212,13 @@ def with_object_fields(df: DataFrame, text: str, out: str) -> DataFrame:
     entries = entries.withColumn(out, F.when(repeated, F.filter(out, last)).otherwise(F.col(out)))
 
     def field(e: Column) -> Column:
-        t = variant_type(e.value)
-        kind = (
-            F.when(t == "STRING", "string").when(t == "BOOLEAN", "boolean").when(t == "VOID", "null")
-            .when(t.startswith("ARRAY"), "array").when(t.startswith("OBJECT"), "object").otherwise("number")
-        )
-        return F.struct(e.key.alias("name"), e.value.alias("value"), kind.alias("type"))
-
-    return entries.withColumn(out, F.transform(out, field))
+        # The type's name without its parameters; numbers have many types.
+        kind = F.try_element_at(F.create_map(*map(F.lit, _JSON_TYPES)), F.substring_index(variant_type(e.value), "<", 1))
+        return F.struct(e.key.alias("name"), e.value.alias("value"), F.coalesce(kind, F.lit("number")).alias("type"))
+
+    fields = entries.withColumn(out, F.transform(out, field))
+    # The one-row generator keeps later filters on the fields from repeating the parse.
+    return fields.select(*[c for c in fields.columns if c != out], F.inline(F.array(F.struct(out))))
 
 
 def decode_record(text: Column | str, fields: Sequence[tuple[str, str]]) -> Column:

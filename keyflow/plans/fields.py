@@ -19,7 +19,7 @@ def object_shapes(raw: DataFrame, table: str) -> DataFrame:
     """One row per distinct record whose value is a JSON object: its time and its fields with their types."""
     texts = raw.where(F.col("value").isNotNull()).select("partition", "offset", F.col("timestamp").alias("ts"), value_text().alias("_text"))
     fields = with_object_fields(texts, "_text", "_fields").where(F.col("_fields").isNotNull())
-    shape = F.array_sort(F.transform("_fields", lambda f: F.struct(f["name"].alias("field"), f["type"].alias("json_type"))))
+    shape = F.sort_array(F.transform("_fields", lambda f: F.struct(f["name"].alias("field"), f["type"].alias("json_type"))))
     return fields.select(F.lit(table).alias("table_name"), "partition", "offset", "ts", shape.alias("shape")).distinct()
 
 

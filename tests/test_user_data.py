@@ -76,6 +76,11 @@ def test_fields_are_told_by_name_and_type(spark):
         ("a", "string"): (1, 6, at(3), at(3)), ("A", "array"): (1, 6, at(4), at(4)), ("a", "object"): (1, 6, at(4), at(4))}
 
 
+def test_telling_fields_parses_each_value_once(spark):
+    plan = object_shapes(topic(spark, [("k", '{"a":1}', 0, 0, 0)]), "t")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1 and plan.count("schemaOfVariant(") == 1
+
+
 def test_replay_errors_need_a_discount_newer_than_the_order(spark):
     orders = spark.createDataFrame(
         [(f"o{i}", "ann", profile, ts(at), 0, i) for i, (profile, at) in enumerate([("gold", 100), ("gold", 300), ("lead", 100), ("none", 100)])],
