@@ -9,6 +9,8 @@ DataFrame can be written to a broker with ``format("kafka")``.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,3 +66,20 @@ def publish(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
     if not files.rename(at(hidden), at(path)):
         raise OSError(f"could not rename {hidden} to {path}")
     return True
+
+
+@contextmanager
+def saved(df: DataFrame, parent: str) -> Iterator[DataFrame]:
+    """``df`` computed once and read from files, in a new folder under ``parent`` that is deleted in the end.
+
+    A cached partition is read by one task, however large it is. Files are read in parts of
+    ``spark.sql.files.maxPartitionBytes``, and only the columns in use.
+    """
+    context = df.sparkSession.sparkContext
+    folder = f"{parent.rstrip('/')}/{uuid.uuid4().hex}"
+    try:
+        df.write.parquet(folder)
+        yield df.sparkSession.read.schema(df.schema).parquet(folder)
+    finally:
+        at = context._jvm.org.apache.hadoop.fs.Path(folder)
+        at.getFileSystem(context._jsc.hadoopConfiguration()).delete(at, True)

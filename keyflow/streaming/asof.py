@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from keyflow.sources.sinks import saved
 from keyflow.streaming.runner import start
 from keyflow.streaming.versions import VersionTable
 
@@ -36,8 +37,9 @@ def start_with_table(
 
     ``events`` and ``table`` are streams that share the column ``key``; rows without a key
     are dropped. ``versions`` holds the table records received so far for the keys of the
-    batch's events. Records replaced for longer than ``lateness`` are dropped in time; None
-    keeps all. An event even later meets an older record still kept, or none.
+    batch's events. Both can be read until ``process`` returns. Records replaced for longer than
+    ``lateness`` are dropped in time; None keeps all. An event even later meets an older record
+    still kept, or none.
     """
     kept = VersionTable(events.sparkSession, f"{checkpoint.rstrip('/')}-versions", table.schema, key, lateness)
     event, version = F.struct(*events.columns), F.struct(*table.columns)
@@ -45,11 +47,10 @@ def start_with_table(
         table.where(F.col(key).isNotNull()).select(F.lit(None).cast(events.schema).alias("event"), version.alias("version")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        rows = batch.where("event is not null").select("event.*")
-        kept.add(batch_id, batch.where("version is not null").select("version.*"), rows)
-        known = kept.read(batch_id).join(rows.select(key).distinct(), key, "left_semi")
-        process(rows, known, batch_id)
-        batch.unpersist()
+        with saved(batch, f"{checkpoint.rstrip('/')}-received") as received:
+            rows = received.where("event is not null").select("event.*")
+            kept.add(batch_id, received.where("version is not null").select("version.*"), rows)
+            known = kept.read(batch_id).join(rows.select(key).distinct(), key, "left_semi")
+            process(rows, known, batch_id)
 
     return start(both, checkpoint, "append", sink=write, processing_time=every)

@@ -7,10 +7,13 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import scale_dir, ts
 from keyflow.operators.joins import as_of_join
 from keyflow.sources.sinks import publish
+from keyflow.streaming.asof import start_with_table
+from keyflow.streaming.runner import folder_stream, run_available
 from keyflow.streaming.versions import MERGE_AT, VersionTable
 
 TIME = ("ts", pa.timestamp("us", "UTC"))
@@ -53,6 +56,32 @@ def test_a_large_micro_batch_is_not_read_by_the_task_that_writes_its_records(spa
     assert sorted(r.offset for r in kept.read(0).collect()) == [task for task in range(4) for _ in range(10)]
 
 
+def test_the_events_of_a_large_micro_batch_are_read_by_many_tasks(spark, tmp_path):
+    at, seen = str(tmp_path), []
+    rows = spark.range(0, 40, 1, 1).selectExpr("'a' AS k", "timestamp_seconds(id) AS ts", "0 AS partition", "id AS offset", "'x' AS state")
+    rows.write.parquet(f"{at}/events")
+    rows.limit(1).write.parquet(f"{at}/table")
+    schema = "k string, ts timestamp, partition int, offset bigint, state string"
+
+    def process(events, versions, batch_id):
+        per_task = events.groupBy(F.spark_partition_id()).count().collect()
+        seen.append(([r["count"] for r in per_task], as_of_join(events, versions, "k").where("match.state = 'x'").count()))
+
+    # Small files stand for large ones, which are read in parts.
+    small = {"spark.sql.files.maxRecordsPerFile": 10, "spark.sql.files.maxPartitionBytes": 2000, "spark.sql.files.openCostInBytes": 2000}
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    try:
+        run_available(start_with_table(
+            folder_stream(spark, f"{at}/events", schema), folder_stream(spark, f"{at}/table", schema), f"{at}/ck", process, key="k"))
+    finally:
+        for name in small:
+            spark.conf.unset(name)
+    (per_task, joined), = seen
+    assert sum(per_task) == joined == 40 and max(per_task) <= 10
+    assert not os.listdir(f"{at}/ck-received")
+
+
 def test_a_folder_appears_whole_and_then_stays(spark, tmp_path):
     at = str(tmp_path / "out" / "batch=0")
     failing = spark.range(4).repartition(4).selectExpr("CASE WHEN id = 3 THEN raise_error('stopped') ELSE id END AS id")
